@@ -22,8 +22,8 @@ def parse_request_date(c: str | Column) -> Column:
     readings are never tried.
     """
     t = F.trim(col(c))
-    return (F.when(t.rlike(MONTH_FIRST), F.try_to_date(t, F.lit("M/d/yyyy")))
-            .when(t.rlike(ISO_DATE), F.try_to_date(t, F.lit("yyyy-MM-dd"))))
+    return (F.when(t.rlike(MONTH_FIRST), F.try_to_date(t, "M/d/yyyy"))
+            .when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd")))
 
 
 def default_datetime_text(c: str | Column) -> Column:

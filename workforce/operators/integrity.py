@@ -196,8 +196,8 @@ def data_quality_summary(quarantine: DataFrame, tables: dict[str, DataFrame]) ->
 def cascade_delete(emp: DataFrame, sal: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Employees and pay rows without the given ids (a DataFrame with column employee_id)."""
     gone = ids.select("employee_id").distinct()
-    return (emp.join(gone, "employee_id", "left_anti"),
-            sal.join(gone, "employee_id", "left_anti"))
+    return (emp.join(gone, "employee_id", "left_anti").select(*emp.columns),
+            sal.join(gone, "employee_id", "left_anti").select(*sal.columns))
 
 
 def restrict_deletes(ids: DataFrame, emp: DataFrame, rec: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def acting_requests(changes: DataFrame, ops: tuple[str, ...] = ACTING_OPS) -> Da
 
 
 def _any(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conds)
+    return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
 
 
 def _too_long(cols: list[str]) -> Column:

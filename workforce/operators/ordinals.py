@@ -188,3 +188,28 @@ def consecutive_ids(df: DataFrame, order_by: list[str], start_after: Column | in
     numbered = number_rows(df, [], order_by, out="_cid_rn", buckets=buckets, group_limit=group_limit)
     base = start_after if isinstance(start_after, Column) else F.lit(start_after)
     return numbered.withColumn(out, (base.cast("long") + F.col("_cid_rn"))).drop("_cid_rn")
+
+
+def prefix_max(df: DataFrame, order_by: list[str], value: str, out: str,
+               buckets: int | None = None, group_limit: int | None = None) -> DataFrame:
+    """Add ``out`` = the largest ``value`` over all rows strictly earlier in ``order_by`` order.
+
+    Small inputs use one ordered window; larger ones are range-bucketed: each bucket computes its
+    own running maximum, the bucket maxima (one row per bucket, a bounded table) give each bucket
+    the maximum of everything before it, and the two are combined.
+    """
+    sort = [F.col(c).asc_nulls_first() for c in order_by]
+    before = Window.orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+    if not _spread_needed(df, [], group_limit):
+        return df.withColumn(out, F.max(value).over(before))
+    require_checkpoint_location(df.sparkSession)
+    n = _bucket_count(df, buckets)
+    local_w = Window.partitionBy(_BUCKET).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+    local = (df.repartitionByRange(n, *sort).withColumn(_BUCKET, F.spark_partition_id())
+             .withColumn("_pm_local", F.max(value).over(local_w)))
+    local = local.checkpoint(eager=True)
+    tops = local.groupBy(_BUCKET).agg(F.max(value).alias("_pm_top"))
+    earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    tops = tops.withColumn("_pm_before", F.max("_pm_top").over(earlier)).drop("_pm_top")
+    joined = local.join(F.broadcast(tops), _BUCKET, "left")
+    return joined.withColumn(out, F.greatest("_pm_local", "_pm_before")).select(*df.columns, out)

@@ -138,20 +138,23 @@ class ChangeResult:
 
 
 def apply_changes(start: DataFrame, rec: DataFrame, changes: DataFrame, last_id: int,
-                  view: bool = False) -> ChangeResult:
+                  view: bool = False, materialize: bool = True) -> ChangeResult:
     """Apply the change log to staff rows (one row per id) in change_id order.
 
     ``view`` applies the requests through the staff view that hides the national id: inserts get
-    a NULL national id and updates change only the mobile number.
+    a NULL national id and updates change only the mobile number. With ``materialize`` the pieces
+    every output shares (judged requests, numbered inserts, deletes, applied updates) are
+    checkpointed once, so writing several outputs does not recompute the log.
     """
-    reqs = with_faults(acting_requests(changes), view)
+    keep = (lambda df: df.checkpoint(eager=True)) if materialize else (lambda df: df)
+    reqs = keep(with_faults(acting_requests(changes), view))
     ok = F.size("_faults") == 0
     rejected = (reqs.where(~ok & F.col("_op").isin("insert", "update"))
                 .select("change_id", F.explode("_faults").alias("reason")))
 
-    inserted = number_inserts(insert_rows(reqs.where((F.col("_op") == "insert") & ok), view), last_id)
-    births = (start.select(*EMPLOYEE_COLUMNS).withColumn("_birth", F.lit(None).cast("long"))
-              .unionByName(inserted.withColumnRenamed("change_id", "_birth")))
+    inserted = keep(number_inserts(insert_rows(reqs.where((F.col("_op") == "insert") & ok), view), last_id))
+    births = keep(start.select(*EMPLOYEE_COLUMNS).withColumn("_birth", F.lit(None).cast("long"))
+                  .unionByName(inserted.withColumnRenamed("change_id", "_birth")))
     posted = rec.select("employee_id").distinct().withColumn("_posted", F.lit(True))
     lives = births.join(posted, "employee_id", "left")
 
@@ -162,11 +165,12 @@ def apply_changes(start: DataFrame, rec: DataFrame, changes: DataFrame, last_id:
     # Requests on ids that exist at their moment (after the id's insert, if any).
     live_reqs = (later.join(lives.select("employee_id", "_birth", "_posted"), "employee_id")
                  .where(F.col("_birth").isNull() | (F.col("change_id") > F.col("_birth"))))
-    deaths = (live_reqs.where((F.col("_op") == "delete") & F.col("_posted").isNull())
-              .groupBy("employee_id").agg(F.min("change_id").alias("_death")))
-    applied = (live_reqs.where(F.col("_op") == "update").join(deaths, "employee_id", "left")
-               .where(F.col("_death").isNull() | (F.col("change_id") < F.col("_death")))
-               .select("change_id", "employee_id", *["_new_" + c for c in fields]))
+    live_reqs = keep(live_reqs)
+    deaths = keep(live_reqs.where((F.col("_op") == "delete") & F.col("_posted").isNull())
+                  .groupBy("employee_id").agg(F.min("change_id").alias("_death")))
+    applied = keep(live_reqs.where(F.col("_op") == "update").join(deaths, "employee_id", "left")
+                   .where(F.col("_death").isNull() | (F.col("change_id") < F.col("_death")))
+                   .select("change_id", "employee_id", *["_new_" + c for c in fields]))
 
     last = (applied.groupBy("employee_id")
             .agg(F.max_by(F.struct(*["_new_" + c for c in fields]), F.col("change_id")).alias("_u")))

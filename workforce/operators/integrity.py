@@ -145,18 +145,28 @@ def _row_rules(table: str, df: DataFrame) -> list[tuple[str, Column]]:
     return checks
 
 
-def validate_tables(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Check the six raw tables; return accepted tables and the quarantine.
+def validate_tables(tables: dict[str, DataFrame], only: list[str] | None = None,
+                    materialize: bool = True) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Check the raw tables; return accepted tables and the quarantine.
 
     Quarantine rows are (table_name, row_key, rule), one per distinct broken rule and id. Accepted
     tables keep one copy of each exactly repeated row whose id broke nothing. Parents are settled
-    first, since a posting or pay row is an orphan when its parent row was rejected.
+    first, since a posting or pay row is an orphan when its parent row was rejected. ``only``
+    limits the work to some tables (and the parents they need). With ``materialize`` each table's
+    issues and accepted rows are checkpointed once, so the quarantine, the accepted tables and the
+    children's parent checks do not recompute them.
     """
+    keep = (lambda df: df.checkpoint(eager=True)) if materialize else (lambda df: df)
     accepted: dict[str, DataFrame] = {}
     issues: list[DataFrame] = []
     parents = ["departments", "designations", "job_locations", "employees"]
     children = ["recruitment_info", "salary_sheet"]
-    for t in parents + children:
+    wanted = set(only or parents + children)
+    if "recruitment_info" in wanted:
+        wanted |= set(parents)
+    if "salary_sheet" in wanted:
+        wanted.add("employees")
+    for t in [x for x in parents + children if x in wanted]:
         key = KEY[t]
         rows = distinct_rows(tables[t])
         dup_keys = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
@@ -174,10 +184,10 @@ def validate_tables(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame],
                            .select(F.lit(t).alias("table_name"), F.col(key).alias("row_key"),
                                    F.lit("foreign_key").alias("rule")))
                 bad.append(orphans)
-        table_issues = _union(bad).distinct()
+        table_issues = keep(_union(bad).distinct())
         issues.append(table_issues)
         rejected_keys = table_issues.select(F.col("row_key").alias(key)).distinct()
-        accepted[t] = rows.join(rejected_keys, key, "left_anti").select(*tables[t].columns)
+        accepted[t] = keep(rows.join(rejected_keys, key, "left_anti").select(*tables[t].columns))
     return accepted, _union(issues)
 
 

@@ -116,7 +116,9 @@ def change_request_quarantine(spark: SparkSession, root: str, out_root: str | No
     changes = _t(spark, root, "employee_changes")
     out = out_root or new_output_root(spark, "request-check")
     reasons = write_table(X.request_reasons(changes), f"{out}/quarantine.parquet")
-    write_table(X.valid_requests(changes), f"{out}/valid_requests.parquet")
+    bad = reasons.select("change_id").distinct()
+    write_table(unique_by_key(changes, "change_id").join(bad, "change_id", "left_anti"),
+                f"{out}/valid_requests.parquet")
     return reasons
 
 
@@ -289,7 +291,8 @@ def run_employee_changes(spark: SparkSession, root: str, last_id: int | None = N
     """
     tables = load_tables(spark, root, "recruitment_info", "employee_changes", "employees")
     if start is None:
-        accepted, _ = I.validate_tables(load_tables(spark, root, *BUSINESS_TABLES))
+        accepted, _ = I.validate_tables(load_tables(spark, root, *BUSINESS_TABLES),
+                                        only=["employees", "salary_sheet"])
         start = {"employees": accepted["employees"], "salary_sheet": accepted["salary_sheet"]}
     last = largest_employee_id(tables["employees"]) if last_id is None else last_id
     changes = tables["employee_changes"]
@@ -342,7 +345,7 @@ def employee_history_versions(spark: SparkSession, root: str, last_id: int | Non
                               history_path: str | None = None, out_root: str | None = None) -> DataFrame:
     """Versioned staff history from one run; merged into an existing history table if given."""
     tables = load_tables(spark, root, "recruitment_info", "employee_changes", "employees")
-    accepted, _ = I.validate_tables(load_tables(spark, root, *BUSINESS_TABLES))
+    accepted, _ = I.validate_tables(load_tables(spark, root, *BUSINESS_TABLES), only=["employees"])
     last = largest_employee_id(tables["employees"]) if last_id is None else last_id
     result = X.apply_changes(accepted["employees"], tables["recruitment_info"],
                              tables["employee_changes"], last)

@@ -15,11 +15,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None, app_name: str = "workforce") -> SparkSession:
+                  checkpoint_dir: str | None = None, app_name: str = "workforce",
+                  extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create or fetch a session with the recommended settings.
 
     checkpoint_dir is only applied when the session does not name one already; on a cluster it
@@ -29,6 +31,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (extra_conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     if checkpoint_dir and not checkpoint_location(spark):
         spark.sparkContext.setCheckpointDir(checkpoint_dir)

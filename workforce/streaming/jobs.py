@@ -23,7 +23,7 @@ from workforce.streaming import changes as C
 
 def _start_state(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame, int]:
     tables = load_tables(spark, root, *BUSINESS_TABLES)
-    accepted, _ = I.validate_tables(tables)
+    accepted, _ = I.validate_tables(tables, only=["employees", "salary_sheet"])
     start = accepted["employees"].checkpoint(eager=True)
     return start, tables["recruitment_info"], accepted["salary_sheet"], largest_employee_id(tables["employees"])
 

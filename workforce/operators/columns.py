@@ -50,8 +50,8 @@ def salary_due_choose(sal: DataFrame, cutoff: int = 1001,
     index = F.when(F.col("employee_id") <= cutoff, F.lit(1)).otherwise(F.lit(2))
     choices = F.array(*[F.lit(Decimal(str(o))).cast(DUE) for o in options])
     due = F.when((index >= 1) & (index <= len(options)), F.get(choices, index - 1))
-    rows = unique_by_key(sal, "salary_id").where(
-        F.col("basic_salary") + F.col("house_rent") > F.lit(Decimal(str(min_pay))))
+    rows = unique_by_key(sal.where(F.col("basic_salary") + F.col("house_rent") > F.lit(Decimal(str(min_pay)))),
+                         "salary_id")
     return rows.select("salary_id", "employee_id", "basic_salary", "house_rent",
                        due.cast(DUE).alias("due"))
 

@@ -207,7 +207,7 @@ def posting_keys(rec: DataFrame, view_name: str | None = None) -> DataFrame:
 
 
 def salary_history(sal: DataFrame, salary_id: int = 1) -> DataFrame:
-    return unique_by_key(sal, "salary_id").where(F.col("salary_id") == F.lit(salary_id))
+    return unique_by_key(sal.where(F.col("salary_id") == F.lit(salary_id)), "salary_id")
 
 
 def search_name(emp: DataFrame, prefix: str) -> DataFrame:
@@ -226,8 +226,10 @@ def find_by_first_or_last_name(emp: DataFrame, first: str, last: str) -> DataFra
 def find_salary_by_employee_and_basic(sal: DataFrame, employee_id: int = 1001,
                                       basic: Decimal | str = Decimal("20000.00")) -> DataFrame:
     amount = F.lit(Decimal(str(basic)))
-    return (unique_by_key(sal, "salary_id")
-            .where((F.col("employee_id") == F.lit(employee_id)) & (F.col("basic_salary") == amount)))
+    # Copies of a pay row are identical, so filtering before removing copies is the same result
+    # and lets Parquet skip rows.
+    return unique_by_key(sal.where((F.col("employee_id") == F.lit(employee_id))
+                                   & (F.col("basic_salary") == amount)), "salary_id")
 
 
 def employees_in_id_range(emp: DataFrame, lo: int, hi: int) -> DataFrame:
@@ -263,9 +265,9 @@ def employees_by_mobile_prefix(emp: DataFrame, pattern: str = "01852%") -> DataF
 
 
 def rent_below_mobile_bill(sal: DataFrame) -> DataFrame:
-    return unique_by_key(sal, "salary_id").where(F.col("house_rent") < F.col("mobile_bill"))
+    return unique_by_key(sal.where(F.col("house_rent") < F.col("mobile_bill")), "salary_id")
 
 
 def basic_plus_rent_above(sal: DataFrame, min_pay: Decimal | int = 10500) -> DataFrame:
-    return (unique_by_key(sal, "salary_id")
-            .where(F.col("basic_salary") + F.col("house_rent") > F.lit(Decimal(str(min_pay)))))
+    return unique_by_key(sal.where(F.col("basic_salary") + F.col("house_rent") > F.lit(Decimal(str(min_pay)))),
+                         "salary_id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from workforce.functions.money import gross_pay
 from workforce.functions.text import matches_like, text_key
-from workforce.operators.joins import bounded_broadcast, full_join_split_hot
+from workforce.operators.joins import bounded_broadcast, full_join_split_hot, hot_keys
 from workforce.schemas import EMPLOYEE_COLUMNS, PAY_COMPONENTS, SALARY_COLUMNS
 from workforce.sources import distinct_rows, unique_by_key
 
@@ -112,7 +112,10 @@ def full_payroll_outer(emp: DataFrame, rec: DataFrame, dept: DataFrame, desig: D
     er = e.join(r, F.col("e_employee_id") == F.col("r_employee_id"), "full")
     erd = er.join(d, F.col("d_department_id") == F.col("r_department_id"), "full")
     erdg = erd.join(g, F.col("g_designation_id") == F.col("r_designation_id"), "full")
-    out = full_join_split_hot(erdg, s, "e_employee_id", "s_employee_id")
+    # A hot employee on the left side is one with very many postings; counting the raw postings
+    # and pay rows finds the hot keys without evaluating the join chain an extra time.
+    hot = sorted(set(hot_keys(rec, "employee_id")) | set(hot_keys(sal, "employee_id")))
+    out = full_join_split_hot(erdg, s, "e_employee_id", "s_employee_id", hot)
     return out.select(F.col("e_employee_id").alias("employee_id"), "first_name", "joining_date",
                       "email_address", "recruitment_id", "dept_name", "designation", "salary_id",
                       *PAY_COMPONENTS)

@@ -27,6 +27,7 @@ from workforce.operators.ordinals import consecutive_ids, number_rows
 from workforce.schemas import (AUDIT_DELETE, AUDIT_INSERT, AUDIT_UPDATE, EMPLOYEE_COLUMNS,
                                LOAD_LENGTHS)
 from workforce.sources import distinct_rows, unique_by_key
+from workforce.sources.tables import materialize as materialize_df
 
 TARGET = "hrm.employees"
 ACTING_OPS = ("insert", "update", "delete")
@@ -146,7 +147,7 @@ def apply_changes(start: DataFrame, rec: DataFrame, changes: DataFrame, last_id:
     every output shares (judged requests, numbered inserts, deletes, applied updates) are
     checkpointed once, so writing several outputs does not recompute the log.
     """
-    keep = (lambda df: df.checkpoint(eager=True)) if materialize else (lambda df: df)
+    keep = (lambda df: materialize_df(df, "changes")) if materialize else (lambda df: df)
     reqs = keep(with_faults(acting_requests(changes), view))
     ok = F.size("_faults") == 0
     rejected = (reqs.where(~ok & F.col("_op").isin("insert", "update"))

@@ -16,6 +16,7 @@ from workforce.functions.text import email_ok, mobile_ok, text_length
 from workforce.schemas import (DECLARED_LENGTHS, FOREIGN_KEYS, KEY, LOAD_LENGTHS, REQUIRED,
                                SCHEMAS)
 from workforce.sources import distinct_rows
+from workforce.sources.tables import materialize as materialize_df
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -152,11 +153,14 @@ def validate_tables(tables: dict[str, DataFrame], only: list[str] | None = None,
     Quarantine rows are (table_name, row_key, rule), one per distinct broken rule and id. Accepted
     tables keep one copy of each exactly repeated row whose id broke nothing. Parents are settled
     first, since a posting or pay row is an orphan when its parent row was rejected. ``only``
-    limits the work to some tables (and the parents they need). With ``materialize`` each table's
-    issues and accepted rows are checkpointed once, so the quarantine, the accepted tables and the
-    children's parent checks do not recompute them.
+    limits the work to some tables (and the parents they need).
+
+    Per table the work is one whole-row distinct and one aggregate per id: the aggregate counts
+    the id's distinct rows, keeps one flag per rule (a fixed-size max, so it combines map-side even
+    for an id with very many rows) and the id's row, from which both the quarantine and the accepted
+    row follow. With ``materialize`` that per-id result is written once and read back.
     """
-    keep = (lambda df: df.checkpoint(eager=True)) if materialize else (lambda df: df)
+    keep = (lambda df: materialize_df(df, "validate")) if materialize else (lambda df: df)
     accepted: dict[str, DataFrame] = {}
     issues: list[DataFrame] = []
     parents = ["departments", "designations", "job_locations", "employees"]
@@ -168,26 +172,25 @@ def validate_tables(tables: dict[str, DataFrame], only: list[str] | None = None,
         wanted.add("employees")
     for t in [x for x in parents + children if x in wanted]:
         key = KEY[t]
+        cols = tables[t].columns
         rows = distinct_rows(tables[t])
-        dup_keys = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                    .where(F.col("_n") > 1).select(key))
-        dup = dup_keys.select(F.lit(t).alias("table_name"), F.col(key).alias("row_key"),
-                              F.lit("duplicate_key").alias("rule"))
-        own = _violations(rows, t, _row_rules(t, rows)).withColumnRenamed("column_name", "rule")
-        bad = [dup, own]
-        if t in children:
-            refs = [fk for fk in FOREIGN_KEYS if fk[0] == t]
-            for _, col, parent, pcol in refs:
-                ids = accepted[parent].select(F.col(pcol).alias("_pid"))
-                orphans = (rows.where(F.col(col).isNotNull())
-                           .join(ids, F.col(col) == F.col("_pid"), "left_anti")
-                           .select(F.lit(t).alias("table_name"), F.col(key).alias("row_key"),
-                                   F.lit("foreign_key").alias("rule")))
-                bad.append(orphans)
-        table_issues = keep(_union(bad).distinct())
-        issues.append(table_issues)
-        rejected_keys = table_issues.select(F.col("row_key").alias(key)).distinct()
-        accepted[t] = keep(rows.join(rejected_keys, key, "left_anti").select(*tables[t].columns))
+        checks = _row_rules(t, rows)
+        for _, col, parent, pcol in [fk for fk in FOREIGN_KEYS if fk[0] == t]:
+            ids = accepted[parent].select(F.col(pcol).alias(f"_fk_{col}")).distinct()
+            rows = rows.join(ids, rows[col] == ids[f"_fk_{col}"], "left")
+            checks.append(("foreign_key", F.col(col).isNotNull() & F.col(f"_fk_{col}").isNull()))
+        flags = [F.max(F.coalesce(cond, F.lit(False)).cast("int")).alias(f"_rule{i}")
+                 for i, (_, cond) in enumerate(checks)]
+        per_key = keep(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"),
+                                             F.first(F.struct(*cols)).alias("_row"), *flags))
+        names = [F.when(F.col("_rows") > 1, F.lit("duplicate_key"))]
+        names += [F.when(F.col(f"_rule{i}") == 1, F.lit(rule)) for i, (rule, _) in enumerate(checks)]
+        broken = F.array_distinct(F.filter(F.array(*names), lambda x: x.isNotNull()))
+        with_rules = per_key.withColumn("_broken", broken)
+        issues.append(with_rules.select(F.lit(t).alias("table_name"), F.col(key).alias("row_key"),
+                                        F.explode("_broken").alias("rule")))
+        accepted[t] = (with_rules.where(F.size("_broken") == 0)
+                       .select(*[F.col("_row." + c).alias(c) for c in cols]))
     return accepted, _union(issues)
 
 

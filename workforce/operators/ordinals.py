@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce.session import require_checkpoint_location
+from workforce.sources.tables import materialize
 
 _BUCKET = "_ord_bucket"
 _LOCAL = "_ord_local"
@@ -83,7 +84,7 @@ def _number_rows_spread(df: DataFrame, partition_by: list[str], order_by: list[s
              .withColumn(_BUCKET, F.spark_partition_id())
              .withColumn(_LOCAL, F.row_number().over(local_w)))
     # Both branches below must see the same bucket of every row: materialise once.
-    local = local.checkpoint(eager=True)
+    local = materialize(local, "ordinals")
 
     stats = local.groupBy(*partition_by, _BUCKET).agg(F.count(F.lit(1)).alias("_ord_n"))
     before = Window.partitionBy(*partition_by).orderBy(_BUCKET).rowsBetween(
@@ -207,7 +208,7 @@ def prefix_max(df: DataFrame, order_by: list[str], value: str, out: str,
     local_w = Window.partitionBy(_BUCKET).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
     local = (df.repartitionByRange(n, *sort).withColumn(_BUCKET, F.spark_partition_id())
              .withColumn("_pm_local", F.max(value).over(local_w)))
-    local = local.checkpoint(eager=True)
+    local = materialize(local, "ordinals")
     tops = local.groupBy(_BUCKET).agg(F.max(value).alias("_pm_top"))
     earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     tops = tops.withColumn("_pm_before", F.max("_pm_top").over(earlier)).drop("_pm_top")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from workforce.functions.text import digits_only
 from workforce.session import require_checkpoint_location
+from workforce.sources.tables import materialize
 
 
 def repeated_change_requests(changes: DataFrame) -> DataFrame:
@@ -51,9 +52,9 @@ def connected_components(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     repeats the current round. Rounds grow with the log of the longest chain in practice.
     """
     require_checkpoint_location(links.sparkSession)
-    links = links.checkpoint(eager=True)
+    links = materialize(links, "links")
     labels = links.select("employee_id").distinct().withColumn("label", F.col("employee_id"))
-    labels = labels.checkpoint(eager=True)
+    labels = materialize(labels, "labels")
     for _ in range(max_rounds):
         key_min = (links.join(labels, "employee_id").groupBy("key").agg(F.min("label").alias("_kl")))
         pulled = links.join(key_min, "key").groupBy("employee_id").agg(F.min("_kl").alias("_nl"))
@@ -62,7 +63,7 @@ def connected_components(links: DataFrame, max_rounds: int = 64) -> DataFrame:
         parent = step.select(F.col("employee_id").alias("_p"), F.col("label").alias("_pl"))
         jumped = (step.join(parent, step["label"] == parent["_p"], "left")
                   .select("employee_id", F.least("label", F.coalesce("_pl", "label")).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
+        jumped = materialize(jumped, "labels")
         changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "employee_id")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = jumped

@@ -272,17 +272,18 @@ FROM {_KEYED} WHERE ok = 'insert'
 
 @dataclass
 class ChangeRun:
-    employees: DataFrame
-    salary_sheet: DataFrame
-    audit: DataFrame
-    rejected: DataFrame
+    employees: DataFrame | None
+    salary_sheet: DataFrame | None
+    audit: DataFrame | None
+    rejected: DataFrame | None
     last_id: int
     out_root: str
 
 
 def run_employee_changes(spark: SparkSession, root: str, last_id: int | None = None,
                          as_of: dt.datetime | None = None, view: bool = False,
-                         out_root: str | None = None, start: dict[str, DataFrame] | None = None) -> ChangeRun:
+                         out_root: str | None = None, start: dict[str, DataFrame] | None = None,
+                         outputs: tuple[str, ...] = ("employees", "salary_sheet", "rejected", "audit")) -> ChangeRun:
     """Apply the whole change log to the validated staff table and write every output.
 
     Writes, under a new folder: the next employees table, salary_sheet without deleted staff's pay
@@ -298,15 +299,21 @@ def run_employee_changes(spark: SparkSession, root: str, last_id: int | None = N
     changes = tables["employee_changes"]
     result = X.apply_changes(start["employees"], tables["recruitment_info"], changes, last, view)
     out = out_root or new_output_root(spark, "changes")
-    employees = write_table(result.employees, f"{out}/employees.parquet")
     gone = result.deaths.select("employee_id")
-    salary = write_table(start["salary_sheet"].join(gone, "employee_id", "left_anti")
-                         .select(*start["salary_sheet"].columns), f"{out}/salary_sheet.parquet")
-    rejected = write_table(result.rejected, f"{out}/rejected_changes.parquet")
     when = as_of or default_as_of(changes)
-    audit = write_table(X.stamp_audit(result.audit, when), f"{out}/employee_audit.parquet")
-    inserted = audit.where(F.col("audit_action") == X.AUDIT_INSERT).count()
-    return ChangeRun(employees, salary, audit, rejected, last + inserted, out)
+    frames = {
+        "employees": lambda: result.employees,
+        "salary_sheet": lambda: start["salary_sheet"].join(gone, "employee_id", "left_anti")
+        .select(*start["salary_sheet"].columns),
+        "rejected": lambda: result.rejected,
+        "audit": lambda: X.stamp_audit(result.audit, when),
+    }
+    names = {"employees": "employees", "salary_sheet": "salary_sheet", "rejected": "rejected_changes",
+             "audit": "employee_audit"}
+    written = {k: write_table(frames[k](), f"{out}/{names[k]}.parquet") for k in outputs}
+    inserted = result.inserted.count()
+    return ChangeRun(written.get("employees"), written.get("salary_sheet"), written.get("audit"),
+                     written.get("rejected"), last + inserted, out)
 
 
 def apply_employee_changes(spark: SparkSession, root: str, last_id: int | None = None) -> DataFrame:
@@ -324,7 +331,8 @@ WRITE_THROUGH_VIEW_SQL = _final_employees_sql(True)
 
 
 def employee_audit_log(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return run_employee_changes(spark, root, as_of=as_of).audit
+    """The audit rows of one application of the change log, appended to a new audit table."""
+    return run_employee_changes(spark, root, as_of=as_of, outputs=("audit",)).audit
 
 
 EMPLOYEE_AUDIT_LOG_SQL = f"""

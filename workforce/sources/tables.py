@@ -51,3 +51,17 @@ def write_table(df: DataFrame, path: str, sort_within: list[str] | None = None)
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
     out.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute ``df`` once into Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like a checkpoint, but the plan runs once (an eager RDD checkpoint runs it a
+    second time to write), the data is stored columnar, and later plans get real file sizes for
+    their join decisions. Each call writes a new folder.
+    """
+    from workforce.session import new_output_root
+
+    path = new_output_root(df.sparkSession, f"stage-{label}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from workforce.operators.ordinals import prefix_max
 from workforce.schemas import SCHEMAS
 from workforce.sources import unique_by_key
+from workforce.sources.tables import materialize
 from workforce.streaming.ledger import BatchLedger
 
 
@@ -49,7 +50,7 @@ class HourlyActivityProcessor:
         seen = led.committed("seen", batch_id)
         if seen is not None:
             reqs = reqs.join(seen.select("change_id"), "change_id", "left_anti")
-        reqs = reqs.checkpoint(eager=True)
+        reqs = materialize(reqs, "batch")
         prev = led.last_commit(batch_id)
         prior = prev["max_ts"] if prev else None
         marked = mark_late(reqs, self.lateness, prior)

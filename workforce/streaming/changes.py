@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from workforce.operators import changes as X
 from workforce.schemas import AUDIT_SCHEMA, EMPLOYEE_COLUMNS, SCHEMAS
 from workforce.sources import unique_by_key
+from workforce.sources.tables import materialize
 from workforce.streaming.ledger import BatchLedger
 
 
@@ -61,7 +62,7 @@ class ChangeStreamProcessor:
         seen = led.committed("seen", batch_id)
         if seen is not None:
             reqs = reqs.join(seen.select("change_id"), "change_id", "left_anti")
-        reqs = reqs.checkpoint(eager=True)
+        reqs = materialize(reqs, "batch")
         prev = led.last_commit(batch_id)
         last_id = prev["last_id"] if prev else self.first_last_id
         touched = reqs.select("employee_id").where(F.col("employee_id").isNotNull()).distinct()

@@ -17,6 +17,7 @@ from workforce.plans.changes import default_as_of, largest_employee_id
 from workforce.schemas import BUSINESS_TABLES
 from workforce.session import new_output_root
 from workforce.sources import load_tables, read_table
+from workforce.sources.tables import materialize
 from workforce.streaming import activity as A
 from workforce.streaming import changes as C
 
@@ -24,7 +25,7 @@ from workforce.streaming import changes as C
 def _start_state(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame, int]:
     tables = load_tables(spark, root, *BUSINESS_TABLES)
     accepted, _ = I.validate_tables(tables, only=["employees", "salary_sheet"])
-    start = accepted["employees"].checkpoint(eager=True)
+    start = materialize(accepted["employees"], "start")
     return start, tables["recruitment_info"], accepted["salary_sheet"], largest_employee_id(tables["employees"])
 
 

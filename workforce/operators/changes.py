@@ -84,8 +84,13 @@ def field_reasons(op: Column, view: bool = False) -> list[tuple[str, Column]]:
 
 
 def _reason_array(pairs: list[tuple[str, Column]]) -> Column:
-    arr = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in pairs])
-    return F.filter(arr, lambda x: x.isNotNull())
+    """Names of the broken rules as an array (empty when none).
+
+    Built from concat_ws, which skips NULLs, and split, so the expression stays inside generated
+    code (a lambda filter would be evaluated row by row by the interpreter).
+    """
+    text = F.concat_ws(",", *[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in pairs])
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, ","))
 
 
 def request_reasons(changes: DataFrame) -> DataFrame:

@@ -185,7 +185,9 @@ def validate_tables(tables: dict[str, DataFrame], only: list[str] | None = None,
                                              F.first(F.struct(*cols)).alias("_row"), *flags))
         names = [F.when(F.col("_rows") > 1, F.lit("duplicate_key"))]
         names += [F.when(F.col(f"_rule{i}") == 1, F.lit(rule)) for i, (rule, _) in enumerate(checks)]
-        broken = F.array_distinct(F.filter(F.array(*names), lambda x: x.isNotNull()))
+        text = F.concat_ws(",", *names)
+        broken = F.array_distinct(F.when(text == "", F.array().cast("array<string>"))
+                                  .otherwise(F.split(text, ",")))
         with_rules = per_key.withColumn("_broken", broken)
         issues.append(with_rules.select(F.lit(t).alias("table_name"), F.col(key).alias("row_key"),
                                         F.explode("_broken").alias("rule")))

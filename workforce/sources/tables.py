@@ -35,10 +35,11 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def unique_by_key(df: DataFrame, key: str) -> DataFrame:
     """One row per key, for tables whose rows with an equal key are exact copies.
 
-    Cheaper than a whole-row distinct: the shuffle hashes one column and the map side keeps one
-    row per key before it.
+    For such tables a whole-row distinct returns exactly these rows, and it stays a hash aggregate
+    with map-side de-duplication; keeping one row per key with first() over text columns would
+    force a sort-based aggregate of the whole table.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def write_table(df: DataFrame, path: str, sort_within: list[str] | None = None) -> DataFrame:

@@ -176,3 +176,36 @@ def approx_changed_employees_daily(changes: DataFrame, rsd: float = 0.01) -> Dat
     reqs = (changes.where(text_key("op").isin("update", "delete") & F.col("employee_id").isNotNull())
             .select(F.to_date("change_ts").alias("day"), "employee_id"))
     return reqs.groupBy("day").agg(F.approx_count_distinct("employee_id", rsd).alias("staff"))
+
+
+def joining_cohorts_by_department(emp: DataFrame, rec: DataFrame, dept: DataFrame) -> DataFrame:
+    """Posted staff by department and joining year, with department subtotals and a grand total.
+
+    Headcounts are distinct staff ids, so a subtotal counts a person once even when their rows
+    carry joining dates in two years.
+    """
+    staff = department_staff(emp, rec, dept)
+    years = emp.select("employee_id", F.year("joining_date").alias("joining_year")).distinct()
+    rolled = (staff.join(years, "employee_id").rollup("department_id", "joining_year")
+              .agg(F.countDistinct("employee_id").alias("headcount"),
+                   F.grouping_id().alias("_level")))
+    return (rolled.join(dept.select("department_id", "dept_name"), "department_id", "left")
+            .select("department_id", "dept_name", "joining_year", "headcount",
+                    F.col("_level").cast("int").alias("level")))
+
+
+def department_pay_components(emp: DataFrame, rec: DataFrame, dept: DataFrame, sal: DataFrame) -> DataFrame:
+    """Each department's pay bill split into its five components.
+
+    Pay rows are those of department_payroll_summary with a non-NULL gross, each counted once per
+    department; components are totalled per employee first, then per department.
+    """
+    staff = department_staff(emp, rec, dept)
+    pay = unique_by_key(sal, "salary_id").where(gross_pay().isNotNull())
+    comps = ["basic_salary", "house_rent", "medical", "mobile_bill", "travel_allowance"]
+    per_emp = pay.groupBy("employee_id").agg(*[F.sum(c).alias(c) for c in comps])
+    per_dept = staff.join(per_emp, "employee_id").groupBy("department_id").agg(
+        *[F.sum(c).cast("decimal(38,4)").alias(c) for c in comps])
+    total = sum((F.col(c) for c in comps[1:]), F.col(comps[0])).cast("decimal(38,4)")
+    return (per_dept.join(dept.select("department_id", "dept_name"), "department_id")
+            .select("department_id", "dept_name", *comps, total.alias("gross_total")))

@@ -173,3 +173,39 @@ FROM employee_changes GROUP BY 1, 2
 
 def approx_changed_employees_daily(spark: SparkSession, root: str) -> DataFrame:
     return S.approx_changed_employees_daily(_t(spark, root, "employee_changes"))
+
+
+def joining_cohorts_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return S.joining_cohorts_by_department(_t(spark, root, "employees"), _t(spark, root, "recruitment_info"),
+                                           _t(spark, root, "departments"))
+
+
+JOINING_COHORTS_BY_DEPARTMENT_SQL = f"""
+WITH st AS {_STAFF},
+y AS (SELECT DISTINCT employee_id, CAST(year(joining_date) AS INTEGER) AS joining_year FROM employees),
+r AS (SELECT st.department_id, y.joining_year, count(DISTINCT st.employee_id) AS headcount,
+             CAST(GROUPING(st.department_id, y.joining_year) AS INTEGER) AS level
+      FROM st JOIN y ON y.employee_id = st.employee_id
+      GROUP BY ROLLUP (st.department_id, y.joining_year) HAVING count(*) > 0)
+SELECT r.department_id, d.dept_name, r.joining_year, r.headcount, r.level
+FROM r LEFT JOIN departments d ON d.department_id = r.department_id
+"""
+
+
+def department_pay_components(spark: SparkSession, root: str) -> DataFrame:
+    return S.department_pay_components(_t(spark, root, "employees"), _t(spark, root, "recruitment_info"),
+                                       _t(spark, root, "departments"), _t(spark, root, "salary_sheet"))
+
+
+DEPARTMENT_PAY_COMPONENTS_SQL = f"""
+WITH st AS {_STAFF},
+p AS (SELECT s.* FROM {_SAL} s WHERE {_GROSS} IS NOT NULL),
+a AS (SELECT st.department_id, CAST(sum(p.basic_salary) AS DECIMAL(38,4)) AS basic_salary,
+             CAST(sum(p.house_rent) AS DECIMAL(38,4)) AS house_rent, CAST(sum(p.medical) AS DECIMAL(38,4)) AS medical,
+             CAST(sum(p.mobile_bill) AS DECIMAL(38,4)) AS mobile_bill,
+             CAST(sum(p.travel_allowance) AS DECIMAL(38,4)) AS travel_allowance
+      FROM st JOIN p ON p.employee_id = st.employee_id GROUP BY st.department_id)
+SELECT a.department_id, d.dept_name, a.basic_salary, a.house_rent, a.medical, a.mobile_bill, a.travel_allowance,
+       CAST(a.basic_salary + a.house_rent + a.medical + a.mobile_bill + a.travel_allowance AS DECIMAL(38,4)) AS gross_total
+FROM a JOIN departments d ON d.department_id = a.department_id
+"""

@@ -40,7 +40,9 @@ class Crash(RuntimeError):
     pass
 
 
-def test_change_stream_survives_a_crash(spark):
+@pytest.mark.parametrize("snapshot_every", [2, 20])
+def test_change_stream_survives_a_crash(spark, monkeypatch, snapshot_every):
+    monkeypatch.setattr(C, "SNAPSHOT_EVERY", snapshot_every)
     start_df, rec_df, log_df = _frames(spark, 11)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _arrivals(log_df, f"{work}/in")

@@ -46,11 +46,10 @@ class HourlyActivityProcessor:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         led = self.ledger
-        reqs = unique_by_key(batch, "change_id")
-        seen = led.committed("seen", batch_id)
+        reqs = materialize(unique_by_key(batch, "change_id"), "batch")
+        seen = led.seen_in_range(reqs, batch_id)
         if seen is not None:
-            reqs = reqs.join(seen.select("change_id"), "change_id", "left_anti")
-        reqs = materialize(reqs, "batch")
+            reqs = reqs.join(seen, "change_id", "left_anti")
         prev = led.last_commit(batch_id)
         prior = prev["max_ts"] if prev else None
         marked = mark_late(reqs, self.lateness, prior)

@@ -21,12 +21,32 @@ from workforce.sources.tables import materialize
 from workforce.streaming.ledger import BatchLedger
 
 
+SNAPSHOT_EVERY = 20
+
+
+def _latest_snapshot(ledger: BatchLedger, before: int | None) -> int | None:
+    commits = ledger._read("_commits")
+    if commits is None or "snapshot" not in commits.columns:
+        return None
+    rows = commits.where(F.col("snapshot").isNotNull())
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    return rows.agg(F.max("snapshot")).first()[0]
+
+
 def current_employees(start: DataFrame, ledger: BatchLedger, before: int | None = None) -> DataFrame:
-    """Starting rows overlaid with committed upserts and tombstones (latest batch wins)."""
+    """The staff table after committed batches: the latest snapshot (or the starting rows)
+    overlaid with later upserts and tombstones, latest batch winning."""
+    snap = _latest_snapshot(ledger, before)
+    if snap is not None:
+        start = ledger.spark.read.parquet(f"{ledger.work}/snapshot/batch_id={snap}")
     base = start.select(*EMPLOYEE_COLUMNS).withColumn("batch_id", F.lit(-1).cast("int")) \
         .withColumn("_deleted", F.lit(False))
     ups = ledger.committed("upserts", before)
     dels = ledger.committed("deletes", before)
+    if snap is not None:
+        ups = ups.where(F.col("batch_id") > snap) if ups is not None else None
+        dels = dels.where(F.col("batch_id") > snap) if dels is not None else None
     rows = base
     if ups is not None:
         rows = rows.unionByName(ups.select(*EMPLOYEE_COLUMNS, F.col("batch_id").cast("int"),
@@ -58,11 +78,10 @@ class ChangeStreamProcessor:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         led = self.ledger
-        reqs = unique_by_key(batch, "change_id")
-        seen = led.committed("seen", batch_id)
+        reqs = materialize(unique_by_key(batch, "change_id"), "batch")
+        seen = led.seen_in_range(reqs, batch_id)
         if seen is not None:
-            reqs = reqs.join(seen.select("change_id"), "change_id", "left_anti")
-        reqs = materialize(reqs, "batch")
+            reqs = reqs.join(seen, "change_id", "left_anti")
         prev = led.last_commit(batch_id)
         last_id = prev["last_id"] if prev else self.first_last_id
         touched = reqs.select("employee_id").where(F.col("employee_id").isNotNull()).distinct()
@@ -76,7 +95,17 @@ class ChangeStreamProcessor:
         led.write("seen", batch_id, reqs.select("change_id"))
         inserted = led.spark.read.parquet(f"{led.work}/audit/batch_id={batch_id}") \
             .where(F.col("audit_action") == X.AUDIT_INSERT).count()
-        led.commit(batch_id, "last_id long", (int(last_id + inserted),))
+        snapshot = None
+        if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
+            # Fold the overlay into a full table now and then, so later batches read one snapshot
+            # plus a bounded number of overlays.
+            full = current_employees(self.start, led, batch_id)
+            rows = full.join(result.deaths.select("employee_id"), "employee_id", "left_anti") \
+                .join(result.employees.select("employee_id"), "employee_id", "left_anti") \
+                .unionByName(result.employees)
+            rows.write.mode("overwrite").parquet(f"{led.work}/snapshot/batch_id={batch_id}")
+            snapshot = batch_id
+        led.commit(batch_id, "last_id long, snapshot long", (int(last_id + inserted), snapshot))
 
 
 def start_change_stream(spark: SparkSession, source_dir: str, start: DataFrame, postings: DataFrame,

@@ -274,3 +274,8 @@ def rent_below_mobile_bill(sal: DataFrame) -> DataFrame:
 def basic_plus_rent_above(sal: DataFrame, min_pay: Decimal | int = 10500) -> DataFrame:
     return unique_by_key(sal.where(F.col("basic_salary") + F.col("house_rent") > F.lit(Decimal(str(min_pay)))),
                          "salary_id")
+
+
+def order_by(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Sort ascending with NULLs first, as the source system's ORDER BY does."""
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in cols])

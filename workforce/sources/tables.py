@@ -66,3 +66,14 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     path = new_output_root(df.sparkSession, f"stage-{label}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def create_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Create (or replace, at a new path) a table from rows cast to the table's declared types.
+
+    Columns are taken by name in declared order; a column the rows lack is NULL.
+    """
+    schema = SCHEMAS[name]
+    cols = [(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields]
+    return write_table(df.select(*cols), path)

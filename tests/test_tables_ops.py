@@ -51,3 +51,29 @@ def test_gross_salary_sql_function(spark):
     row = spark.sql("SELECT gross_salary(20000, 2500, 1500, 1000, 2000) AS g, "
                     "gross_salary(1, NULL, 1, 1, 1) AS n").first()
     assert row.g == D("27000.0000") and row.n is None
+
+
+def test_lookup_layout_files_cover_disjoint_ranges(spark, odd_root):
+    import pyarrow.parquet as pq
+    from pathlib import Path
+
+    from workforce.plans.tables import write_lookup_layouts
+
+    out = new_output_root(spark, "layout-test")
+    # Small target partitions, so even these small tables are laid out over several files.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
+    try:
+        back = write_lookup_layouts(spark, odd_root, out_root=out)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    assert back.count() == spark.read.parquet(f"{odd_root}/salary_sheet.parquet").count()
+    for table, col in [("salary_sheet", "salary_id"), ("employees", "joining_date")]:
+        spans = []
+        for f in sorted(Path(out.removeprefix("file:"), f"{table}.parquet").glob("*.parquet")):
+            values = [v for v in pq.read_table(f, columns=[col]).column(col).to_pylist() if v is not None]
+            if values:
+                assert values == sorted(values)
+                spans.append((min(values), max(values)))
+        spans.sort()
+        assert len(spans) > 1
+        assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workforce.functions.text import email_ok, mobile_ok, text_length
-from workforce.schemas import (DECLARED_LENGTHS, FOREIGN_KEYS, KEY, LOAD_LENGTHS, REQUIRED,
-                               SCHEMAS)
+from workforce.schemas import (DECLARED_LENGTHS, FOREIGN_KEYS, KEY, LOAD_LENGTHS, LOAD_REQUIRED,
+                               REQUIRED, SCHEMAS)
 from workforce.sources import distinct_rows
 from workforce.sources.tables import materialize as materialize_df
 
@@ -137,8 +137,8 @@ def _row_rules(table: str, df: DataFrame) -> list[tuple[str, Column]]:
     if table == "employees":
         return employee_rule_checks(df)
     checks = []
-    if REQUIRED.get(table):
-        checks.append(("not_null", reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED[table]])))
+    if LOAD_REQUIRED.get(table):
+        checks.append(("not_null", reduce(lambda a, b: a | b, [F.col(c).isNull() for c in LOAD_REQUIRED[table]])))
     widths = LOAD_LENGTHS.get(table, {})
     if widths:
         checks.append(("length", reduce(lambda a, b: a | b,

@@ -160,7 +160,7 @@ UNION SELECT 'recruitment_info', recruitment_id, 'foreign_key' FROM recruitment_
      OR (department_id IS NOT NULL AND department_id NOT IN (SELECT department_id FROM ok_dept))
      OR (designation_id IS NOT NULL AND designation_id NOT IN (SELECT designation_id FROM ok_desig))
      OR (location_id IS NOT NULL AND location_id NOT IN (SELECT location_id FROM ok_loc))
-UNION {_q_simple("salary_sheet", "salary_id", ["employee_id"], [])}
+UNION {_q_simple("salary_sheet", "salary_id", [], [])}
 UNION SELECT 'salary_sheet', salary_id, 'foreign_key' FROM salary_sheet
   WHERE employee_id IS NOT NULL AND employee_id NOT IN (SELECT employee_id FROM ok_emp)
 """

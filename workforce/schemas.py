@@ -64,6 +64,11 @@ REQUIRED = {
     "salary_sheet": ["employee_id"],
 }
 
+# Columns the validated load requires: the declared NOT NULL columns except the pay row's
+# employee id, whose absence the load reports as a missing parent instead.
+LOAD_REQUIRED = {t: [c for c in cols if (t, c) != ("salary_sheet", "employee_id")]
+                 for t, cols in REQUIRED.items()}
+
 # Declared text widths checked by the load (characters after trailing blanks are removed).
 LOAD_LENGTHS = {
     "employees": {"first_name": 20, "last_name": 20, "present_address": 60,

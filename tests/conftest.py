@@ -7,8 +7,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from workforce.session import build_session  # noqa: E402
-
 
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -16,6 +14,8 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
+    from workforce.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     s = build_session("local[8]", 8, checkpoint_dir=f"{scratch}/checkpoints", app_name="workforce-tests")
     s.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))

@@ -1,4 +1,7 @@
-"""Column rules on hand-made values, including awkward ones."""
+"""Column rules on hand-made values, including awkward ones.
+
+The phone numbers, dates and ids here are made up for the test; some are malformed on purpose.
+"""
 
 import datetime as dt
 from decimal import Decimal

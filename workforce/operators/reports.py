@@ -122,7 +122,7 @@ def full_payroll_outer(emp: DataFrame, rec: DataFrame, dept: DataFrame, desig: D
 
 
 def department_title_grid(dept: DataFrame, desig: DataFrame) -> DataFrame:
-    """Every department with every job title (a product of two fixed reference lists)."""
+    """Every department with every job title (a product of two fixed lookup lists)."""
     d = dept.select("department_id", "dept_name", F.col("description").alias("dept_description"))
     return d.crossJoin(bounded_broadcast(desig.select("designation_id", "designation", "remarks")))
 
@@ -202,7 +202,7 @@ def employee_info(emp: DataFrame, view_name: str | None = None) -> DataFrame:
 
 
 def posting_keys(rec: DataFrame, view_name: str | None = None) -> DataFrame:
-    """A posting's four reference keys; selecting them by name fails if one is missing."""
+    """A posting's four foreign keys; selecting them by name fails if one is missing."""
     out = rec.select("employee_id", "department_id", "designation_id", "location_id")
     if view_name:
         out.createOrReplaceTempView(view_name)

@@ -1,7 +1,6 @@
 """History merges across runs, the nightly refresh's counts, and load-time stamps."""
 
 import datetime as dt
-import tempfile
 
 from pyspark.sql import functions as F
 

@@ -63,10 +63,6 @@ def current_employees(start: DataFrame, ledger: BatchLedger, before: int | None
         "employee_id", *[F.col("_r." + c).alias(c) for c in EMPLOYEE_COLUMNS[1:]])
 
 
-def deleted_ids(ledger: BatchLedger) -> DataFrame | None:
-    return ledger.committed("deletes")
-
-
 class ChangeStreamProcessor:
     """foreachBatch function applying requests batch by batch with idempotent outputs."""
 

@@ -16,7 +16,7 @@ from workforce.operators import integrity as I
 from workforce.plans.changes import default_as_of, largest_employee_id
 from workforce.schemas import BUSINESS_TABLES
 from workforce.session import new_output_root
-from workforce.sources import load_tables, read_table
+from workforce.sources import load_tables, read_table, write_table
 from workforce.sources.tables import materialize
 from workforce.streaming import activity as A
 from workforce.streaming import changes as C
@@ -54,8 +54,10 @@ def employee_state_stream(spark: SparkSession, root: str, source_dir: str, work:
                           last_id: int | None = None, files_per_batch: int | None = None) -> DataFrame:
     """The staff table kept current by the stream (upserts and deletes merged in)."""
     work = run_change_stream(spark, root, source_dir, work, last_id=last_id, files_per_batch=files_per_batch)
-    start, _, _, _ = _start_state(spark, root)
-    return C.employees_table(spark, start, f"{work}/out")
+    start, _, salary, _ = _start_state(spark, root)
+    # Pay rows of staff the stream deleted are removed along with them.
+    write_table(C.salary_table(salary, f"{work}/out"), f"{work}/salary_sheet.parquet")
+    return write_table(C.employees_table(spark, start, f"{work}/out"), f"{work}/employees.parquet")
 
 
 def change_activity_hourly_stream(spark: SparkSession, source_dir: str, work: str | None = None,

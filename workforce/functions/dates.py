@@ -42,3 +42,16 @@ def date_style(c: str | Column, style: int) -> Column:
 def month_name(c: str | Column) -> Column:
     """Full English month name."""
     return F.date_format(col(c), "MMMM")
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal with exactly the given wall-clock value.
+
+    Built from text: a Python datetime literal would be read as an instant in the process's zone
+    and then shown in the session's zone.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if getattr(value, "tzinfo", None) is not None:
+        raise ValueError("pass a wall-clock time without a zone")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

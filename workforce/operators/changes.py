@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from workforce.functions.dates import parse_request_date
+from workforce.functions.dates import ntz_literal, parse_request_date
 from workforce.functions.text import email_ok, mobile_ok, text_key, text_length
 from workforce.operators.ordinals import consecutive_ids, number_rows
 from workforce.schemas import (AUDIT_DELETE, AUDIT_INSERT, AUDIT_UPDATE, EMPLOYEE_COLUMNS,
@@ -202,7 +202,7 @@ def apply_changes(start: DataFrame, rec: DataFrame, changes: DataFrame, last_id:
 
 def stamp_audit(audit: DataFrame, as_of) -> DataFrame:
     """Audit rows with their run time as audit_timestamp (no time zone)."""
-    return audit.withColumn("audit_timestamp", F.lit(as_of).cast("timestamp_ntz"))
+    return audit.withColumn("audit_timestamp", ntz_literal(as_of))
 
 
 def history_versions(result: ChangeResult) -> DataFrame:
@@ -312,10 +312,11 @@ def guard_bulk_changes(changes: DataFrame, span_seconds: int = 600, max_rows: in
     map-side.
     """
     reqs = acting_requests(changes).select("change_id", "change_ts")
-    day = F.date_trunc("DAY", F.col("change_ts"))
-    secs = (F.unix_micros(F.col("change_ts").cast("timestamp")) - F.unix_micros(day.cast("timestamp"))) / 1_000_000
-    start = (day.cast("timestamp") + F.make_dt_interval(
-        secs=(F.floor(secs / span_seconds) * span_seconds).cast("decimal(18,6)"))).cast("timestamp_ntz")
+    ts = F.col("change_ts")
+    # Wall-clock seconds since midnight, from the fields of the zone-less time (no zone involved).
+    secs = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    day = F.to_date(ts).cast("timestamp_ntz")
+    start = day + F.make_dt_interval(secs=(F.floor(secs / span_seconds) * span_seconds).cast("decimal(18,6)"))
     stamped = reqs.withColumn("statement_start", start)
     sizes = stamped.groupBy("statement_start").agg(F.count(F.lit(1)).alias("_n"))
     return (stamped.join(sizes, "statement_start")

@@ -12,7 +12,8 @@ from numbers import Number
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from workforce.functions.dates import date_style, default_datetime_text, month_name, parse_request_date
+from workforce.functions.dates import (date_style, default_datetime_text, month_name, ntz_literal,
+                                       parse_request_date)
 from workforce.functions.text import is_numeric_text, text_before, text_key
 from workforce.schemas import MONEY, PAY_COMPONENTS
 from workforce.sources import distinct_rows, unique_by_key
@@ -152,7 +153,7 @@ def stamp_load_times(emp: DataFrame, as_of: dt.datetime | None = None, zone: str
         as_of = dt.datetime.now(dt.timezone.utc)
     if as_of.tzinfo is not None:
         as_of = as_of.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    utc = F.lit(as_of).cast("timestamp_ntz")
+    utc = ntz_literal(as_of)
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
     return distinct_rows(emp).select("employee_id", "first_name", local.alias("loaded_local"),
                                      utc.alias("loaded_utc"))

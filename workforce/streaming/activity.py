@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workforce.functions.dates import ntz_literal
 from workforce.operators.ordinals import prefix_max
 from workforce.schemas import SCHEMAS
 from workforce.sources import unique_by_key
@@ -23,13 +24,18 @@ def mark_late(reqs: DataFrame, lateness_seconds: int, prior_max: dt.datetime | N
     with_m = prefix_max(reqs, ["change_id"], "change_ts", "_m_before")
     m = F.col("_m_before")
     if prior_max is not None:
-        m = F.greatest(m, F.lit(prior_max).cast("timestamp_ntz"))
+        m = F.greatest(m, ntz_literal(prior_max))
     limit = m - F.make_dt_interval(secs=F.lit(lateness_seconds).cast("decimal(18,6)"))
     return with_m.withColumn("_late", F.coalesce(F.col("change_ts") < limit, F.lit(False))).drop("_m_before")
 
 
+def hour_start(ts) -> "F.Column":
+    """Start of the wall-clock hour of a zone-less time, built from its fields (no zone involved)."""
+    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))
+
+
 def hourly_counts(rows: DataFrame) -> DataFrame:
-    return (rows.groupBy(F.date_trunc("HOUR", F.col("change_ts")).cast("timestamp_ntz").alias("window_start"))
+    return (rows.groupBy(hour_start(F.col("change_ts")).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("requests")))
 
 

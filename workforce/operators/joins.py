@@ -23,13 +23,12 @@ BROADCAST_MAX_ROWS = 100_000
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
              min_rows: int = HOT_KEY_MIN_ROWS) -> list:
     """Non-NULL values of ``key`` holding more than ``share`` of the rows (and over min_rows)."""
-    counts = df.groupBy(key).count().filter(F.col(key).isNotNull())
-    # One pass: the total and the keys above the absolute floor; the share test follows on the
-    # driver over at most total/min_rows candidates.
-    row = counts.agg(F.sum("count").alias("total"),
-                     F.collect_list(F.when(F.col("count") > min_rows, F.struct(key, "count"))).alias("big")).first()
-    total = row["total"] or 0
-    return [r[0] for r in row["big"] if r[1] > total * share]
+    total = df.count()
+    bound = max(total * share, min_rows)
+    # At most 1/share keys can each hold more than share of the rows, so the list is bounded.
+    hot = (df.where(F.col(key).isNotNull()).groupBy(key).count()
+           .where(F.col("count") > bound).limit(int(1 / share) + 1).select(key).collect())
+    return [r[0] for r in hot]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -35,7 +35,13 @@ def test_history_of_two_runs_merges_into_history_of_one(spark):
 
 
 def test_nightly_refresh_counts_its_outputs(spark, small_root):
-    report = {r.table_name: r.row_count for r in P.nightly_hr_refresh(spark, small_root).collect()}
+    from workforce.session import new_output_root
+
+    pointer = new_output_root(spark, "current")
+    report = {r.table_name: r.row_count for r in
+              P.nightly_hr_refresh(spark, small_root, publish_to=pointer).collect()}
+    published = P.current_refresh(spark, pointer)
+    assert spark.read.parquet(f"{published}/payroll_roster.parquet").count() == report["payroll_roster"]
     run = P.run_employee_changes(spark, small_root)
     assert report["employees"] == run.employees.count()
     assert report["employee_audit"] == run.audit.count()

@@ -382,12 +382,13 @@ FROM w
 
 
 def nightly_hr_refresh(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
-                       out_root: str | None = None) -> DataFrame:
+                       out_root: str | None = None, publish_to: str | None = None) -> DataFrame:
     """Load and validate, apply the change log, audit, rebuild the payroll roster; report counts.
 
-    Every output goes to a fresh folder; a small manifest naming that folder is written last, so
-    readers switch to the new outputs only once all of them exist. A rerun after a failure starts
-    in a new folder and gives the same outputs.
+    Every output goes to a fresh folder and a manifest naming that folder is written last. With
+    ``publish_to``, the pointer there is replaced only after the manifest exists, so readers of
+    ``current_refresh(publish_to)`` switch to a run only once all its outputs are complete. A rerun
+    after a failure starts in a new folder and gives the same outputs.
     """
     out = out_root or new_output_root(spark, "nightly")
     tables = load_tables(spark, root, *BUSINESS_TABLES)
@@ -405,4 +406,11 @@ def nightly_hr_refresh(spark: SparkSession, root: str, as_of: dt.datetime | None
               ("employee_audit", run.audit.count()), ("payroll_roster", roster.count())]
     report = spark.createDataFrame(counts, "table_name string, row_count long")
     manifest = write_table(report.withColumn("location", F.lit(out)), f"{out}/_manifest.parquet")
+    if publish_to:
+        spark.createDataFrame([(out,)], "location string").write.mode("overwrite").parquet(publish_to)
     return manifest.select("table_name", "row_count")
+
+
+def current_refresh(spark: SparkSession, publish_to: str) -> str:
+    """Folder of the latest complete nightly refresh published at ``publish_to``."""
+    return spark.read.parquet(publish_to).first()["location"]

@@ -93,3 +93,17 @@ def test_hourly_stream_equals_batch(spark):
     want, late = A.hourly_activity(log_df, 6 * 3600)
     assert late.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_ingest_fails_on_a_file_with_other_columns(spark):
+    _, _, log_df = _frames(spark, 13)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _arrivals(log_df, f"{work}/in")
+    q = A.start_ingest(spark, f"{work}/in", f"{work}/out", f"{work}/chk")
+    q.awaitTermination()
+    assert A.request_table(spark, f"{work}/out").count() == log_df.select("change_id").distinct().count()
+    # a made-up file that lacks the emp_nid column arrives next
+    log_df.drop("emp_nid").limit(3).coalesce(1).write.mode("append").parquet(f"{work}/in")
+    q = A.start_ingest(spark, f"{work}/in", f"{work}/out", f"{work}/chk")
+    with pytest.raises(Exception, match="declared change-request columns"):
+        q.awaitTermination()

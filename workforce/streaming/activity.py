@@ -84,6 +84,24 @@ def hourly_activity_table(spark: SparkSession, work: str) -> DataFrame:
     return counts.groupBy("window_start").agg(F.sum("requests").cast("long").alias("requests"))
 
 
+class SchemaMismatch(ValueError):
+    """A change-request file does not have the declared columns and types."""
+
+
+def check_files(spark: SparkSession, batch: DataFrame) -> None:
+    """Fail unless every file of the batch has exactly the declared columns and types.
+
+    Reading with the declared schema would quietly give NULLs for a missing column; this reads each
+    file's own footer schema (one small read per file of the batch) and compares.
+    """
+    want = {f.name: f.dataType for f in SCHEMAS["employee_changes"].fields}
+    files = [r[0] for r in batch.select(F.input_file_name()).distinct().collect() if r[0]]
+    for path in files:
+        have = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+        if have != want:
+            raise SchemaMismatch(f"{path} does not have the declared change-request columns")
+
+
 class IngestProcessor:
     """Append each batch's new change_ids (first copy only) to the clean request table."""
 
@@ -92,6 +110,7 @@ class IngestProcessor:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         led = self.ledger
+        check_files(led.spark, batch)
         rows = unique_by_key(batch, "change_id")
         written = led.committed("requests", batch_id)
         if written is not None:

@@ -59,3 +59,16 @@ def test_stamp_load_times(spark, small_root):
     rows = stamp_load_times(emp, as_of, "Asia/Dhaka").select("loaded_local", "loaded_utc").distinct().collect()
     assert [(r.loaded_local, r.loaded_utc) for r in rows] == [
         (dt.datetime(2024, 3, 2, 2, 30), dt.datetime(2024, 3, 1, 20, 30))]
+
+
+def test_guarded_requests_feed_a_change_run(spark, small_root):
+    from workforce.session import new_output_root
+
+    out = new_output_root(spark, "guard-test")
+    decided = P.guard_bulk_changes(spark, small_root, out_root=out)
+    allowed = spark.read.parquet(f"{out}/allowed_requests.parquet")
+    assert allowed.count() == decided.where(F.col("decision") == "allowed").count()
+    run = P.run_employee_changes(spark, small_root, changes=allowed)
+    assert P.read_last_id(spark, run.out_root) == run.last_id
+    applied = {r.change_id for r in run.audit.collect()}
+    assert applied <= {r.change_id for r in allowed.collect()}

@@ -163,9 +163,19 @@ def insert_employees(spark: SparkSession, root: str, last_id: int | None = None,
     inserted = write_table(inserted, f"{out}/inserted.parquet")
     write_table(emp.unionByName(inserted.select(*EMPLOYEE_COLUMNS)), f"{out}/employees.parquet")
     write_table(refused, f"{out}/refused.parquet")
+    _write_last_id(spark, out, last + inserted.count())
     return inserted
 
 
+def _write_last_id(spark: SparkSession, out: str, last_id: int) -> None:
+    """Record the last id a run used, for the next run's numbering to continue from."""
+    spark.createDataFrame([(int(last_id),)], "last_id long").write.parquet(f"{out}/last_id.parquet")
+
+
+def read_last_id(spark: SparkSession, out: str) -> int:
+    return int(spark.read.parquet(f"{out}/last_id.parquet").first()["last_id"])
+
+
 INSERT_EMPLOYEES_SQL = f"""
 WITH acting AS (SELECT * FROM {_KEYED} WHERE tk = 'hrm.employees' AND ok = 'insert')
 SELECT change_id, CAST((SELECT max(employee_id) FROM employees) + row_number() OVER (ORDER BY change_id) AS BIGINT) AS employee_id,
@@ -244,10 +254,16 @@ SELECT * FROM (SELECT DISTINCT * FROM employees) WHERE employee_id NOT IN (SELEC
 
 def guard_bulk_changes(spark: SparkSession, root: str, span_minutes: int = 10, max_rows: int = 1,
                        out_root: str | None = None) -> DataFrame:
-    decided = X.guard_bulk_changes(_t(spark, root, "employee_changes"), span_minutes * 60, max_rows)
+    """Decide per request; write the refused ones with their statement and the allowed requests
+    (as stored) for ``run_employee_changes(..., changes=...)`` to apply."""
+    changes = _t(spark, root, "employee_changes")
+    decided = X.guard_bulk_changes(changes, span_minutes * 60, max_rows)
     out = out_root or new_output_root(spark, "guard")
     decided = write_table(decided, f"{out}/decisions.parquet")
     write_table(decided.where(F.col("decision") == "refused"), f"{out}/refused.parquet")
+    allowed = decided.where(F.col("decision") == "allowed").select("change_id")
+    write_table(unique_by_key(changes, "change_id").join(allowed, "change_id", "left_semi"),
+                f"{out}/allowed_requests.parquet")
     return decided
 
 
@@ -283,12 +299,14 @@ class ChangeRun:
 def run_employee_changes(spark: SparkSession, root: str, last_id: int | None = None,
                          as_of: dt.datetime | None = None, view: bool = False,
                          out_root: str | None = None, start: dict[str, DataFrame] | None = None,
+                         changes: DataFrame | None = None,
                          outputs: tuple[str, ...] = ("employees", "salary_sheet", "rejected", "audit")) -> ChangeRun:
     """Apply the whole change log to the validated staff table and write every output.
 
     Writes, under a new folder: the next employees table, salary_sheet without deleted staff's pay
-    rows, the rejected requests with reasons and the audit rows. ``start`` may pass already
-    validated tables (employees, salary_sheet); by default the load's accepted rows are used.
+    rows, the rejected requests with reasons, the audit rows and the last id used. ``start`` may
+    pass already validated tables (employees, salary_sheet); by default the load's accepted rows
+    are used. ``changes`` may pass a filtered request set (such as a guard's allowed requests).
     """
     tables = load_tables(spark, root, "recruitment_info", "employee_changes", "employees")
     if start is None:
@@ -296,7 +314,7 @@ def run_employee_changes(spark: SparkSession, root: str, last_id: int | None = N
                                         only=["employees", "salary_sheet"])
         start = {"employees": accepted["employees"], "salary_sheet": accepted["salary_sheet"]}
     last = largest_employee_id(tables["employees"]) if last_id is None else last_id
-    changes = tables["employee_changes"]
+    changes = tables["employee_changes"] if changes is None else changes
     result = X.apply_changes(start["employees"], tables["recruitment_info"], changes, last, view)
     out = out_root or new_output_root(spark, "changes")
     gone = result.deaths.select("employee_id")
@@ -312,6 +330,7 @@ def run_employee_changes(spark: SparkSession, root: str, last_id: int | None = N
              "audit": "employee_audit"}
     written = {k: write_table(frames[k](), f"{out}/{names[k]}.parquet") for k in outputs}
     inserted = result.inserted.count()
+    _write_last_id(spark, out, last + inserted)
     return ChangeRun(written.get("employees"), written.get("salary_sheet"), written.get("audit"),
                      written.get("rejected"), last + inserted, out)
 

@@ -39,13 +39,17 @@ def recruitment_total(rec: DataFrame) -> DataFrame:
 def headcount_by_address(emp: DataFrame, joined_after: dt.date = dt.date(2018, 7, 7),
                          min_count: int = 0) -> DataFrame:
     """Distinct staff joined after a date, by present address (text key), above a minimum count."""
-    rows = emp.where(F.col("joining_date") > F.lit(joined_after))
-    pairs = rows.select(text_key("present_address").alias("_k"), "present_address", "employee_id")
-    # Distinct (key, id) pairs first: the count per key is then a plain, partial count.
-    per_key = (pairs.groupBy("_k", "employee_id").agg(F.min("present_address").alias("_a"))
-               .groupBy("_k").agg(F.min("_a").alias("present_address"),
-                                  F.count(F.lit(1)).alias("headcount")))
-    return per_key.where(F.col("headcount") > min_count).select("present_address", "headcount")
+    rows = emp.where(F.col("joining_date") > F.lit(joined_after)).withColumn(
+        "_k", text_key("present_address"))
+    # Counts come from distinct (key, id) pairs through a hash aggregate; the text label (a min over
+    # strings, which plans as a sort-based aggregate) is taken over distinct spellings only.
+    counts = rows.select("_k", "employee_id").distinct().groupBy("_k").agg(
+        F.count(F.lit(1)).alias("headcount"))
+    labels = rows.select("_k", "present_address").distinct().groupBy("_k").agg(
+        F.min("present_address").alias("present_address"))
+    joined = counts.alias("c").join(labels.alias("l"), F.col("c._k").eqNullSafe(F.col("l._k")))
+    return (joined.where(F.col("headcount") > min_count)
+            .select(F.col("l.present_address").alias("present_address"), "headcount"))
 
 
 def max_basic_salary(sal: DataFrame) -> DataFrame:

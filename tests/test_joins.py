@@ -18,3 +18,15 @@ def test_split_full_join_equals_plain(spark):
     got = full_join_split_hot(left, right, "lk", "rk", hot)
     want = left.join(right, left.lk == right.rk, "full")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_full_join_with_small_table_equals_plain(spark):
+    from workforce.operators.joins import full_join_small
+
+    # Made-up rows: left keys with NULLs and a key the small side lacks; small side with an unused
+    # key and a repeated key.
+    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (9, "e")], "lk long, lv string")
+    small = spark.createDataFrame([(1, "x"), (2, "y"), (2, "y2"), (5, "z")], "sk long, sv string")
+    got = full_join_small(left, small, "lk", "sk")
+    want = left.join(small, left.lk == small.sk, "full")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

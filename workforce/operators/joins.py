@@ -66,3 +66,22 @@ def full_join_split_hot(left: DataFrame, right: DataFrame, left_key: str, right_
     cols = left.columns + right.columns
     return (cold.select(*cols).unionByName(matched.select(*cols))
             .unionByName(l_only.select(*cols)).unionByName(r_only.select(*cols)))
+
+
+def full_join_small(left: DataFrame, small: DataFrame, left_key: str, small_key: str,
+                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``left`` FULL OUTER JOIN a small table, without shuffling ``left`` on the join key.
+
+    Equal to the full join: every left row joined to its matches (a left join against the
+    broadcast small table), plus the small-table rows whose key no left row has (an anti join
+    against the distinct keys in use). A full join on a key with few values would otherwise put
+    each value's rows into one task. Column names of the two sides must not overlap.
+    """
+    if small.count() > max_rows:
+        return left.join(small, left[left_key] == small[small_key], "full")
+    matched = left.join(F.broadcast(small), left[left_key] == small[small_key], "left")
+    used = left.select(F.col(left_key).alias("_used")).where(F.col("_used").isNotNull()).distinct()
+    unused = small.join(used, small[small_key] == used["_used"], "left_anti")
+    unused = unused.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields],
+                           *small.columns)
+    return matched.select(*left.columns, *small.columns).unionByName(unused)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from workforce.functions.money import gross_pay
 from workforce.functions.text import matches_like, text_key
-from workforce.operators.joins import bounded_broadcast, full_join_split_hot, hot_keys
+from workforce.operators.joins import bounded_broadcast, full_join_small, full_join_split_hot, hot_keys
 from workforce.schemas import EMPLOYEE_COLUMNS, PAY_COMPONENTS, SALARY_COLUMNS
 from workforce.sources import distinct_rows, unique_by_key
 
@@ -109,12 +109,14 @@ def full_payroll_outer(emp: DataFrame, rec: DataFrame, dept: DataFrame, desig: D
     g = desig.select(F.col("designation_id").alias("g_designation_id"), "designation")
     s = unique_by_key(sal, "salary_id").select(
         "salary_id", F.col("employee_id").alias("s_employee_id"), *PAY_COMPONENTS)
-    er = e.join(r, F.col("e_employee_id") == F.col("r_employee_id"), "full")
-    erd = er.join(d, F.col("d_department_id") == F.col("r_department_id"), "full")
-    erdg = erd.join(g, F.col("g_designation_id") == F.col("r_designation_id"), "full")
-    # A hot employee on the left side is one with very many postings; counting the raw postings
-    # and pay rows finds the hot keys without evaluating the join chain an extra time.
-    hot = sorted(set(hot_keys(rec, "employee_id")) | set(hot_keys(sal, "employee_id")))
+    # A hot employee is one with very many postings or pay rows; counting the raw tables finds
+    # the hot keys without evaluating the join chain an extra time.
+    hot_posted = hot_keys(rec, "employee_id")
+    hot = sorted(set(hot_posted) | set(hot_keys(sal, "employee_id")))
+    er = full_join_split_hot(e, r, "e_employee_id", "r_employee_id", hot_posted)
+    # Departments and titles are small lists with few keys: join them without a shuffle on the key.
+    erd = full_join_small(er, d, "r_department_id", "d_department_id")
+    erdg = full_join_small(erd, g, "r_designation_id", "g_designation_id")
     out = full_join_split_hot(erdg, s, "e_employee_id", "s_employee_id", hot)
     return out.select(F.col("e_employee_id").alias("employee_id"), "first_name", "joining_date",
                       "email_address", "recruitment_id", "dept_name", "designation", "salary_id",

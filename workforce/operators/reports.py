@@ -182,14 +182,16 @@ def employee_ids_union(emp: DataFrame, sal: DataFrame) -> DataFrame:
 
 def employees_without_salary(emp: DataFrame, sal: DataFrame) -> DataFrame:
     ids = emp.select("employee_id").distinct()
-    return ids.join(sal.select("employee_id"), "employee_id", "left_anti")
+    # Distinct pay-row ids first: map-side de-duplication leaves one row per id, hot ids included.
+    return ids.join(sal.select("employee_id").distinct(), "employee_id", "left_anti")
 
 
 def unused_departments_and_titles(dept: DataFrame, desig: DataFrame, rec: DataFrame) -> DataFrame:
-    d = (dept.join(rec.select("department_id"), "department_id", "left_anti")
+    # The postings reduce to their few distinct keys before the anti joins.
+    d = (dept.join(rec.select("department_id").distinct(), "department_id", "left_anti")
          .select(F.lit("department").alias("kind"), F.col("department_id").alias("id"),
                  F.col("dept_name").alias("name")))
-    g = (desig.join(rec.select("designation_id"), "designation_id", "left_anti")
+    g = (desig.join(rec.select("designation_id").distinct(), "designation_id", "left_anti")
          .select(F.lit("designation").alias("kind"), F.col("designation_id").alias("id"),
                  F.col("designation").alias("name")))
     return d.unionByName(g)

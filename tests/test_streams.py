@@ -54,8 +54,10 @@ def test_change_stream_survives_a_crash(spark, monkeypatch, snapshot_every):
     def flaky(self, df, batch_id):
         calls["n"] += 1
         if calls["n"] == 3:
-            # fail after part of the batch's outputs exist, before its commit
-            self.ledger.write("audit", batch_id, df.limit(0).select(F.lit(1).alias("x")))
+            # fail after part of the batch's outputs exist, before its commit: had the replay
+            # trusted this attempt's seen keys, it would skip the batch's requests
+            self.ledger.begin(batch_id)
+            self.ledger.write("seen", batch_id, df.select("change_id").distinct())
             raise Crash("executor lost")
         return original(self, df, batch_id)
 

@@ -426,10 +426,13 @@ def nightly_hr_refresh(spark: SparkSession, root: str, as_of: dt.datetime | None
     report = spark.createDataFrame(counts, "table_name string, row_count long")
     manifest = write_table(report.withColumn("location", F.lit(out)), f"{out}/_manifest.parquet")
     if publish_to:
-        spark.createDataFrame([(out,)], "location string").write.mode("overwrite").parquet(publish_to)
+        # Append-only: each complete run adds one entry; readers take the newest.
+        stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        (spark.createDataFrame([(out, stamp)], "location string, published_at timestamp_ntz")
+         .write.parquet(f"{publish_to}/run={out.rsplit('/', 1)[-1]}"))
     return manifest.select("table_name", "row_count")
 
 
 def current_refresh(spark: SparkSession, publish_to: str) -> str:
     """Folder of the latest complete nightly refresh published at ``publish_to``."""
-    return spark.read.parquet(publish_to).first()["location"]
+    return spark.read.parquet(publish_to).orderBy(F.col("published_at").desc()).first()["location"]

@@ -52,6 +52,7 @@ class HourlyActivityProcessor:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         led = self.ledger
+        led.begin(batch_id)
         reqs = materialize(unique_by_key(batch, "change_id"), "batch")
         seen = led.seen_in_range(reqs, batch_id)
         if seen is not None:
@@ -110,6 +111,7 @@ class IngestProcessor:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         led = self.ledger
+        led.begin(batch_id)
         check_files(led.spark, batch)
         rows = unique_by_key(batch, "change_id")
         written = led.committed("requests", batch_id)

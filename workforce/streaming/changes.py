@@ -25,13 +25,10 @@ SNAPSHOT_EVERY = 20
 
 
 def _latest_snapshot(ledger: BatchLedger, before: int | None) -> int | None:
-    commits = ledger._read("_commits")
+    commits = ledger._commits(before)
     if commits is None or "snapshot" not in commits.columns:
         return None
-    rows = commits.where(F.col("snapshot").isNotNull())
-    if before is not None:
-        rows = rows.where(F.col("batch_id") < before)
-    return rows.agg(F.max("snapshot")).first()[0]
+    return commits.where(F.col("snapshot").isNotNull()).agg(F.max("snapshot")).first()[0]
 
 
 def current_employees(start: DataFrame, ledger: BatchLedger, before: int | None = None) -> DataFrame:
@@ -39,7 +36,7 @@ def current_employees(start: DataFrame, ledger: BatchLedger, before: int | None
     overlaid with later upserts and tombstones, latest batch winning."""
     snap = _latest_snapshot(ledger, before)
     if snap is not None:
-        start = ledger.spark.read.parquet(f"{ledger.work}/snapshot/batch_id={snap}")
+        start = ledger.committed("snapshot").where(F.col("batch_id") == snap).drop("batch_id")
     base = start.select(*EMPLOYEE_COLUMNS).withColumn("batch_id", F.lit(-1).cast("int")) \
         .withColumn("_deleted", F.lit(False))
     ups = ledger.committed("upserts", before)
@@ -74,6 +71,7 @@ class ChangeStreamProcessor:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         led = self.ledger
+        led.begin(batch_id)
         reqs = materialize(unique_by_key(batch, "change_id"), "batch")
         seen = led.seen_in_range(reqs, batch_id)
         if seen is not None:
@@ -89,7 +87,7 @@ class ChangeStreamProcessor:
         led.write("deletes", batch_id, result.deaths.select("employee_id"))
         led.write("rejected", batch_id, result.rejected)
         led.write("seen", batch_id, reqs.select("change_id"))
-        inserted = led.spark.read.parquet(f"{led.work}/audit/batch_id={batch_id}") \
+        inserted = led.spark.read.parquet(led.path("audit", batch_id)) \
             .where(F.col("audit_action") == X.AUDIT_INSERT).count()
         snapshot = None
         if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
@@ -99,7 +97,7 @@ class ChangeStreamProcessor:
             rows = full.join(result.deaths.select("employee_id"), "employee_id", "left_anti") \
                 .join(result.employees.select("employee_id"), "employee_id", "left_anti") \
                 .unionByName(result.employees)
-            rows.write.mode("overwrite").parquet(f"{led.work}/snapshot/batch_id={batch_id}")
+            led.write("snapshot", batch_id, rows)
             snapshot = batch_id
         led.commit(batch_id, "last_id long, snapshot long", (int(last_id + inserted), snapshot))
 

@@ -1,7 +1,15 @@
-"""Per-batch outputs of a foreachBatch stream, made idempotent by batch id."""
+"""Per-batch outputs of a foreachBatch stream, made idempotent by batch id.
+
+Nothing is overwritten or deleted. Every attempt at a batch writes its outputs to fresh folders
+``<work>/<name>/batch_id=N/attempt=<id>`` and then a commit row naming that attempt. Readers take,
+for each batch, one committed attempt (the latest); a replayed batch starts from the same committed
+state as the first attempt, so any committed attempt of a batch holds the same rows.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +17,21 @@ from pyspark.sql import types as T
 
 
 class BatchLedger:
-    """Outputs under ``<work>/<name>/batch_id=N`` plus a commit table ``<work>/_commits``."""
+    """Outputs under ``<work>/<name>/batch_id=N/attempt=A`` plus commits under ``<work>/_commits``."""
 
     def __init__(self, spark: SparkSession, work: str):
         self.spark = spark
         self.work = work.rstrip("/")
+        self._attempts: dict[int, str] = {}
+
+    def begin(self, batch_id: int) -> str:
+        """Start a new attempt at a batch; its outputs go to folders of their own."""
+        attempt = "a" + uuid.uuid4().hex[:16]
+        self._attempts[batch_id] = attempt
+        return attempt
+
+    def path(self, name: str, batch_id: int) -> str:
+        return f"{self.work}/{name}/batch_id={batch_id}/attempt={self._attempts[batch_id]}"
 
     def _read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         try:
@@ -25,19 +43,27 @@ class BatchLedger:
             return None
 
     def write(self, name: str, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.work}/{name}/batch_id={batch_id}")
+        df.write.parquet(self.path(name, batch_id))
 
     def commit(self, batch_id: int, schema: str, values: tuple) -> None:
-        """Record a finished batch with a few values (e.g. the last id used), after its outputs."""
-        df = self.spark.createDataFrame([values], schema)
-        df.write.mode("overwrite").parquet(f"{self.work}/_commits/batch_id={batch_id}")
+        """Record a finished attempt with a few values (e.g. the last id used), after its outputs."""
+        self.spark.createDataFrame([values], schema).write.parquet(self.path("_commits", batch_id))
 
-    def last_commit(self, before: int) -> dict | None:
+    def _commits(self, before: int | None) -> DataFrame | None:
+        """One commit row per committed batch (its latest committed attempt)."""
         commits = self._read("_commits")
         if commits is None:
             return None
-        row = (commits.where(F.col("batch_id") < before).orderBy(F.col("batch_id").desc()).limit(1)
-               .collect())
+        if before is not None:
+            commits = commits.where(F.col("batch_id") < before)
+        latest = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+        return commits.join(latest, ["batch_id", "attempt"], "left_semi")
+
+    def last_commit(self, before: int) -> dict | None:
+        commits = self._commits(before)
+        if commits is None:
+            return None
+        row = commits.orderBy(F.col("batch_id").desc()).limit(1).collect()
         return row[0].asDict() if row else None
 
     def seen_in_range(self, batch: DataFrame, before: int, key: str = "change_id") -> DataFrame | None:
@@ -55,12 +81,12 @@ class BatchLedger:
         return seen.where(F.col(key).between(bounds[0], bounds[1])).select(key)
 
     def committed(self, name: str, before: int | None = None) -> DataFrame | None:
-        """Union of an output over committed batches (before ``before`` if given)."""
-        data, commits = self._read(name), self._read("_commits")
+        """Union of an output over committed attempts of batches (before ``before`` if given)."""
+        data, commits = self._read(name), self._commits(before)
         if data is None or commits is None:
             return None
-        ids = commits.select("batch_id")
         if before is not None:
-            ids = ids.where(F.col("batch_id") < before)
             data = data.where(F.col("batch_id") < before)
-        return data.join(F.broadcast(ids.distinct()), "batch_id", "left_semi")
+        # One row per committed batch: a bounded list to broadcast.
+        keys = F.broadcast(commits.select("batch_id", "attempt"))
+        return data.join(keys, ["batch_id", "attempt"], "left_semi").drop("attempt")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from workforce.llm.licences import scan_licences
 from workforce.llm.sharding import shard_by_size
 from workforce.llm.tables import read_corpus
+from workforce.llm.tokens import decode_documents, encode_documents
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
@@ -17,3 +19,12 @@ def document_licences(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """All documents dealt to 40 shards of near equal bytes, equal texts together."""
     return shard_by_size(read_corpus(spark, root, "documents"), shards=40)
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text they decode to."""
+    coded = decode_documents(encode_documents(read_corpus(spark, root, "documents")))
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workforce.llm.languages import learn_languages, predict_languages
 from workforce.llm.licences import scan_licences
 from workforce.llm.sharding import shard_by_size
 from workforce.llm.tables import read_corpus
@@ -28,3 +29,16 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def _fold(folds: int):
+    """Remainder of the CRC of the document's id, by which documents are held out of learning."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, learned from the four fifths that are not held out."""
+    docs = read_corpus(spark, root, "documents")
+    model = learn_languages(docs, learn=_fold(5) != 0)
+    return predict_languages(docs, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", "rejected")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workforce.llm.decontamination import find_leaks
 from workforce.llm.languages import learn_languages, predict_languages
 from workforce.llm.licences import scan_licences
 from workforce.llm.sharding import shard_by_size
@@ -42,3 +43,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = learn_languages(docs, learn=_fold(5) != 0)
     return predict_languages(docs, model).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark items, also with their passages in another order."""
+    return find_leaks(read_corpus(spark, root, "documents"), read_corpus(spark, root, "benchmark"))

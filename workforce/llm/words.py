@@ -6,14 +6,17 @@ batch share a list of distinct words, so costly work is done once for each of th
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 8 << 20
+OTHER = re.compile(r"[\W_]+")
 
 
 @dataclass
@@ -59,3 +62,33 @@ def mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+def plain_hashes(words: list[bytes]) -> np.ndarray:
+    """64-bit hash of each word in lower case and without punctuation; 0 where nothing is left."""
+    plain = [OTHER.sub("", w.decode("utf-8", "replace").lower()) for w in words]
+    hashes = pd.util.hash_array(np.array(plain, dtype=object), categorize=False) if plain else np.zeros(0, np.uint64)
+    hashes[np.array([not p for p in plain], dtype=bool)] = 0
+    return hashes
+
+
+def plain_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all plain words of the texts in order, and where each text starts among them."""
+    words = split_words(texts)
+    tokens = plain_hashes(words.distinct)[words.codes]
+    real = tokens != 0
+    before = np.concatenate([[0], np.cumsum(real)])
+    return tokens[real], before[words.starts]
+
+
+def shingles(tokens: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size`` tokens within one text, and the place of each run's first token."""
+    n = len(tokens) - size + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    value = np.zeros(n, np.uint64)
+    for k in range(size):
+        value = value * np.uint64(0x9E3779B97F4A7C15) + tokens[k:k + n]
+    left = np.repeat(starts[1:], np.diff(starts))[:n] - np.arange(n)
+    at = np.flatnonzero(left >= size)
+    return mix(value[at]), at

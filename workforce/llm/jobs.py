@@ -11,6 +11,7 @@ from workforce.llm.licences import scan_licences
 from workforce.llm.sharding import shard_by_size
 from workforce.llm.tables import read_corpus
 from workforce.llm.tokens import decode_documents, encode_documents
+from workforce.llm.vectors import search_vectors
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
@@ -48,3 +49,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold benchmark items, also with their passages in another order."""
     return find_leaks(read_corpus(spark, root, "documents"), read_corpus(spark, root, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches among all embeddings for each one whose id is divisible by 50."""
+    return search_vectors(read_corpus(spark, root, "embeddings"), is_query=F.col("vec_id") % 50 == 0, k=5)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce.llm.decontamination import find_leaks
+from workforce.llm.language_model import score_texts
 from workforce.llm.languages import learn_languages, predict_languages
 from workforce.llm.licences import scan_licences
 from workforce.llm.sharding import shard_by_size
@@ -54,3 +55,10 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five best matches among all embeddings for each one whose id is divisible by 50."""
     return search_vectors(read_corpus(spark, root, "embeddings"), is_query=F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a model learned from six sevenths of them."""
+    scored = score_texts(read_corpus(spark, root, "documents"), learn=_fold(7) != 2)
+    return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")

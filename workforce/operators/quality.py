@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workforce.functions.text import digits_only
-from workforce.session import require_checkpoint_location
+from workforce.operators.components import connected_components
 from workforce.sources.tables import materialize
 
 
@@ -44,37 +44,12 @@ def identity_keys(emp: DataFrame) -> DataFrame:
             .where(F.col("key").isNotNull() & F.col("employee_id").isNotNull()).distinct())
 
 
-def connected_components(links: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Components of the graph where ids sharing a key are linked: (employee_id, component).
-
-    Min-label propagation through keys, with a pointer-jumping step each round; every round is
-    checkpointed to the shared checkpoint folder so lineage stays short and a lost executor only
-    repeats the current round. Rounds grow with the log of the longest chain in practice.
-    """
-    require_checkpoint_location(links.sparkSession)
-    links = materialize(links, "links")
-    labels = links.select("employee_id").distinct().withColumn("label", F.col("employee_id"))
-    labels = materialize(labels, "labels")
-    for _ in range(max_rounds):
-        key_min = (links.join(labels, "employee_id").groupBy("key").agg(F.min("label").alias("_kl")))
-        pulled = links.join(key_min, "key").groupBy("employee_id").agg(F.min("_kl").alias("_nl"))
-        step = (labels.join(pulled, "employee_id", "left")
-                .select("employee_id", F.least("label", F.coalesce("_nl", "label")).alias("label")))
-        parent = step.select(F.col("employee_id").alias("_p"), F.col("label").alias("_pl"))
-        jumped = (step.join(parent, step["label"] == parent["_p"], "left")
-                  .select("employee_id", F.least("label", F.coalesce("_pl", "label")).alias("label")))
-        jumped = materialize(jumped, "labels")
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "employee_id")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if not changed:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-
-
 def duplicate_person_groups(emp: DataFrame) -> DataFrame:
     """Staff ids linked (transitively) by a shared mobile, national id or email; groups of 2+."""
-    comps = connected_components(identity_keys(emp))
+    keys = materialize(identity_keys(emp), "identity-keys")
+    first = materialize(keys.groupBy("key").agg(F.min("employee_id").alias("first")), "identity-key-holders")
+    comps = (connected_components(keys.join(first, "key").select("employee_id", "first"))
+             .withColumnRenamed("node", "employee_id"))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return (comps.join(sizes.where(F.col("group_size") >= 2), "component")
             .select("employee_id", F.col("component").alias("group_id"),

@@ -9,6 +9,7 @@ from workforce.llm.decontamination import find_leaks
 from workforce.llm.language_model import score_texts
 from workforce.llm.languages import learn_languages, predict_languages
 from workforce.llm.licences import scan_licences
+from workforce.llm.near_duplicates import near_duplicate_classes
 from workforce.llm.sharding import shard_by_size
 from workforce.llm.tables import read_corpus
 from workforce.llm.tokens import decode_documents, encode_documents
@@ -62,3 +63,8 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = score_texts(read_corpus(spark, root, "documents"), learn=_fold(7) != 2)
     return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Class of every document, shared by documents of similarity 0.8 or more in runs of five words."""
+    return near_duplicate_classes(read_corpus(spark, root, "documents"))

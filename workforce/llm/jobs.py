@@ -10,6 +10,7 @@ from workforce.llm.language_model import score_texts
 from workforce.llm.languages import learn_languages, predict_languages
 from workforce.llm.licences import scan_licences
 from workforce.llm.near_duplicates import near_duplicate_classes
+from workforce.llm.quality import resample
 from workforce.llm.sharding import shard_by_size
 from workforce.llm.tables import read_corpus
 from workforce.llm.tokens import decode_documents, encode_documents
@@ -68,3 +69,13 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Class of every document, shared by documents of similarity 0.8 or more in runs of five words."""
     return near_duplicate_classes(read_corpus(spark, root, "documents"))
+
+
+def good_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of the documents labelled as of good quality and not toxic."""
+    return read_corpus(spark, root, "labels").where((F.col("quality") == 1) & (F.col("toxic") == 0)).select("doc_id")
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with their importance weights, and which are drawn as like the good ones."""
+    return resample(read_corpus(spark, root, "documents"), good_documents(spark, root))

@@ -11,6 +11,7 @@ from workforce.llm.languages import learn_languages, predict_languages
 from workforce.llm.licences import scan_licences
 from workforce.llm.near_duplicates import near_duplicate_classes
 from workforce.llm.quality import resample
+from workforce.llm.repeats import remove_repeats
 from workforce.llm.sharding import shard_by_size
 from workforce.llm.tables import read_corpus
 from workforce.llm.tokens import decode_documents, encode_documents
@@ -79,3 +80,11 @@ def good_documents(spark: SparkSession, root: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents with their importance weights, and which are drawn as like the good ones."""
     return resample(read_corpus(spark, root, "documents"), good_documents(spark, root))
+
+
+def document_remainders(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once strings of 400 bytes that occur elsewhere are removed."""
+    cut = remove_repeats(read_corpus(spark, root, "documents"))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -8,7 +8,8 @@ similarity. The work for a signature grows with the document plus the signature,
 Documents that agree in a whole band of coordinates are compared exactly. In each bucket a few
 documents are compared with all others, first the one that shares most buckets, then more and more
 of those left, and only across classes not yet joined. A large group of copies is thus settled by
-its first comparisons, while no pair of different classes in a bucket is left out.
+its first comparisons, while no pair of different classes in a bucket is left out. Pairs are ruled
+out before they leave the join if short sketches show that their runs differ too much.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workforce.llm.tables import bounded_batches
@@ -31,6 +34,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 30, 5     # two documents of similarity 0.8 miss each other in 7 of 1,000,000 cases
 POISSON = np.cumsum([math.exp(-1) / math.factorial(i) for i in range(16)])  # darts in a cell of area 1
+SKETCH_LONGS = 16
 CELLS = 1 << 21
 OPEN = np.uint64(2**64 - 1)
 
@@ -116,17 +120,25 @@ def sign(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
 
 
 def pack_runs(docs: DataFrame, words: int) -> DataFrame:
-    """(node, runs, counts): the distinct word runs of each text, for exact comparison."""
+    """(node, runs, counts, total, sketch): the distinct word runs of each text, for exact comparison.
+
+    The sketch holds a bit for each part of the hash range: whether an odd number of runs falls there.
+    Two sketches differ in no more bits than there are runs that only one of the texts has.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, limit=4 << 20):
             owner, elements, counts, _ = weighted_runs(part["text"], words)
             runs, edges = (elements >> np.uint64(8)).astype(np.uint32), np.searchsorted(owner, np.arange(len(part) + 1))
+            bits = SKETCH_LONGS * 64
+            odd = np.bincount(owner * bits + (elements % np.uint64(bits)).astype(np.int64), minlength=len(part) * bits) % 2
+            sketch = np.packbits(odd.astype(bool)).view(np.int64).reshape(len(part), SKETCH_LONGS)
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array([runs[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
-                 pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in zip(edges, edges[1:])], pa.binary())],
-                ["node", "runs", "counts"])
+                 pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
+                 pa.array(np.bincount(owner, weight(counts), len(part))), pa.array(list(sketch), pa.list_(pa.int64()))],
+                ["node", "runs", "counts", "total", "sketch"])
 
-    return docs.mapInArrow(run, "node long, runs binary, counts binary")
+    return docs.mapInArrow(run, "node long, runs binary, counts binary, total double, sketch array<long>")
 
 
 def similarity(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> float:
@@ -138,6 +150,12 @@ def similarity(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> float:
     return float(shared / (weight_a.sum() + weight_b.sum() - shared))
 
 
+def may_be_linked(least: float) -> Column:
+    """Whether the sketches of (total, sketch) and (total_a, sketch_a) leave room for that similarity."""
+    differing = reduce(add, (F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_a")[i])) for i in range(SKETCH_LONGS)))
+    return differing <= (F.col("total") + F.col("total_a")) * ((1 - least) / (1 + least)) + 1e-6
+
+
 def linked(pairs: DataFrame, packed: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) whose documents are at least that similar."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,11 +201,16 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, words: in
     turn = F.when(F.col("node") == F.col("head"), 0).otherwise(
         F.greatest(F.lit(1), F.ceil(F.log(4.0, F.col("size") * share)))).cast("int")
     waiting = materialize(members.join(heads, "bucket").select("bucket", "node", turn.alias("turn"), F.col("node").alias("class")), "turns")
+    sketches = packed.select("node", "total", "sketch")
     links, classes, compared, now = None, None, None, 0
     while not waiting.isEmpty():
-        pivots = materialize(waiting.where(F.col("turn") == now).select("bucket", F.col("node").alias("a"), F.col("class").alias("class_a")), "pivots")
-        pairs = (waiting.where(F.col("turn") >= now).join(pivots, "bucket")
-                 .where((F.col("class") != F.col("class_a")) & ((F.col("turn") > now) | (F.col("node") > F.col("a"))))
+        pivots = waiting.where(F.col("turn") == now)
+        new = (F.col("class") != F.col("class_a")) & ((F.col("turn") > now) | (F.col("node") > F.col("a")))
+        if now:
+            new &= may_be_linked(least)
+        renamed = [F.col(c).alias("a" if c == "node" else f"{c}_a") for c in pivots.columns if c not in ("bucket", "turn")]
+        pivots = materialize(pivots.select(F.col("bucket").alias("bucket_a"), *renamed), "pivots")
+        pairs = (waiting.join(pivots, (F.col("bucket") == F.col("bucket_a")) & new)
                  .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
@@ -198,10 +221,10 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, words: in
         if classes is None or not found.isEmpty():
             classes = materialize(connected_components(links), "classes")
         now += 1
-        left = (waiting.where(F.col("turn") >= now).drop("class").join(classes, "node", "left")
+        left = (waiting.where(F.col("turn") >= now).select("bucket", "node", "turn").join(classes, "node", "left")
                 .select("bucket", "node", "turn", F.coalesce("component", "node").alias("class")))
         mixed = left.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        waiting = materialize(left.join(materialize(mixed, "mixed-buckets"), "bucket", "left_semi"), "turns")
+        waiting = materialize(left.join(materialize(mixed, "mixed-buckets"), "bucket", "left_semi").join(sketches, "node"), "turns")
     named = nodes if classes is None else nodes.join(classes, "node", "left").withColumn("node", F.coalesce("component", "node"))
     named = materialize(named.select("digest", F.col("node").alias("class_id")), "text-classes")
     return signed.select("doc_id", "digest").join(named, "digest", "left").select("doc_id", "class_id")

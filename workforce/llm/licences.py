@@ -41,13 +41,15 @@ SPELLINGS = {
     "merchantibility": "merchantability",
 }
 
+COPYRIGHT_LINE = r"^(portions )?(c )?copyright( c)?( \d{4}| year|$)|^c \d{4}|^all rights reserved$"
+
 
 def canonical_lines(text: Column) -> Column:
     """The text's lines in lower case, words only, without blank and copyright lines."""
     words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
     words = reduce(lambda c, s: F.replace(c, F.lit(s[0]), F.lit(s[1])), SPELLINGS.items(), words)
-    lines = F.transform(F.split(words, "\n"), F.trim)
-    return F.filter(lines, lambda x: (x != "") & ~x.rlike(r"^(portions )?(c )?copyright|^all rights reserved$"))
+    lines = F.transform(F.split(words, "\n"), lambda x: F.trim(x))
+    return F.filter(lines, lambda x: (x != "") & ~x.rlike(COPYRIGHT_LINE))
 
 
 def digest(canonical: Column) -> Column:

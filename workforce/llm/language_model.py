@@ -173,11 +173,9 @@ def learn_weights(events: pd.DataFrame, order: int, types: int, rounds: int = 60
     """weights[magnitude, n]: mixture weights of the uniform estimate (0) and of each order.
 
     ``events`` counts held-out tokens by magnitude of the context and binned likelihoods. Magnitudes
-    without any event take the weights over all events.
+    without any event take the weights over all events, or equal ones if there is none at all.
     """
     weights = np.full((MAGNITUDES, order + 1), 1 / (order + 1))
-    if events.empty:
-        return weights
     bins = events[[f"f{n}" for n in range(1, order + 1)]].to_numpy()
     f = np.column_stack([np.full(len(bins), 1 / (types + 1)), np.where(bins == UNSEEN, 0.0, 2.0 ** (bins / DETAIL))])
     amount, group = events["tokens"].to_numpy(float), events["magnitude"].to_numpy()
@@ -190,7 +188,8 @@ def learn_weights(events: pd.DataFrame, order: int, types: int, rounds: int = 60
             w = share.sum(axis=0) / amount[own].sum()
         return w
 
-    weights[:] = run(np.ones(len(f), bool))
+    if len(f):
+        weights[:] = run(np.ones(len(f), bool))
     for magnitude in np.unique(group):
         weights[magnitude] = run(group == magnitude)
     weights[0, order] = 0  # a context never seen says nothing, so its share goes to the other orders
@@ -229,6 +228,8 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
               .applyInArrow(held_out_events, ", ".join(f"{n} int" for n in names) + ", tokens long")
               .groupBy(*names).agg(F.sum("tokens").alias("tokens")).toPandas())  # as many rows as bins at most
     weights = learn_weights(events, order, untuned_types)
+    if not tokens:
+        weights[:] = np.eye(order + 1)[0]
 
     def score(_, rows: pa.Table, replies: pa.Table) -> pa.Table:
         known, magnitude, f, first = likelihoods(rows["text"].combine_chunks(), replies.to_pylist(), "total", order, tokens)

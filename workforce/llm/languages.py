@@ -98,11 +98,8 @@ def fit(texts: list[str], languages: list[str], dim: int = 8, epochs: int = 4, r
             start = int(random.integers(0, max(1, len(words) - length + 1)))
             excerpts.append(" ".join(words[start:start + length]))
             labels.append(target[i])
-    bags = []
-    for excerpt in excerpts:
-        found = [b for _, b in subwords(as_bytes(pa.array([excerpt]))[0])]
-        bags.append(np.concatenate(found) if found else np.zeros(1, np.int64))
-    labels = np.array(labels)
+    bags = [np.concatenate([b for _, b in subwords(as_bytes(pa.array([excerpt]))[0])]) for excerpt in excerpts if excerpt]
+    labels = np.array([label for label, excerpt in zip(labels, excerpts) if excerpt])
     embedding = random.normal(0, 0.1, (1 << BITS, dim))
     weights, bias = np.zeros((dim, len(names))), np.zeros(len(names))
     steps, step = max(1, epochs * -(-len(bags) // batch)), 0

@@ -55,8 +55,9 @@ def document_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shape = mix(shape + (before == word))
     pair = mix(np.where(first, np.uint64(1), np.roll(shape, 1)) * np.uint64(31) + shape)
     outlines = [(1 << WORD_BITS) + (x >> np.uint64(64 - OUTLINE_BITS)).astype(np.int64) for x in (shape, pair)]
-    bucket = np.concatenate([(mix(word) >> np.uint64(64 - WORD_BITS)).astype(np.int64), *outlines])
-    ranked = np.sort(np.tile(owner, 3) << 32 | bucket)
+    said = word != 0
+    bucket = np.concatenate([(mix(word[said]) >> np.uint64(64 - WORD_BITS)).astype(np.int64), *outlines])
+    ranked = np.sort(np.concatenate([owner[said], owner, owner]) << 32 | bucket)
     ranked = ranked[np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(ranked)]]
     return ranked >> 32, ranked & (2**32 - 1)
 
@@ -132,7 +133,7 @@ def resample(docs: DataFrame, target: DataFrame, k: int | None = None, target_do
         for rows in slices(batches, limit=4 << 20):
             owner, bucket = document_ngrams(rows["text"])
             weight = np.bincount(owner, ratios[bucket], len(rows))
-            weight[np.bincount(owner, minlength=len(rows)) == 0] = NO_WORDS
+            weight[np.bincount(owner[bucket < 1 << WORD_BITS], minlength=len(rows)) == 0] = NO_WORDS
             yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(weight)], ["doc_id", "log_weight"])
 
     noise = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)

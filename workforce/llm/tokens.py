@@ -126,7 +126,7 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None, chunk_chars:
                 waiting = []
             else:
                 ids += row["ids"]
-        return pa.table({"doc_id": [rows[0]["doc_id"]] * copies,
+        return pa.table({"doc_id": pa.array([rows[0]["doc_id"]] * copies, pa.int64()),
                          "ids": pa.array([ids] * copies, pa.list_(pa.int32()))})
 
     long = parts.groupBy("doc_id", "text_key").applyInArrow(stitch, "doc_id long, ids array<int>")

@@ -1,32 +1,49 @@
-"""Full outer join with hot keys split out equals the plain full outer join."""
+"""Outer joins made of an inner join and the rows without a match equal the plain ones, and split hot keys."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from workforce.operators.joins import full_join_split_hot, hot_keys
+from workforce.operators.joins import full_join, left_join
+from workforce.operators.reports import payroll_roster
+from workforce.schemas import SCHEMAS
 
 
-def test_split_full_join_equals_plain(spark):
-    # Made-up sides where key 7 holds most rows of both, key 9 is hot on one side only.
+@pytest.fixture(scope="module")
+def sides(spark):
+    # Made-up sides where key 7 holds most rows of both, key 9 stands on one side only, and some keys are NULL.
     left = spark.range(0, 400).select(
-        F.when(F.col("id") % 3 == 0, F.col("id")).when(F.col("id") % 3 == 1, F.lit(7))
-        .otherwise(F.lit(9)).alias("lk"), F.col("id").alias("lv"))
+        F.when(F.col("id") % 3 == 0, F.col("id")).when(F.col("id") % 3 == 1, F.lit(7)).when(F.col("id") % 7 > 0, F.lit(9)).alias("lk"),
+        F.col("id").alias("lv"))
     right = spark.range(0, 200).select(
-        F.when(F.col("id") % 4 == 0, F.col("id") + 2).otherwise(F.lit(7)).alias("rk"),
-        F.col("id").alias("rv")).union(spark.createDataFrame([(None, 1)], "rk long, rv long"))
-    hot = sorted(set(hot_keys(left, "lk", 0.1, 10)) | set(hot_keys(right, "rk", 0.1, 10)))
-    assert hot == [7, 9]
-    got = full_join_split_hot(left, right, "lk", "rk", hot)
-    want = left.join(right, left.lk == right.rk, "full")
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
+        F.when(F.col("id") % 4 == 0, F.col("id") + 2).when(F.col("id") % 5 > 0, F.lit(7)).alias("rk"), F.col("id").alias("rv"))
+    return left, right
 
-def test_full_join_with_small_table_equals_plain(spark):
-    from workforce.operators.joins import full_join_small
 
-    # Made-up rows: left keys with NULLs and a key the small side lacks; small side with an unused
-    # key and a repeated key.
-    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (9, "e")], "lk long, lv string")
-    small = spark.createDataFrame([(1, "x"), (2, "y"), (2, "y2"), (5, "z")], "sk long, sv string")
-    got = full_join_small(left, small, "lk", "sk")
-    want = left.join(small, left.lk == small.sk, "full")
+@pytest.mark.parametrize("join, kind", [(left_join, "left"), (full_join, "full")])
+def test_equal_to_plain_join(sides, join, kind):
+    left, right = sides
+    got, want = join(left, right, "lk", "rk"), left.join(right, left.lk == right.rk, kind)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_hot_employee_is_split_when_pay_rows_join(spark):
+    # Six tenths of the pay rows belong to one employee; small thresholds stand in for large data.
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
+    before = {k: spark.conf.get(k) for k in conf}
+    make = lambda name, rows: spark.createDataFrame(rows, SCHEMAS[name])
+    emp = make("employees", [(i, "F", "L", None, None, None, "m", None, None) for i in range(200)])
+    rec = make("recruitment_info", [(i, i, 1, 1, 1, None) for i in range(200)])
+    dept, desig = make("departments", [(1, "D", None)]), make("designations", [(1, "T", None)])
+    sal = spark.range(0, 60_000, 1, 8).select(
+        F.col("id").alias("salary_id"), F.when(F.col("id") % 10 < 6, 7).otherwise(F.col("id") % 200).cast("long").alias("employee_id"),
+        *[F.lit(1).cast("decimal(19,4)").alias(f.name) for f in SCHEMAS["salary_sheet"].fields[2:]])
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        roster = payroll_roster(emp, rec, dept, desig, sal)
+        assert len(roster.collect()) == 60_000
+        assert "skew=true" in roster._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

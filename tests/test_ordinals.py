@@ -22,7 +22,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("buckets", [3, 16])
 def test_rank_rows_spread_equals_windows(spark, skewed, buckets):
-    got = rank_rows(skewed, ["g"], ["v"], ["id"], want=WANT, ntiles=5, buckets=buckets, group_limit=0)
+    got = rank_rows(skewed, ["g"], ["v"], ["id"], want=WANT, ntiles=5, buckets=buckets)
     total = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first(), "id")
     ties = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first())
     ref = skewed.select("*", F.row_number().over(total).alias("row_number"), F.rank().over(ties).alias("rank"),
@@ -34,14 +34,14 @@ def test_rank_rows_spread_equals_windows(spark, skewed, buckets):
     assert ref.exceptAll(got.select(cols)).count() == 0
 
 
-def test_plain_and_spread_paths_agree(spark, skewed):
-    a = number_rows(skewed, ["g"], ["v", "id"], size_col="m")
-    b = number_rows(skewed, ["g"], ["v", "id"], size_col="m", buckets=5, group_limit=0)
+def test_numbers_do_not_depend_on_buckets(spark, skewed):
+    a = number_rows(skewed, ["g"], ["v", "id"], size_col="m", buckets=1)
+    b = number_rows(skewed, ["g"], ["v", "id"], size_col="m", buckets=5)
     assert a.exceptAll(b.select(a.columns)).count() == 0
 
 
 def test_consecutive_ids_do_not_depend_on_partitioning(spark, skewed):
-    a = consecutive_ids(skewed.repartition(3), ["id"], 100, group_limit=0, buckets=4)
+    a = consecutive_ids(skewed.repartition(3), ["id"], 100, buckets=4)
     b = consecutive_ids(skewed.repartition(11), ["id"], 100)
     assert a.exceptAll(b.select(a.columns)).count() == 0
     ids = sorted(r["new_id"] for r in a.collect())
@@ -51,11 +51,18 @@ def test_consecutive_ids_do_not_depend_on_partitioning(spark, skewed):
 def test_prefix_max_spread_equals_window(spark, skewed):
     w = Window.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     ref = skewed.withColumn("pm", F.max("v").over(w))
-    got = prefix_max(skewed, ["id"], "v", "pm", buckets=6, group_limit=0)
+    got = prefix_max(skewed, ["id"], "v", "pm", buckets=6)
+    assert got.exceptAll(ref).count() == 0 and ref.exceptAll(got).count() == 0
+
+
+def test_prefix_max_within_partitions(spark, skewed):
+    w = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    ref = skewed.withColumn("pm", F.max("v").over(w))
+    got = prefix_max(skewed, ["id"], "v", "pm", partition_by=["g"], buckets=6)
     assert got.exceptAll(ref).count() == 0 and ref.exceptAll(got).count() == 0
 
 
 def test_ntile_with_fewer_rows_than_buckets(spark):
     df = spark.createDataFrame([(1, "x"), (2, "x"), (3, "y")], "id long, g string")
-    got = rank_rows(df, ["g"], ["id"], [], want=("ntile",), ntiles=4, group_limit=0, buckets=2)
+    got = rank_rows(df, ["g"], ["id"], [], want=("ntile",), ntiles=4, buckets=2)
     assert sorted((r["id"], r["ntile"]) for r in got.collect()) == [(1, 1), (2, 2), (3, 1)]

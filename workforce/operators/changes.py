@@ -106,12 +106,6 @@ def request_reasons(changes: DataFrame) -> DataFrame:
     return (reqs.select("change_id", F.explode(_reason_array(pairs)).alias("reason")))
 
 
-def valid_requests(changes: DataFrame) -> DataFrame:
-    """Requests with no problem at all, in their thirteen stored columns."""
-    bad = request_reasons(changes).select("change_id").distinct()
-    return unique_by_key(changes, "change_id").join(bad, "change_id", "left_anti")
-
-
 def with_faults(reqs: DataFrame, view: bool = False) -> DataFrame:
     """Acting requests plus ``_faults``: the field rules each breaks (empty when acceptable)."""
     return reqs.withColumn("_faults", _reason_array(field_reasons(F.col("_op"), view)))
@@ -162,14 +156,14 @@ def apply_changes(start: DataFrame, rec: DataFrame, changes: DataFrame, last_id:
     births = keep(start.select(*EMPLOYEE_COLUMNS).withColumn("_birth", F.lit(None).cast("long"))
                   .unionByName(inserted.withColumnRenamed("change_id", "_birth")))
     posted = rec.select("employee_id").distinct().withColumn("_posted", F.lit(True))
-    lives = births.join(posted, "employee_id", "left")
+    lives = keep(births.join(posted, "employee_id", "left").select("employee_id", "_birth", "_posted"))
 
     fields = VIEW_UPDATE_FIELDS if view else UPDATE_FIELDS
     later = (reqs.where(F.col("_op").isin("update", "delete") & F.col("employee_id").isNotNull()
                         & ((F.col("_op") == "delete") | ok))
              .select("change_id", "employee_id", "_op", *[F.col(c).alias("_new_" + c) for c in fields]))
     # Requests on ids that exist at their moment (after the id's insert, if any).
-    live_reqs = (later.join(lives.select("employee_id", "_birth", "_posted"), "employee_id")
+    live_reqs = (later.join(lives, "employee_id")
                  .where(F.col("_birth").isNull() | (F.col("change_id") > F.col("_birth"))))
     live_reqs = keep(live_reqs)
     deaths = keep(live_reqs.where((F.col("_op") == "delete") & F.col("_posted").isNull())
@@ -233,25 +227,28 @@ def merge_history(history: DataFrame, run: DataFrame) -> DataFrame:
 
     The run starts from the staff table the history ends in, so a run's version 1 of an id that
     history already holds continues that id's open version: it takes over the open version's number
-    and opening request, and its later versions are numbered on from there.
+    and opening request, and its later versions are numbered on from there. Ids that the run does
+    not hold keep their versions.
     """
     open_rows = history.where(F.col("is_current")).select(
         "employee_id", (F.col("version") - 1).alias("_shift"), F.col("from_change_id").alias("_from"))
-    closed = history.where(~F.col("is_current"))
+    held = run.select("employee_id").distinct()
+    kept = history.where(~F.col("is_current")).unionByName(
+        history.where(F.col("is_current")).join(held, "employee_id", "left_anti").select(*history.columns))
     shifted = (run.join(open_rows, "employee_id", "left")
                .withColumn("version", (F.col("version") + F.coalesce(F.col("_shift"), F.lit(0))).cast("int"))
                .withColumn("from_change_id",
                            F.when((F.col("_shift").isNotNull()) & (F.col("version") == F.col("_shift") + 1),
                                   F.col("_from")).otherwise(F.col("from_change_id")))
                .select(*history.columns))
-    return closed.unionByName(shifted)
+    return kept.unionByName(shifted)
 
 
 # ---------------------------------------------------------------------------------------------
 # Single-kind jobs over the change log.
 
 def assign_insert_ids(changes: DataFrame, last_id: int) -> DataFrame:
-    inserts = acting_requests(changes, ("insert",)).select("change_id")
+    inserts = acting_requests(changes.select("change_id", "table_name", "op"), ("insert",)).select("change_id")
     return consecutive_ids(inserts, ["change_id"], last_id, out="employee_id")
 
 
@@ -318,7 +315,8 @@ def guard_bulk_changes(changes: DataFrame, span_seconds: int = 600, max_rows: in
     day = F.to_date(ts).cast("timestamp_ntz")
     start = day + F.make_dt_interval(secs=(F.floor(secs / span_seconds) * span_seconds).cast("decimal(18,6)"))
     stamped = reqs.withColumn("statement_start", start)
-    sizes = stamped.groupBy("statement_start").agg(F.count(F.lit(1)).alias("_n"))
+    # Written out, so that the join can split a span with very many requests.
+    sizes = materialize_df(stamped.groupBy("statement_start").agg(F.count(F.lit(1)).alias("_n")), "statement-sizes")
     return (stamped.join(sizes, "statement_start")
             .select("change_id", "statement_start",
                     F.when(F.col("_n") > max_rows, "refused").otherwise("allowed").alias("decision")))
@@ -326,7 +324,8 @@ def guard_bulk_changes(changes: DataFrame, span_seconds: int = 600, max_rows: in
 
 def insert_defaults(changes: DataFrame, omitted: set[str] | frozenset = frozenset({"present_address"})) -> DataFrame:
     """Insert requests with declared defaults for omitted fields: present address 'UNKNOWN'."""
-    reqs = normalized_requests(changes).where(F.col("_op") == "insert")
+    needed = ["change_id", "table_name", "op", "first_name", "last_name", "present_address", "permanent_address"]
+    reqs = normalized_requests(changes.select(*needed)).where(F.col("_op") == "insert")
     defaults = {"present_address": F.lit("UNKNOWN")}
     cols = []
     for c in ["first_name", "last_name", "present_address", "permanent_address"]:

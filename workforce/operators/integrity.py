@@ -132,7 +132,7 @@ def employee_rule_checks(df: DataFrame, columns: list[str] | None = None,
     return checks
 
 
-def _row_rules(table: str, df: DataFrame) -> list[tuple[str, Column]]:
+def row_rules(table: str, df: DataFrame) -> list[tuple[str, Column]]:
     """Rules a single row can break, without looking at other rows or tables."""
     if table == "employees":
         return employee_rule_checks(df)
@@ -174,9 +174,10 @@ def validate_tables(tables: dict[str, DataFrame], only: list[str] | None = None,
         key = KEY[t]
         cols = tables[t].columns
         rows = distinct_rows(tables[t])
-        checks = _row_rules(t, rows)
+        checks = row_rules(t, rows)
         for _, col, parent, pcol in [fk for fk in FOREIGN_KEYS if fk[0] == t]:
-            ids = accepted[parent].select(F.col(pcol).alias(f"_fk_{col}")).distinct()
+            # Written out, so that the join can split a parent that very many rows name.
+            ids = keep(accepted[parent].select(F.col(pcol).alias(f"_fk_{col}")).distinct())
             rows = rows.join(ids, rows[col] == ids[f"_fk_{col}"], "left")
             checks.append(("foreign_key", F.col(col).isNotNull() & F.col(f"_fk_{col}").isNull()))
         flags = [F.max(F.coalesce(cond, F.lit(False)).cast("int")).alias(f"_rule{i}")
@@ -210,7 +211,7 @@ def data_quality_summary(quarantine: DataFrame, tables: dict[str, DataFrame]) ->
 
 def cascade_delete(emp: DataFrame, sal: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Employees and pay rows without the given ids (a DataFrame with column employee_id)."""
-    gone = ids.select("employee_id").distinct()
+    gone = materialize_df(ids.select("employee_id").distinct(), "deleted-ids")
     return (emp.join(gone, "employee_id", "left_anti").select(*emp.columns),
             sal.join(gone, "employee_id", "left_anti").select(*sal.columns))
 

@@ -1,87 +1,35 @@
-"""Join helpers for skewed keys and bounded broadcasts.
+"""Outer joins whose hot keys can be split.
 
-Inner and one-sided outer joins on a skewed key are split at run time by adaptive execution.
-Full outer joins are not, so ``full_join_split_hot`` takes keys holding a large share of rows out of
-the hash join: for such a key every row of one side meets every row of the other (an inner join
-that adaptive execution can split), and rows whose key the other side lacks are unmatched.
+Adaptive execution splits a key that holds a large share of the rows in an inner join, but neither
+on the optional side of an outer join nor in a full one. So the matches come from an inner join, and
+the rows without a match from an anti join with the distinct keys of the other side.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds more than this share of a side's rows; at most 1/share keys qualify,
-# so the list handed to the driver is bounded by construction.
-HOT_KEY_SHARE = 0.02
-HOT_KEY_MIN_ROWS = 100_000
-BROADCAST_MAX_ROWS = 100_000
-
-
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
-             min_rows: int = HOT_KEY_MIN_ROWS) -> list:
-    """Non-NULL values of ``key`` holding more than ``share`` of the rows (and over min_rows)."""
-    total = df.count()
-    bound = max(total * share, min_rows)
-    # At most 1/share keys can each hold more than share of the rows, so the list is bounded.
-    hot = (df.where(F.col(key).isNotNull()).groupBy(key).count()
-           .where(F.col("count") > bound).limit(int(1 / share) + 1).select(key).collect())
-    return [r[0] for r in hot]
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only after counting the side; a larger side is left to the planner."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def _and(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conds)
+from workforce.sources.tables import materialize
 
 
-def full_join_split_hot(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                        hot: list | None = None) -> DataFrame:
-    """``left`` FULL OUTER JOIN ``right`` ON left_key = right_key, with hot keys split out.
+def _keys(df: DataFrame, key: str) -> DataFrame:
+    # Written out, so that the join with them is one that can be split.
+    return materialize(df.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct(), "join-keys")
 
-    Column names of the two sides must not overlap. ``hot`` defaults to the hot keys of both sides.
-    """
-    if hot is None:
-        hot = sorted(set(hot_keys(left, left_key)) | set(hot_keys(right, right_key)))
-    if not hot:
-        return left.join(right, left[left_key] == right[right_key], "full")
-    lk, rk = F.col(left_key), F.col(right_key)
-    l_hot, r_hot = left.filter(lk.isin(hot)), right.filter(rk.isin(hot))
-    l_cold = left.filter(lk.isNull() | ~lk.isin(hot))
-    r_cold = right.filter(rk.isNull() | ~rk.isin(hot))
-    cold = l_cold.join(r_cold, l_cold[left_key] == r_cold[right_key], "full")
-    matched = l_hot.join(r_hot, l_hot[left_key] == r_hot[right_key], "inner")
-    # The hot keys present on each side: at most len(hot) rows, so broadcasting them is bounded.
-    r_present = F.broadcast(r_hot.select(F.col(right_key).alias("_hk")).distinct())
-    l_present = F.broadcast(l_hot.select(F.col(left_key).alias("_hk")).distinct())
-    l_only = l_hot.join(r_present, l_hot[left_key] == r_present["_hk"], "left_anti")
-    r_only = r_hot.join(l_present, r_hot[right_key] == l_present["_hk"], "left_anti")
-    l_only = l_only.select(*l_only.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields])
-    r_only = r_only.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields], *r_only.columns)
-    cols = left.columns + right.columns
-    return (cold.select(*cols).unionByName(matched.select(*cols))
-            .unionByName(l_only.select(*cols)).unionByName(r_only.select(*cols)))
 
+def left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """``left`` LEFT OUTER JOIN ``right`` ON left_key = right_key; column names must not overlap."""
+    matched = left.join(right, left[left_key] == right[right_key]).select(*left.columns, *right.columns)
+    keys = _keys(right, right_key)
+    alone = left.join(keys, left[left_key] == keys["_key"], "left_anti")
+    return matched.unionByName(alone.select(
+        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]))
 
-def full_join_small(left: DataFrame, small: DataFrame, left_key: str, small_key: str,
-                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``left`` FULL OUTER JOIN a small table, without shuffling ``left`` on the join key.
 
-    Equal to the full join: every left row joined to its matches (a left join against the
-    broadcast small table), plus the small-table rows whose key no left row has (an anti join
-    against the distinct keys in use). A full join on a key with few values would otherwise put
-    each value's rows into one task. Column names of the two sides must not overlap.
-    """
-    if small.count() > max_rows:
-        return left.join(small, left[left_key] == small[small_key], "full")
-    matched = left.join(F.broadcast(small), left[left_key] == small[small_key], "left")
-    used = left.select(F.col(left_key).alias("_used")).where(F.col("_used").isNotNull()).distinct()
-    unused = small.join(used, small[small_key] == used["_used"], "left_anti")
-    unused = unused.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields],
-                           *small.columns)
-    return matched.select(*left.columns, *small.columns).unionByName(unused)
+def full_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """``left`` FULL OUTER JOIN ``right`` ON left_key = right_key; column names must not overlap."""
+    keys = _keys(left, left_key)
+    unused = right.join(keys, right[right_key] == keys["_key"], "left_anti")
+    return left_join(left, right, left_key, right_key).unionByName(unused.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields], *right.columns))

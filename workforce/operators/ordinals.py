@@ -21,28 +21,6 @@ from workforce.sources.tables import materialize
 _BUCKET = "_ord_bucket"
 _LOCAL = "_ord_local"
 
-# A group up to this many rows is numbered by one task with a plain window; a larger group is
-# spread over range buckets. Settable per session as spark.workforce.window.maxGroupRows.
-DEFAULT_MAX_GROUP_ROWS = 2_000_000
-
-
-def max_group_rows(spark) -> int:
-    return int(spark.conf.get("spark.workforce.window.maxGroupRows", str(DEFAULT_MAX_GROUP_ROWS)))
-
-
-def largest_group(df: DataFrame, partition_by: list[str]) -> int:
-    """Row count of the biggest partition group (a partial aggregate; one number to the driver)."""
-    if not partition_by:
-        return df.count()
-    row = df.groupBy(*partition_by).count().agg(F.max("count")).first()
-    return int(row[0] or 0)
-
-
-def _spread_needed(df: DataFrame, partition_by: list[str], limit: int | None) -> bool:
-    limit = max_group_rows(df.sparkSession) if limit is None else limit
-    return largest_group(df, partition_by) > limit
-
-
 def _null_safe_on(left: str, right: str, cols: list[str]) -> Column:
     """Join condition on equal columns of two aliased frames, NULL matching NULL."""
     conds = [F.col(f"{left}.`{c}`").eqNullSafe(F.col(f"{right}.`{c}`")) for c in cols]
@@ -57,25 +35,13 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
 
 def number_rows(df: DataFrame, partition_by: list[str], order_by: list[str],
                 out: str = "row_number", size_col: str | None = None,
-                buckets: int | None = None, group_limit: int | None = None) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """Add ``out`` = 1, 2, ... within each partition in ``order_by`` order (ascending, NULLs first).
 
     ``order_by`` should make the order total (add tie-breakers); NULL partition values form one
     partition. With ``size_col`` the partition's row count is added too. Partition and order
-    columns must be plain columns of ``df``. Groups above ``group_limit`` rows (default: the
-    session setting) are spread over range buckets.
+    columns must be plain columns of ``df``.
     """
-    if not _spread_needed(df, partition_by, group_limit):
-        w = Window.partitionBy(*partition_by).orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-        out_df = df.withColumn(out, F.row_number().over(w).cast("long"))
-        if size_col:
-            out_df = out_df.withColumn(size_col, F.count(F.lit(1)).over(Window.partitionBy(*partition_by)))
-        return out_df
-    return _number_rows_spread(df, partition_by, order_by, out, size_col, buckets)
-
-
-def _number_rows_spread(df: DataFrame, partition_by: list[str], order_by: list[str], out: str,
-                        size_col: str | None, buckets: int | None) -> DataFrame:
     require_checkpoint_location(df.sparkSession)
     n = _bucket_count(df, buckets)
     sort = [F.col(c).asc_nulls_first() for c in partition_by + order_by]
@@ -104,25 +70,21 @@ def _number_rows_spread(df: DataFrame, partition_by: list[str], order_by: list[s
 
 def rank_rows(df: DataFrame, partition_by: list[str], rank_order: list[str],
               tie_break: list[str], want: tuple[str, ...] = ("rank",), ntiles: int = 4,
-              buckets: int | None = None, group_limit: int | None = None) -> DataFrame:
+              buckets: int | None = None) -> DataFrame:
     """Window-style ranks over possibly huge partitions.
 
     ``rank_order`` decides ties for rank, dense_rank, percent_rank and cume_dist; ``tie_break``
     completes it to a total order for row_number and ntile. ``want`` names the columns to add among
-    row_number, rank, dense_rank, ntile, percent_rank, cume_dist. When every group fits one task
-    the built-in window functions run; otherwise numbering is spread over range buckets.
+    row_number, rank, dense_rank, ntile, percent_rank, cume_dist.
     """
-    if not _spread_needed(df, partition_by, group_limit):
-        return _rank_rows_plain(df, partition_by, rank_order, tie_break, want, ntiles)
-    numbered = _number_rows_spread(df, partition_by, rank_order + tie_break, "_rk_rn", "_rk_m",
-                                   buckets)
+    numbered = number_rows(df, partition_by, rank_order + tie_break, "_rk_rn", "_rk_m", buckets)
     out = numbered
     if {"rank", "dense_rank", "percent_rank", "cume_dist"} & set(want):
         keys = partition_by + rank_order
         ties = (numbered.groupBy(*keys)
                 .agg(F.min("_rk_rn").alias("_rk_first"), F.max("_rk_rn").alias("_rk_last")))
         if "dense_rank" in want:
-            ties = _number_rows_spread(ties, partition_by, rank_order, "_rk_dense", None, buckets)
+            ties = number_rows(ties, partition_by, rank_order, "_rk_dense", None, buckets)
         t = ties.alias("_rk_t")
         joined = numbered.alias("_rk_x").join(t, _null_safe_on("_rk_x", "_rk_t", keys))
         keep = [F.col(f"_rk_x.`{c}`") for c in numbered.columns]
@@ -147,25 +109,6 @@ def rank_rows(df: DataFrame, partition_by: list[str], rank_order: list[str],
     return out.drop(*[c for c in out.columns if c.startswith("_rk_")])
 
 
-def _rank_rows_plain(df: DataFrame, partition_by: list[str], rank_order: list[str],
-                     tie_break: list[str], want: tuple[str, ...], ntiles: int) -> DataFrame:
-    total = Window.partitionBy(*partition_by).orderBy(
-        *[F.col(c).asc_nulls_first() for c in rank_order + tie_break])
-    ties = Window.partitionBy(*partition_by).orderBy(*[F.col(c).asc_nulls_first() for c in rank_order])
-    funcs = {
-        "row_number": F.row_number().over(total),
-        "ntile": F.ntile(ntiles).over(total),
-        "rank": F.rank().over(ties),
-        "dense_rank": F.dense_rank().over(ties),
-        "percent_rank": F.percent_rank().over(ties),
-        "cume_dist": F.cume_dist().over(ties),
-    }
-    out = df
-    for name in want:
-        out = out.withColumn(name, funcs[name])
-    return out
-
-
 def ntile_of(rn: Column, m: Column, n: int) -> Column:
     """Bucket of row ``rn`` (1-based) when ``m`` rows are cut into n buckets.
 
@@ -180,37 +123,34 @@ def ntile_of(rn: Column, m: Column, n: int) -> Column:
 
 
 def consecutive_ids(df: DataFrame, order_by: list[str], start_after: Column | int,
-                    out: str = "new_id", buckets: int | None = None,
-                    group_limit: int | None = None) -> DataFrame:
+                    out: str = "new_id", buckets: int | None = None) -> DataFrame:
     """Give rows ids start_after+1, +2, ... in ``order_by`` order, without gaps.
 
     Independent of how the input is split into partitions: the result depends only on the order.
     """
-    numbered = number_rows(df, [], order_by, out="_cid_rn", buckets=buckets, group_limit=group_limit)
+    numbered = number_rows(df, [], order_by, out="_cid_rn", buckets=buckets)
     base = start_after if isinstance(start_after, Column) else F.lit(start_after)
     return numbered.withColumn(out, (base.cast("long") + F.col("_cid_rn"))).drop("_cid_rn")
 
 
-def prefix_max(df: DataFrame, order_by: list[str], value: str, out: str,
-               buckets: int | None = None, group_limit: int | None = None) -> DataFrame:
+def prefix_max(df: DataFrame, order_by: list[str], value: str | Column, out: str,
+               partition_by: list[str] | None = None, buckets: int | None = None) -> DataFrame:
     """Add ``out`` = the largest ``value`` over all rows strictly earlier in ``order_by`` order.
 
-    Small inputs use one ordered window; larger ones are range-bucketed: each bucket computes its
-    own running maximum, the bucket maxima (one row per bucket, a bounded table) give each bucket
-    the maximum of everything before it, and the two are combined.
+    With ``partition_by`` only rows of the same partition count. Rows are range-bucketed: each
+    bucket computes its own running maximum, the maxima of whole buckets give each bucket the
+    maximum of everything before it, and the two are combined.
     """
-    sort = [F.col(c).asc_nulls_first() for c in order_by]
-    before = Window.orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
-    if not _spread_needed(df, [], group_limit):
-        return df.withColumn(out, F.max(value).over(before))
     require_checkpoint_location(df.sparkSession)
-    n = _bucket_count(df, buckets)
-    local_w = Window.partitionBy(_BUCKET).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
-    local = (df.repartitionByRange(n, *sort).withColumn(_BUCKET, F.spark_partition_id())
-             .withColumn("_pm_local", F.max(value).over(local_w)))
+    keys = partition_by or []
+    sort = [F.col(c).asc_nulls_first() for c in keys + order_by]
+    value = F.col(value) if isinstance(value, str) else value
+    local_w = Window.partitionBy(_BUCKET, *keys).orderBy(*sort[len(keys):]).rowsBetween(Window.unboundedPreceding, -1)
+    local = (df.repartitionByRange(_bucket_count(df, buckets), *sort).withColumn(_BUCKET, F.spark_partition_id())
+             .withColumn("_pm_value", value).withColumn("_pm_local", F.max("_pm_value").over(local_w)))
     local = materialize(local, "ordinals")
-    tops = local.groupBy(_BUCKET).agg(F.max(value).alias("_pm_top"))
-    earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    tops = tops.withColumn("_pm_before", F.max("_pm_top").over(earlier)).drop("_pm_top")
-    joined = local.join(F.broadcast(tops), _BUCKET, "left")
-    return joined.withColumn(out, F.greatest("_pm_local", "_pm_before")).select(*df.columns, out)
+    tops = local.groupBy(*keys, _BUCKET).agg(F.max("_pm_value").alias("_pm_top"))
+    earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    tops = materialize(tops.withColumn("_pm_before", F.max("_pm_top").over(earlier)).drop("_pm_top"), "bucket-maxima")
+    joined = local.alias("_pm_l").join(tops.alias("_pm_t"), _null_safe_on("_pm_l", "_pm_t", keys + [_BUCKET]))
+    return joined.select(*[F.col(f"_pm_l.`{c}`") for c in df.columns], F.greatest("_pm_local", "_pm_before").alias(out))

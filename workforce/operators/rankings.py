@@ -48,6 +48,7 @@ def mobile_first_value(emp: DataFrame) -> DataFrame:
     rows = _mobile_rows(emp)
     order = F.struct(*[F.col(c) for c in ["employee_id", *_rest("employee_id")]])
     first = rows.groupBy("_part").agg(F.min_by("first_name", order).alias("first_in_group"))
+    first = materialize(first, "first-names")  # lets the join split a number that very many share
     return (rows.join(first, "_part")
             .select("employee_id", "mobile_no", "first_name", "first_in_group"))
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from workforce.functions.money import gross_pay
 from workforce.functions.text import matches_like, text_key
-from workforce.operators.joins import bounded_broadcast, full_join_small, full_join_split_hot, hot_keys
+from workforce.operators.joins import full_join, left_join
 from workforce.schemas import EMPLOYEE_COLUMNS, PAY_COMPONENTS, SALARY_COLUMNS
 from workforce.sources import distinct_rows, unique_by_key
+from workforce.sources.tables import materialize
 
 ROSTER_COLUMNS = ["employee_id", "first_name", "joining_date", "email_address", "recruitment_id",
                   "dept_name", "designation", "salary_id", *PAY_COMPONENTS]
@@ -33,11 +34,11 @@ def payroll_roster(emp: DataFrame, rec: DataFrame, dept: DataFrame, desig: DataF
     """Every posting of every employee against each of that employee's pay rows, with gross pay.
 
     Postings and pay rows both hang off the employee, so the result is postings x pay rows per
-    employee. The narrow side (employee, posting, names) is built first; the pay rows join it last
-    on employee_id, where adaptive execution splits a hot employee's partition.
+    employee. The narrow side (employee, posting, names) is built and written first, so that
+    adaptive execution can split a hot employee when the pay rows join it last.
     """
     people = distinct_rows(emp).select("employee_id", "first_name", "joining_date", "email_address")
-    posted = people.join(_postings_with_titles(rec, dept, desig), "employee_id")
+    posted = materialize(people.join(_postings_with_titles(rec, dept, desig), "employee_id"), "posted-staff")
     pay = unique_by_key(sal, "salary_id").select("employee_id", "salary_id", *PAY_COMPONENTS)
     return (posted.join(pay, "employee_id")
             .withColumn("gross_salary", gross_pay())
@@ -67,7 +68,8 @@ def salary_details_report(emp: DataFrame, sal: DataFrame, rec: DataFrame,
              .join(dept.select("department_id", "dept_name"), "department_id")
              .select("employee_id", "dept_name").distinct())
     pay = sal.select("employee_id", "basic_salary", "house_rent", "medical", "mobile_bill").distinct()
-    return (names.join(depts, "employee_id").join(pay, "employee_id")
+    staff, pay = materialize(names.join(depts, "employee_id"), "staff"), materialize(pay, "distinct-pay")
+    return (staff.join(pay, "employee_id")
             .select("employee_id", "first_name", "last_name", "dept_name", "basic_salary",
                     "house_rent", "medical", "mobile_bill"))
 
@@ -81,7 +83,7 @@ def employees_with_salaries(emp: DataFrame, sal: DataFrame) -> DataFrame:
     """Left join: every employee row with each of its pay rows, or once with NULL pay columns."""
     people = distinct_rows(emp)
     pay = _pay_prefixed(sal)
-    return (people.join(pay, people["employee_id"] == pay["sal_employee_id"], "left")
+    return (left_join(people, pay, "employee_id", "sal_employee_id")
             .select(*EMPLOYEE_COLUMNS, "salary_id", "sal_employee_id", *PAY_COMPONENTS))
 
 
@@ -89,7 +91,7 @@ def salaries_with_employees(sal: DataFrame, emp: DataFrame) -> DataFrame:
     """Right join from the pay side: the same rows as employees_with_salaries, pay columns first."""
     people = distinct_rows(emp)
     pay = _pay_prefixed(sal)
-    return (pay.join(people, pay["sal_employee_id"] == people["employee_id"], "right")
+    return (left_join(people, pay, "employee_id", "sal_employee_id")
             .select("salary_id", "sal_employee_id", *PAY_COMPONENTS, *EMPLOYEE_COLUMNS))
 
 
@@ -97,8 +99,7 @@ def full_payroll_outer(emp: DataFrame, rec: DataFrame, dept: DataFrame, desig: D
                        sal: DataFrame) -> DataFrame:
     """The roster with full outer joins, in source order, keeping every row of every table.
 
-    The last join (pay rows on the employee side's id) can meet a hot employee on both sides, so
-    it goes through ``full_join_split_hot``.
+    Each join's result is written before the next, which reads it more than once.
     """
     e = distinct_rows(emp).select(F.col("employee_id").alias("e_employee_id"), "first_name",
                                   "joining_date", "email_address")
@@ -109,15 +110,10 @@ def full_payroll_outer(emp: DataFrame, rec: DataFrame, dept: DataFrame, desig: D
     g = desig.select(F.col("designation_id").alias("g_designation_id"), "designation")
     s = unique_by_key(sal, "salary_id").select(
         "salary_id", F.col("employee_id").alias("s_employee_id"), *PAY_COMPONENTS)
-    # A hot employee is one with very many postings or pay rows; counting the raw tables finds
-    # the hot keys without evaluating the join chain an extra time.
-    hot_posted = hot_keys(rec, "employee_id")
-    hot = sorted(set(hot_posted) | set(hot_keys(sal, "employee_id")))
-    er = full_join_split_hot(e, r, "e_employee_id", "r_employee_id", hot_posted)
-    # Departments and titles are small lists with few keys: join them without a shuffle on the key.
-    erd = full_join_small(er, d, "r_department_id", "d_department_id")
-    erdg = full_join_small(erd, g, "r_designation_id", "g_designation_id")
-    out = full_join_split_hot(erdg, s, "e_employee_id", "s_employee_id", hot)
+    out = e
+    for other, left_key, right_key in ((r, "e_employee_id", "r_employee_id"), (d, "r_department_id", "d_department_id"),
+                                       (g, "r_designation_id", "g_designation_id"), (s, "e_employee_id", "s_employee_id")):
+        out = materialize(full_join(out, other, left_key, right_key), "full-join")
     return out.select(F.col("e_employee_id").alias("employee_id"), "first_name", "joining_date",
                       "email_address", "recruitment_id", "dept_name", "designation", "salary_id",
                       *PAY_COMPONENTS)
@@ -126,7 +122,7 @@ def full_payroll_outer(emp: DataFrame, rec: DataFrame, dept: DataFrame, desig: D
 def department_title_grid(dept: DataFrame, desig: DataFrame) -> DataFrame:
     """Every department with every job title (a product of two fixed lookup lists)."""
     d = dept.select("department_id", "dept_name", F.col("description").alias("dept_description"))
-    return d.crossJoin(bounded_broadcast(desig.select("designation_id", "designation", "remarks")))
+    return d.crossJoin(desig.select("designation_id", "designation", "remarks"))
 
 
 def employees_with_peers(emp: DataFrame) -> DataFrame:
@@ -151,14 +147,14 @@ def locations_in_subquery(loc: DataFrame, place: str) -> DataFrame:
 def salary_cte_full_join(sal: DataFrame) -> DataFrame:
     """Pay rows full-joined to the rows with rent below mobile bill, salary id = basic salary.
 
-    Many rows share a basic salary, so the CTE side has hot keys; they are split out of the join.
+    Many rows share a basic salary, so the CTE side has hot keys.
     """
-    s = unique_by_key(sal, "salary_id")
+    s = materialize(unique_by_key(sal, "salary_id"), "pay-rows")
     c = (s.where(F.col("house_rent") < F.col("mobile_bill"))
          .select(*[F.col(c).alias("cte_" + c) for c in ["employee_id", *PAY_COMPONENTS]]))
     left = s.withColumn("_s_key", F.col("salary_id").cast("decimal(24,4)"))
     right = c.withColumn("_c_key", F.col("cte_basic_salary").cast("decimal(24,4)"))
-    out = full_join_split_hot(left, right, "_s_key", "_c_key")
+    out = full_join(left, right, "_s_key", "_c_key")
     return out.select(*SALARY_COLUMNS, *["cte_" + c for c in ["employee_id", *PAY_COMPONENTS]])
 
 

@@ -8,12 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce.functions.money import MONEY, gross_pay, truncated_average
 from workforce.functions.text import text_key
-from workforce.operators.ordinals import rank_rows
 from workforce.sources import unique_by_key
 
 
@@ -126,14 +125,14 @@ def top_paid_per_department(emp: DataFrame, rec: DataFrame, dept: DataFrame, sal
                             k: int = 3) -> DataFrame:
     """Top k staff per department by their largest gross pay row, ties at the boundary kept.
 
-    A department can hold a large share of all staff, so ranks come from the bucketed ranking
-    operator rather than one window task per department.
+    Spark keeps only the first k ranks of each department before it moves rows, so a department
+    that holds a large share of all staff does no harm.
     """
     staff = department_staff(emp, rec, dept)
     best = (pay_rows_with_gross(sal).groupBy("employee_id").agg(F.max("gross").alias("max_gross"))
             .where(F.col("max_gross").isNotNull()))
-    cand = staff.join(best, "employee_id").withColumn("_neg", -F.col("max_gross"))
-    ranked = rank_rows(cand, ["department_id"], ["_neg"], ["employee_id"], want=("rank",))
+    order = Window.partitionBy("department_id").orderBy(F.desc("max_gross"))
+    ranked = staff.join(best, "employee_id").withColumn("rank", F.rank().over(order))
     return (ranked.where(F.col("rank") <= k)
             .select("department_id", "employee_id", F.col("max_gross").cast(MONEY).alias("max_gross"),
                     "rank"))

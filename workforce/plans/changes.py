@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from workforce.operators import changes as X
 from workforce.operators import integrity as I
 from workforce.operators.reports import payroll_roster
 from workforce.schemas import BUSINESS_TABLES, EMPLOYEE_COLUMNS
-from workforce.session import new_output_root
+from workforce.session import checkpoint_location, new_output_root
 from workforce.sources import load_tables, read_table, unique_by_key, write_table
 
 
@@ -234,7 +235,8 @@ def delete_employees(spark: SparkSession, root: str, as_of: dt.datetime | None =
     out = out_root or new_output_root(spark, "delete")
     result = write_table(kept_emp, f"{out}/employees.parquet")
     write_table(kept_sal, f"{out}/salary_sheet.parquet")
-    write_table(outcome.where(F.col("outcome") == "blocked").join(requests, "employee_id")
+    every = X.acting_requests(changes.select("change_id", "table_name", "op", "employee_id"), ("delete",))
+    write_table(every.join(outcome.where(F.col("outcome") == "blocked"), "employee_id")
                 .select("change_id", "employee_id", F.lit("posted").alias("reason")),
                 f"{out}/blocked.parquet")
     when = as_of or default_as_of(changes)
@@ -296,23 +298,42 @@ class ChangeRun:
     out_root: str
 
 
+def append_audit(spark: SparkSession, audit: DataFrame, path: str) -> DataFrame:
+    """Add audit rows to the table at ``path`` and return the whole table.
+
+    Rows whose run and change_id the table already holds are left out, so a run that is repeated,
+    also after it broke off, adds nothing twice.
+    """
+    try:
+        held = spark.read.schema(audit.schema).parquet(path).select("run", "change_id")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        held = None
+    new = audit if held is None else audit.join(held, ["run", "change_id"], "left_anti").select(*audit.columns)
+    new.write.mode("append").parquet(path)
+    return spark.read.schema(audit.schema).parquet(path)
+
+
 def run_employee_changes(spark: SparkSession, root: str, last_id: int | None = None,
                          as_of: dt.datetime | None = None, view: bool = False,
                          out_root: str | None = None, start: dict[str, DataFrame] | None = None,
                          changes: DataFrame | None = None,
-                         outputs: tuple[str, ...] = ("employees", "salary_sheet", "rejected", "audit")) -> ChangeRun:
+                         outputs: tuple[str, ...] = ("employees", "salary_sheet", "rejected", "audit"),
+                         audit_table: str | None = None, run: int = 1) -> ChangeRun:
     """Apply the whole change log to the validated staff table and write every output.
 
     Writes, under a new folder: the next employees table, salary_sheet without deleted staff's pay
     rows, the rejected requests with reasons, the audit rows and the last id used. ``start`` may
-    pass already validated tables (employees, salary_sheet); by default the load's accepted rows
-    are used. ``changes`` may pass a filtered request set (such as a guard's allowed requests).
+    pass the tables to go on from (employees, salary_sheet); by default the load's accepted staff
+    and the stored pay rows. ``changes`` may pass a filtered request set (such as a guard's allowed
+    requests). With ``audit_table`` the audit rows are appended to the table at that path, marked
+    with the number ``run``.
     """
-    tables = load_tables(spark, root, "recruitment_info", "employee_changes", "employees")
+    tables = load_tables(spark, root, "recruitment_info", "employee_changes", "employees", "salary_sheet")
     if start is None:
-        accepted, _ = I.validate_tables(load_tables(spark, root, *BUSINESS_TABLES),
-                                        only=["employees", "salary_sheet"])
-        start = {"employees": accepted["employees"], "salary_sheet": accepted["salary_sheet"]}
+        accepted, _ = I.validate_tables(load_tables(spark, root, *BUSINESS_TABLES), only=["employees"])
+        start = {"employees": accepted["employees"], "salary_sheet": unique_by_key(tables["salary_sheet"], "salary_id")}
     last = largest_employee_id(tables["employees"]) if last_id is None else last_id
     changes = tables["employee_changes"] if changes is None else changes
     result = X.apply_changes(start["employees"], tables["recruitment_info"], changes, last, view)
@@ -329,12 +350,37 @@ def run_employee_changes(spark: SparkSession, root: str, last_id: int | None = N
     names = {"employees": "employees", "salary_sheet": "salary_sheet", "rejected": "rejected_changes",
              "audit": "employee_audit"}
     written = {k: write_table(frames[k](), f"{out}/{names[k]}.parquet") for k in outputs}
+    if audit_table:
+        numbered = written["audit"].select(F.lit(run).alias("run"), *written["audit"].columns)
+        written["audit"] = append_audit(spark, numbered, audit_table)
     inserted = result.inserted.count()
     _write_last_id(spark, out, last + inserted)
     return ChangeRun(written.get("employees"), written.get("salary_sheet"), written.get("audit"),
                      written.get("rejected"), last + inserted, out)
 
 
+def successive_change_runs(spark: SparkSession, root: str, cuts: list[int] | None = None,
+                           audit_table: str | None = None) -> DataFrame:
+    """Apply the change log in several runs, each going on from the last, under one audit table.
+
+    ``cuts`` are ascending change_ids, each the last that a run takes; a final run takes the rest.
+    By default there is one, half the largest change_id. Returns the audit table, with the number
+    of the run that added each row.
+    """
+    changes = _t(spark, root, "employee_changes")
+    if cuts is None:
+        cuts = [(changes.agg(F.max("change_id")).first()[0] or 0) // 2]
+    out = new_output_root(spark, "successive-runs")
+    audit_table, start, last_id, audit = audit_table or f"{out}/employee_audit.parquet", None, None, None
+    for run, (low, high) in enumerate(zip([None, *cuts], [*cuts, None]), 1):
+        part = changes if low is None else changes.where(F.col("change_id") > low)
+        part = part if high is None else part.where(F.col("change_id") <= high)
+        done = run_employee_changes(spark, root, last_id, start=start, changes=part, audit_table=audit_table,
+                                    run=run, out_root=f"{out}/run-{run}")
+        start, last_id, audit = {"employees": done.employees, "salary_sheet": done.salary_sheet}, done.last_id, done.audit
+    return audit
+
+
 def apply_employee_changes(spark: SparkSession, root: str, last_id: int | None = None) -> DataFrame:
     return run_employee_changes(spark, root, last_id).employees
 
@@ -350,7 +396,8 @@ WRITE_THROUGH_VIEW_SQL = _final_employees_sql(True)
 
 
 def employee_audit_log(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """The audit rows of one application of the change log, appended to a new audit table."""
+    """The audit rows of one application of the change log; ``run_employee_changes`` with an
+    ``audit_table`` adds them to one that earlier runs have filled."""
     return run_employee_changes(spark, root, as_of=as_of, outputs=("audit",)).audit
 
 
@@ -367,6 +414,14 @@ audit AS (
 SELECT *, CAST((SELECT max(change_ts) FROM employee_changes) AS TIMESTAMP) AS audit_timestamp FROM audit
 """
 
+SUCCESSIVE_CHANGE_RUNS_SQL = f"""
+WITH whole AS ({EMPLOYEE_AUDIT_LOG_SQL}), cut AS (SELECT max(change_id) // 2 AS last FROM employee_changes)
+SELECT CAST(CASE WHEN change_id <= last THEN 1 ELSE 2 END AS INTEGER) AS run, whole.* EXCLUDE (audit_timestamp),
+       CASE WHEN change_id <= last THEN (SELECT max(change_ts) FROM employee_changes, cut WHERE change_id <= last)
+            ELSE (SELECT max(change_ts) FROM employee_changes, cut WHERE change_id > last) END AS audit_timestamp
+FROM whole, cut
+"""
+
 
 def employee_history_versions(spark: SparkSession, root: str, last_id: int | None = None,
                               history_path: str | None = None, out_root: str | None = None) -> DataFrame:
@@ -404,9 +459,9 @@ def nightly_hr_refresh(spark: SparkSession, root: str, as_of: dt.datetime | None
                        out_root: str | None = None, publish_to: str | None = None) -> DataFrame:
     """Load and validate, apply the change log, audit, rebuild the payroll roster; report counts.
 
-    Every output goes to a fresh folder and a manifest naming that folder is written last. With
-    ``publish_to``, the pointer there is replaced only after the manifest exists, so readers of
-    ``current_refresh(publish_to)`` switch to a run only once all its outputs are complete. A rerun
+    Every output goes to a fresh folder and a manifest naming that folder is written last. Then
+    an entry is added at ``publish_to`` (by default a folder beside the outputs), so readers of
+    ``current_refresh`` switch to a run only once all its outputs are complete. A rerun
     after a failure starts in a new folder and gives the same outputs.
     """
     out = out_root or new_output_root(spark, "nightly")
@@ -415,9 +470,10 @@ def nightly_hr_refresh(spark: SparkSession, root: str, as_of: dt.datetime | None
     quarantine = write_table(quarantine, f"{out}/quarantine.parquet")
     loaded = {n: write_table(df, f"{out}/accepted/{n}.parquet") for n, df in accepted.items()}
     run = run_employee_changes(spark, root, as_of=as_of, out_root=f"{out}/changes",
-                               start={"employees": loaded["employees"], "salary_sheet": loaded["salary_sheet"]})
-    roster = write_table(payroll_roster(run.employees, loaded["recruitment_info"], loaded["departments"],
-                                        loaded["designations"], run.salary_sheet),
+                               start={"employees": loaded["employees"],
+                                      "salary_sheet": unique_by_key(tables["salary_sheet"], "salary_id")})
+    roster = write_table(payroll_roster(run.employees, tables["recruitment_info"], tables["departments"],
+                                        tables["designations"], run.salary_sheet),
                          f"{out}/payroll_roster.parquet")
     counts = [("quarantine", quarantine.count()), ("employees", run.employees.count()),
               ("salary_sheet", run.salary_sheet.count()),
@@ -425,14 +481,15 @@ def nightly_hr_refresh(spark: SparkSession, root: str, as_of: dt.datetime | None
               ("employee_audit", run.audit.count()), ("payroll_roster", roster.count())]
     report = spark.createDataFrame(counts, "table_name string, row_count long")
     manifest = write_table(report.withColumn("location", F.lit(out)), f"{out}/_manifest.parquet")
-    if publish_to:
-        # Append-only: each complete run adds one entry; readers take the newest.
-        stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        (spark.createDataFrame([(out, stamp)], "location string, published_at timestamp_ntz")
-         .write.parquet(f"{publish_to}/run={out.rsplit('/', 1)[-1]}"))
+    # Append-only: each complete run adds one entry; readers take the newest.
+    stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    publish_to = publish_to or f"{checkpoint_location(spark).rstrip('/')}/workforce-out/published-refreshes"
+    (spark.createDataFrame([(out, stamp)], "location string, published_at timestamp_ntz")
+     .write.parquet(f"{publish_to}/run={out.rsplit('/', 1)[-1]}"))
     return manifest.select("table_name", "row_count")
 
 
-def current_refresh(spark: SparkSession, publish_to: str) -> str:
+def current_refresh(spark: SparkSession, publish_to: str | None = None) -> str:
     """Folder of the latest complete nightly refresh published at ``publish_to``."""
+    publish_to = publish_to or f"{checkpoint_location(spark).rstrip('/')}/workforce-out/published-refreshes"
     return spark.read.parquet(publish_to).orderBy(F.col("published_at").desc()).first()["location"]

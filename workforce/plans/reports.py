@@ -228,18 +228,14 @@ POSTING_KEYS_VIEW_SQL = "SELECT employee_id, department_id, designation_id, loca
 
 def salary_history(spark: SparkSession, root: str, salary_id: int = 1) -> DataFrame:
     """Pay rows of one salary id, also offered as a SQL table function ``salary_history(id)``."""
-    pay = _t(spark, root, "salary_sheet")
-    try:
-        pay.createOrReplaceTempView("_salary_sheet_rows")
-        spark.sql("""
-            CREATE OR REPLACE TEMPORARY FUNCTION salary_history(sid BIGINT DEFAULT 1)
-            RETURNS TABLE (salary_id BIGINT, employee_id BIGINT, basic_salary DECIMAL(19,4),
-                           house_rent DECIMAL(19,4), medical DECIMAL(19,4),
-                           mobile_bill DECIMAL(19,4), travel_allowance DECIMAL(19,4))
-            RETURN SELECT DISTINCT * FROM _salary_sheet_rows WHERE salary_id = sid""")
-        return spark.sql(f"SELECT * FROM salary_history({int(salary_id)})")
-    except Exception:  # engines without SQL table functions fall back to the plain filter
-        return R.salary_history(pay, salary_id)
+    _t(spark, root, "salary_sheet").createOrReplaceTempView("_salary_sheet_rows")
+    spark.sql("""
+        CREATE OR REPLACE TEMPORARY FUNCTION salary_history(sid BIGINT DEFAULT 1)
+        RETURNS TABLE (salary_id BIGINT, employee_id BIGINT, basic_salary DECIMAL(19,4),
+                       house_rent DECIMAL(19,4), medical DECIMAL(19,4),
+                       mobile_bill DECIMAL(19,4), travel_allowance DECIMAL(19,4))
+        RETURN SELECT DISTINCT * FROM _salary_sheet_rows WHERE salary_id = sid""")
+    return spark.sql(f"SELECT * FROM salary_history({int(salary_id)})")
 
 
 SALARY_HISTORY_SQL = f"SELECT * FROM {_SAL} WHERE salary_id = 1"

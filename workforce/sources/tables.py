@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from workforce.schemas import SCHEMAS
 
@@ -35,11 +36,13 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def unique_by_key(df: DataFrame, key: str) -> DataFrame:
     """One row per key, for tables whose rows with an equal key are exact copies.
 
-    For such tables a whole-row distinct returns exactly these rows, and it stays a hash aggregate
-    with map-side de-duplication; keeping one row per key with first() over text columns would
-    force a sort-based aggregate of the whole table.
+    Tables of numbers are reduced by key, which reads only the columns that are used later. With
+    text columns that would need a sort of the whole table, so there whole rows are compared, in a
+    hash aggregate; select the needed columns first.
     """
-    return df.distinct()
+    if any(isinstance(f.dataType, StringType) for f in df.schema.fields):
+        return df.distinct()
+    return df.dropDuplicates([key])
 
 
 def write_table(df: DataFrame, path: str, sort_within: list[str] | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from workforce.operators import integrity as I
 from workforce.plans.changes import default_as_of, largest_employee_id
 from workforce.schemas import BUSINESS_TABLES
 from workforce.session import new_output_root
-from workforce.sources import load_tables, read_table, write_table
+from workforce.sources import load_tables, read_table, unique_by_key, write_table
 from workforce.sources.tables import materialize
 from workforce.streaming import activity as A
 from workforce.streaming import changes as C
@@ -24,9 +24,9 @@ from workforce.streaming import changes as C
 
 def _start_state(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame, int]:
     tables = load_tables(spark, root, *BUSINESS_TABLES)
-    accepted, _ = I.validate_tables(tables, only=["employees", "salary_sheet"])
+    accepted, _ = I.validate_tables(tables, only=["employees"])
     start = materialize(accepted["employees"], "start")
-    return start, tables["recruitment_info"], accepted["salary_sheet"], largest_employee_id(tables["employees"])
+    return start, tables["recruitment_info"], unique_by_key(tables["salary_sheet"], "salary_id"), largest_employee_id(tables["employees"])
 
 
 def run_change_stream(spark: SparkSession, root: str, source_dir: str, work: str | None = None,

@@ -13,10 +13,10 @@ from workforce.schemas import SCHEMAS
 
 @pytest.fixture(scope="module")
 def seed(spark):
-    emp = [(1001, "Iftekhar", "Ahammed", dt.date(2022, 1, 1), " Ctg", " Feni ", "01800 000 001", "a@example.com", None),
+    emp = [(1001, "Alvin", "Arden", dt.date(2022, 1, 1), " Ctg", " Feni ", "01800 000 001", "a@example.com", None),
            (1002, "Hasan", "Mahmud", dt.date(2020, 1, 1), " Ctg", " Dhaka ", "01600 000 002", "b@example.com", None),
-           (1003, "Khalil", "Ahammed", dt.date(2019, 1, 5), " Ctg", " Comilla ", "01600 000 003", "c@example.com", None),
-           (1004, "Subhan", "Mahmud", dt.date(2018, 7, 7), " Ctg", " Maymansing ", "01900 000 004", "d@example.com", None)]
+           (1003, "Khalil", "Arden", dt.date(2019, 1, 5), " Ctg", " Comilla ", "01600 000 003", "c@example.com", None),
+           (1004, "Simon", "Mahmud", dt.date(2018, 7, 7), " Ctg", " Maymansing ", "01900 000 004", "d@example.com", None)]
     dept = [(101, "Accounts", ""), (102, "Sales & Marketing", ""), (103, "Brand & Marketing", ""),
             (104, "Audit", ""), (105, "Purchase", "")]
     desig = [(1, "Junior Accounts", "Accounts"), (30, "Junior Sales Officer", "Sales"), (60, "Brand Officer", "Brand"),

@@ -113,11 +113,12 @@ class IngestProcessor:
         led = self.ledger
         led.begin(batch_id)
         check_files(led.spark, batch)
-        rows = unique_by_key(batch, "change_id")
-        written = led.committed("requests", batch_id)
-        if written is not None:
-            rows = rows.join(written.select("change_id"), "change_id", "left_anti")
+        rows = materialize(unique_by_key(batch, "change_id"), "batch")
+        seen = led.seen_in_range(rows, batch_id)
+        if seen is not None:
+            rows = rows.join(seen, "change_id", "left_anti")
         led.write("requests", batch_id, rows)
+        led.write("seen", batch_id, rows.select("change_id"))
         led.commit(batch_id, "rows long", (0,))
 
 

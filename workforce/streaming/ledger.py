@@ -87,6 +87,4 @@ class BatchLedger:
             return None
         if before is not None:
             data = data.where(F.col("batch_id") < before)
-        # One row per committed batch: a bounded list to broadcast.
-        keys = F.broadcast(commits.select("batch_id", "attempt"))
-        return data.join(keys, ["batch_id", "attempt"], "left_semi").drop("attempt")
+        return data.join(commits.select("batch_id", "attempt"), ["batch_id", "attempt"], "left_semi").drop("attempt")

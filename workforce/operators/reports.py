@@ -99,7 +99,8 @@ def full_payroll_outer(emp: DataFrame, rec: DataFrame, dept: DataFrame, desig: D
                        sal: DataFrame) -> DataFrame:
     """The roster with full outer joins, in source order, keeping every row of every table.
 
-    Each join's result is written before the next, which reads it more than once.
+    Departments and titles are short lists, joined from the side that names them; those that no
+    posting names are found from the postings alone and added as rows of their own.
     """
     e = distinct_rows(emp).select(F.col("employee_id").alias("e_employee_id"), "first_name",
                                   "joining_date", "email_address")
@@ -110,10 +111,13 @@ def full_payroll_outer(emp: DataFrame, rec: DataFrame, dept: DataFrame, desig: D
     g = desig.select(F.col("designation_id").alias("g_designation_id"), "designation")
     s = unique_by_key(sal, "salary_id").select(
         "salary_id", F.col("employee_id").alias("s_employee_id"), *PAY_COMPONENTS)
-    out = e
-    for other, left_key, right_key in ((r, "e_employee_id", "r_employee_id"), (d, "r_department_id", "d_department_id"),
-                                       (g, "r_designation_id", "g_designation_id"), (s, "e_employee_id", "s_employee_id")):
-        out = materialize(full_join(out, other, left_key, right_key), "full-join")
+    posted = full_join(e, r, "e_employee_id", "r_employee_id")
+    named = (posted.join(d, posted["r_department_id"] == d["d_department_id"], "left")
+             .join(g, F.col("r_designation_id") == g["g_designation_id"], "left"))
+    for names, key, used in ((d, "d_department_id", "r_department_id"), (g, "g_designation_id", "r_designation_id")):
+        unused = names.join(r.select(used).distinct(), F.col(key) == F.col(used), "left_anti")
+        named = named.unionByName(unused, allowMissingColumns=True)
+    out = full_join(materialize(named, "named-postings"), s, "e_employee_id", "s_employee_id")
     return out.select(F.col("e_employee_id").alias("employee_id"), "first_name", "joining_date",
                       "email_address", "recruitment_id", "dept_name", "designation", "salary_id",
                       *PAY_COMPONENTS)

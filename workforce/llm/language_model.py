@@ -71,6 +71,17 @@ def part_starts(keys: np.ndarray, parts: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
 
 
+def pack_sorted(keys: np.ndarray) -> bytes:
+    """Sorted hashes as their differences, byte place by byte place: the high ones are mostly zero,
+    which the compression of shuffled data makes use of."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.cumsum(steps, dtype=np.uint64)
+
+
 def in_blocks(docs: DataFrame, learn: Column) -> DataFrame:
     """(block, doc_id, learn, tune, text): each slice of the table as it is read makes two blocks.
 
@@ -108,13 +119,13 @@ def count_ngrams(blocks: DataFrame, order: int, parts: int) -> DataFrame:
             for part in np.flatnonzero(np.diff(edges)):
                 own = slice(edges[part], edges[part + 1])
                 for name, value in zip(out, (part, n, rows["block"][0].as_py(), rows["tune"][0].as_py(),
-                                             keys[own].tobytes(), counts[own].tobytes())):
+                                             pack_sorted(keys[own]), counts[own].tobytes())):
                     out[name].append(value)
         return pa.table(out, schema=pa.schema([("part", pa.int32()), ("n", pa.int32()), ("block", pa.int64()),
                                                ("tune", pa.bool_()), ("keys", pa.binary()), ("counts", pa.binary())]))
 
     def add_up(table: pa.Table) -> pa.Table:
-        packets = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
+        packets = [unpack_sorted(k) for k in table["keys"].to_pylist()]
         counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).astype(np.int64)
         sizes = np.array([len(p) for p in packets])
         tuning = np.repeat(table["tune"].to_numpy(), sizes)

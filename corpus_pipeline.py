@@ -41,7 +41,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, without strings of 400 bytes that also stand elsewhere; n_chars is counted anew."""
+    """All documents, without what also stands elsewhere; n_chars is counted anew.
+
+    Passages of over 50 words are cut out, and strings of 400 bytes whatever their words.
+    """
     cut = repeats.documents_without_repeats(docs)
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 

@@ -1,11 +1,13 @@
 """Removed bytes against every string looked up in plain Python."""
 
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tests.llm.rows import frame, odd_documents, prose, row
+from workforce.llm.passages import find_passages
 from workforce.llm.repeats import documents_without_repeats, find_repeats, remove_repeats
 from workforce.llm.tables import whole_text
 
@@ -50,5 +52,28 @@ def test_documents_keep_their_columns(spark):
     assert [r.text for r in cut.where("doc_id = 100").collect()] == [None]
 
 
+def test_passages_of_over_50_words_are_cut(spark):
+    rnd = random.Random(4)
+    words = lambda n: [f"{rnd.choice('abcdefgh')}{rnd.choice('aeiou')}" for _ in range(n)]
+    long, short = words(51), words(50)
+    around = [[prose(rnd, 30) for _ in range(2)] for _ in range(5)]
+    middles = [" ".join(long), " ".join(long).capitalize() + ".", "\n".join(long), " ".join(short), " ".join(short)]
+    docs = [row(i, f"{a} é{i} {middle} {i} {b}") for i, ((a, b), middle) in enumerate(zip(around, middles))]
+    texts = {r.doc_id: r.text for r in documents_without_repeats(frame(spark, docs)).collect()}
+    assert [texts[i] for i in range(3)] == [f"{a} é{i}  {i} {b}" for i, (a, b) in enumerate(around[:3])]
+    assert [texts[i] for i in (3, 4)] == [docs[3][1], docs[4][1]]
+
+
+def test_passages_against_every_run_of_words(spark):
+    docs = [(i, d[1]) for i, d in enumerate(passages()) if d[1] and len(d[1]) < 8_000]
+    plain = {i: [(re.sub(r"[\W_]+", "", m[0].lower()), *m.span()) for m in re.finditer(r"[^ \t-\r]+", text)] for i, text in docs}
+    plain = {i: [w for w in found if w[0]] for i, found in plain.items()}
+    runs = [(tuple(w[0] for w in found[k:k + 51]), i, found[k][1], found[k + 50][2]) for i, found in plain.items() for k in range(len(found) - 50)]
+    seen = Counter(r[0] for r in runs)
+    expected = {(i, at) for run, i, a, b in runs if seen[run] > 1 for at in range(a, b)}
+    keyed = spark.createDataFrame(docs, "key long, text string")
+    assert expected and {(r.key, at) for r in find_passages(keyed).collect() for at in range(r.start, r.start + r.size)} == expected
+
+
 def test_empty_table(spark):
     assert remove_repeats(frame(spark, [])).collect() == []

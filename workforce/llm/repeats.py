@@ -20,8 +20,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from workforce.llm.passages import WORDS, find_passages
 from workforce.llm.tables import bounded_batches, whole_text
-from workforce.llm.words import mix, slices
+from workforce.llm.words import mix, sliding_least, slices
 from workforce.sources.tables import materialize
 
 LENGTH = 400
@@ -42,16 +43,6 @@ def anchor_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return value
 
 
-def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
-    """Least of every ``width`` neighbouring values, from the running least of blocks that long."""
-    blocks = np.full(-(-len(values) // width) * width, np.uint64(2**64 - 1))
-    blocks[:len(values)] = values
-    blocks = blocks.reshape(-1, width)
-    after = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    before = np.minimum.accumulate(blocks, axis=1).ravel()
-    return np.minimum(after[:len(values) - width + 1], before[width - 1:len(values)])
-
-
 def find_pieces(text: bytes, length: int, anchor: int) -> Iterator[tuple[np.ndarray, ...]]:
     """(anchor hash, hash of the piece, first start, number of starts, bytes up to the anchor).
 
@@ -180,10 +171,17 @@ def cut_out(data: bytes, runs: list[dict] | None, length: int) -> tuple[bytes, l
     return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])), spans
 
 
-def with_runs(docs: DataFrame, length: int) -> DataFrame:
-    """The documents with all columns and ``_repeats``, the runs found in each text."""
+def with_runs(docs: DataFrame, length: int, words: int | None = None) -> DataFrame:
+    """The documents with all columns and ``_repeats``, the runs found in each text.
+
+    With ``words``, repeated passages of that many words are runs too, however few bytes they have:
+    one of n bytes counts as n - length + 1 starts, which can be below 1.
+    """
     keyed = docs.withColumn("_repeat_key", F.xxhash64("doc_id", "text"))
     runs = find_repeats(keyed.select(F.col("_repeat_key").alias("key"), whole_text().cast("binary").alias("data")), length)
+    if words:
+        passages = find_passages(keyed.select(F.col("_repeat_key").alias("key"), whole_text().alias("text")), words)
+        runs = runs.union(passages.select("key", "start", F.col("size") - length + 1))
     found = materialize(runs.groupBy(F.col("key").alias("_repeat_key")).agg(
         F.collect_set(F.struct("start", "starts")).alias("_repeats")), "repeat-runs")
     return keyed.join(found, "_repeat_key", "left").drop("_repeat_key")
@@ -213,9 +211,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         cut, "doc_id long, n_bytes long, spans array<struct<from: long, to: long>>, kept binary")
 
 
-def documents_without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """The documents with all their columns, the repeated strings cut out of ``text``.
+def documents_without_repeats(docs: DataFrame, length: int = LENGTH, words: int = WORDS) -> DataFrame:
+    """The documents with all their columns, what is repeated cut out of ``text``.
 
+    That is every string of ``length`` bytes, and every passage of ``words`` words, that also stands
+    elsewhere. The first finds long strings with few blanks, the second passages of short words.
     Characters of which only some bytes are left go as well. Texts without repeats, null ones
     included, stay as they are.
     """
@@ -228,4 +228,4 @@ def documents_without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFram
             place = rows.schema.get_field_index("text")
             yield rows.set_column(place, "text", pa.array(texts, rows["text"].type)).drop_columns(["_repeats"])
 
-    return with_runs(docs, length).select(*docs.columns, "_repeats").mapInArrow(cut, docs.schema)
+    return with_runs(docs, length, words).select(*docs.columns, "_repeats").mapInArrow(cut, docs.schema)

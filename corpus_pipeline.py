@@ -5,7 +5,8 @@ and returns them with their columns; the last returns token ids. ``run`` writes
 as Parquet to the session's shared checkpoint folder and reads it back for the next, so a lost
 executor or a rerun repeats one stage at most.
 
-Documents are told apart by doc_id. Extra columns pass through; null texts count as empty; an empty
+Documents are told apart by a key that the first stage gives them, so a doc_id may be missing or
+shared by different texts. Extra columns pass through; null texts count as empty; an empty
 table gives an empty result in every stage.
 """
 
@@ -24,20 +25,38 @@ from workforce.llm.tokens import encode_documents
 from workforce.sources.tables import materialize
 
 
+KEY = "_document_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key of doc_id and text as they were at first, which only equal rows share."""
+    return docs if KEY in docs.columns else docs.withColumn(KEY, F.xxhash64(F.col("doc_id").cast("long"), F.col("doc_id").isNull(), "text"))
+
+
+def by_key(docs: DataFrame) -> DataFrame:
+    """The texts with their keys as doc_id."""
+    return docs.select(F.col(KEY).alias("doc_id"), "text")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents drawn as like those labelled good. Null, empty and wordless texts go."""
-    drawn = resample(docs, good_documents(spark, root)).where("selected").select(F.col("doc_id").alias("_drawn"))
-    return docs.join(drawn, docs["doc_id"].eqNullSafe(drawn["_drawn"]), "left_semi")
+    docs = keyed(docs)
+    good = docs.join(good_documents(spark, root), "doc_id", "left_semi").select(F.col(KEY).alias("doc_id"))
+    drawn = resample(by_key(docs), good).where("selected").select(F.col("doc_id").alias(KEY))
+    return docs.join(drawn, KEY, "left_semi").select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest doc_id of each class of near-duplicates.
 
-    Of rows that repeat a doc_id one stays. Documents without a doc_id stay once for each text.
+    One without a doc_id stays only if its whole class has none. Of equal rows one stays.
     """
-    first = near_duplicate_classes(docs).where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    named = docs.join(materialize(first.distinct(), "first-of-class"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where(F.col("doc_id").isNull()).dropDuplicates(["text"]))
+    docs = keyed(docs)
+    classes = near_duplicate_classes(by_key(docs)).select(F.col("doc_id").alias(KEY), "class_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", KEY)
+    first = (docs.select("doc_id", KEY).join(materialize(classes, "document-classes"), KEY)
+             .groupBy("class_id").agg(F.min(order)[KEY].alias(KEY)).select(KEY))
+    return docs.join(materialize(first, "first-of-class"), KEY, "left_semi").dropDuplicates([KEY]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -50,9 +69,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents that hold no benchmark item. Documents without a doc_id stay."""
-    leaks = materialize(find_leaks(docs, read_corpus(spark, root, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold no benchmark item."""
+    docs = keyed(docs)
+    leaks = find_leaks(by_key(docs), read_corpus(spark, root, "benchmark")).select(F.col("doc_id").alias(KEY)).distinct()
+    return docs.join(materialize(leaks, "leaks"), KEY, "left_anti").select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

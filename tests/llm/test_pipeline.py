@@ -18,3 +18,19 @@ def test_stages(spark, tmp_path):
     assert {d[0] for d in clean} <= set(got)
     assert not {20_000, 20_001, 100, 101, 102, 103, 105, 106} & set(got)
     assert len([i for i in got if i is not None]) == len({i for i in got if i is not None})
+
+
+def test_missing_and_shared_ids(spark, tmp_path):
+    rnd = random.Random(3)
+    item = " ".join(f"q{rnd.randrange(10**6)}" for _ in range(30))
+    text = [prose(rnd, 80) for _ in range(4)]
+    docs = [row(None, text[0]), row(None, f"{text[0]} end"), row(None, f"{text[1]} {item}"), row(7, text[2]), row(7, text[3]), row(7, text[3])]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([(7, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([*docs, row(None, "?!")], SCHEMA)
+    good = corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path))
+    assert "?!" not in [r.text for r in good.collect()]
+    single = corpus_pipeline.keep_one_of_near_duplicates(spark, docs.where("text <> '?!'"), str(tmp_path))
+    left = [(r.doc_id, r.text) for r in corpus_pipeline.drop_benchmark_leaks(spark, single, str(tmp_path)).collect()]
+    assert sorted(i or 0 for i, _ in left) == [0, 7, 7]
+    assert {t for i, t in left if i} == {text[2], text[3]}

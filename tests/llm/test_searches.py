@@ -69,6 +69,16 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in predict_languages(df, nothing).collect()} == {"und"}
 
 
+def test_languages_of_long_texts_only_are_learned(spark):
+    rnd = random.Random(6)
+    docs = [row(i, prose(rnd, 40), "en") for i in range(300)]
+    docs += [row(1_000 + i, f"{prose(rnd, 60, 'fr')} " * 80, "fr") for i in range(300)]
+    assert min(len(d[1]) for d in docs[300:]) > 20_000
+    df = frame(spark, docs)
+    got = predict_languages(df, learn_languages(df, F.lit(True))).where("doc_id >= 1000").collect()
+    assert [r.lang_pred for r in got] == ["fr"] * 300
+
+
 def test_resampling_drops_what_the_target_never_says(spark):
     rnd = random.Random(6)
     good = [row(i, prose(rnd, 60)) for i in range(300)]

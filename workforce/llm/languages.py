@@ -135,11 +135,15 @@ def learn_languages(docs: DataFrame, learn: Column, texts_per_language: int = 1_
                     max_chars: int = 20_000) -> LanguageModel:
     """Fit on rows where ``learn`` holds and text and lang are not null.
 
-    The sample is bounded: for each language the ``texts_per_language`` texts of at most
-    ``max_chars`` characters whose doc_id hashes lowest.
+    The sample is bounded: for each language the ``texts_per_language`` texts whose doc_id hashes
+    lowest. Of a text of more than ``max_chars`` characters an excerpt that long is taken, from a
+    place drawn by its doc_id.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text")
-    rows = (docs.where(learn & F.col("lang").isNotNull() & (F.char_length("text").between(1, max_chars)))
+    spare = F.greatest(F.lit(0), F.char_length("text") - max_chars)
+    start = F.pmod(F.xxhash64("doc_id", F.lit(1)), spare + 1).cast("int") + 1
+    rows = (docs.where(learn & F.col("lang").isNotNull() & (F.char_length("text") > 0))
+            .select("doc_id", "lang", F.substring("text", start, F.lit(max_chars)).alias("text"))
             .select("lang", "text", F.row_number().over(order).alias("place"), F.xxhash64("doc_id").alias("shuffle"))
             .where(F.col("place") <= texts_per_language).orderBy("shuffle", "text").collect())
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])

@@ -1,8 +1,13 @@
-"""The corpus operators applied to the tables under a folder, one function (spark, root) each."""
+"""The corpus operators applied to the tables under a folder, one function (spark, root) each.
+
+The last ones, on periodic runs and conversations, take the rows themselves.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workforce.llm.decontamination import find_leaks
@@ -10,8 +15,11 @@ from workforce.llm.language_model import score_texts
 from workforce.llm.languages import learn_languages, predict_languages
 from workforce.llm.licences import scan_licences
 from workforce.llm.near_duplicates import near_duplicate_classes
+from workforce.llm.periodic_runs import periodic_runs
+from workforce.llm.prefix_tries import digest_end_lists, prefix_trie
 from workforce.llm.quality import resample
 from workforce.llm.repeats import remove_repeats
+from workforce.llm.reply_trees import ChatTemplate, format_branches
 from workforce.llm.sharding import shard_by_size
 from workforce.llm.tables import read_corpus
 from workforce.llm.tokens import decode_documents, encode_documents
@@ -88,3 +96,49 @@ def document_remainders(spark: SparkSession, root: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Of every document: number of periodic runs, the one that repeats most, digests of all and of the rest.
+
+    Among runs of equal length / period the first counts, then the one with the shorter period.
+    """
+    found = periodic_runs(docs)
+    # Whole repeats and the part of one that follows, which are exact for periods up to 2**26 words.
+    most = F.array_max(F.transform("runs", lambda r: F.struct(
+        F.floor(r.length / r.period), (r.length % r.period) / r.period, -r.start, -r.period, r.length.alias("length"), r.alias("run"))))["run"]
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))), "")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), most.alias("most"), listed.alias("listed"), "collapsed").select(
+        "doc_id", "n_runs", "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2("listed", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def as_replies(conversations: DataFrame) -> DataFrame:
+    """Stored conversations as reply trees of one branch: each row answers the one before it.
+
+    Rows follow one another by turn, null first, and rows of one turn by role and text.
+    """
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    return conversations.select(F.col("conv_id").alias("tree_id"), F.row_number().over(order).alias("message_id"), "role", "text").select(
+        "*", (F.col("message_id") - 1).alias("parent_id"), F.lit(0).alias("score"))
+
+
+def conversation_summaries(conversations: DataFrame) -> DataFrame:
+    """Every conversation formatted for training, and what can be read back from that: digests and sizes."""
+    template = ChatTemplate()
+    chats = format_branches(as_replies(conversations), template=template)
+    read = chats.select(F.col("tree_id").alias("conv_id"), F.array_join("segments.text", "").alias("formatted"), template.read_learned(F.col("segments")).alias("learned"))
+    return read.select(
+        "conv_id", F.regexp_count("formatted", F.lit(re.escape(template.end))).cast("long").alias("n_turns"),
+        F.sha2(template.read_turns(F.col("formatted")), 256).alias("turns_sha256"),
+        F.char_length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def shared_beginnings(conversations: DataFrame) -> DataFrame:
+    """The prefix trie of conversations given as conv_id and turns, with digests of what ends at each node."""
+    nodes, ends = prefix_trie(conversations)
+    return nodes.join(digest_end_lists(ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))

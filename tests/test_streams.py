@@ -40,9 +40,8 @@ class Crash(RuntimeError):
     pass
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 20])
-def test_change_stream_survives_a_crash(spark, monkeypatch, snapshot_every):
-    monkeypatch.setattr(C, "SNAPSHOT_EVERY", snapshot_every)
+@pytest.mark.parametrize("bucket_ids", [7, 1 << 20])
+def test_change_stream_survives_a_crash(spark, bucket_ids):
     start_df, rec_df, log_df = _frames(spark, 11)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _arrivals(log_df, f"{work}/in")
@@ -64,13 +63,13 @@ def test_change_stream_survives_a_crash(spark, monkeypatch, snapshot_every):
     C.ChangeStreamProcessor.__call__ = flaky
     try:
         q = C.start_change_stream(spark, f"{work}/in", start_df, rec_df, 1100, f"{work}/out",
-                                  f"{work}/chk", AS_OF, files_per_batch=1)
+                                  f"{work}/chk", AS_OF, files_per_batch=1, bucket_ids=bucket_ids)
         with pytest.raises(Exception):
             q.awaitTermination()
     finally:
         C.ChangeStreamProcessor.__call__ = original
     q = C.start_change_stream(spark, f"{work}/in", start_df, rec_df, 1100, f"{work}/out",
-                              f"{work}/chk", AS_OF, files_per_batch=1)
+                              f"{work}/chk", AS_OF, files_per_batch=1, bucket_ids=bucket_ids)
     q.awaitTermination()
 
     audit = C.audit_table(spark, f"{work}/out").drop("audit_timestamp")

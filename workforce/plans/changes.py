@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from workforce.operators import changes as X
 from workforce.operators import integrity as I
 from workforce.operators.reports import payroll_roster
+from workforce.operators.staff_buckets import apply_to_buckets, lay_out_staff
 from workforce.schemas import BUSINESS_TABLES, EMPLOYEE_COLUMNS
 from workforce.session import checkpoint_location, new_output_root
 from workforce.sources import load_tables, read_table, unique_by_key, write_table
@@ -365,19 +366,24 @@ def successive_change_runs(spark: SparkSession, root: str, cuts: list[int] | Non
 
     ``cuts`` are ascending change_ids, each the last that a run takes; a final run takes the rest.
     By default there is one, half the largest change_id. Returns the audit table, with the number
-    of the run that added each row.
+    of the run that added each row. The tables lie in buckets of neighbouring ids, and each run rewrites
+    only those that its requests reach.
     """
-    changes = _t(spark, root, "employee_changes")
+    tables = load_tables(spark, root, *BUSINESS_TABLES, "employee_changes")
+    changes = tables["employee_changes"]
     if cuts is None:
         cuts = [(changes.agg(F.max("change_id")).first()[0] or 0) // 2]
     out = new_output_root(spark, "successive-runs")
-    audit_table, start, last_id, audit = audit_table or f"{out}/employee_audit.parquet", None, None, None
+    accepted, _ = I.validate_tables(tables, only=["employees"])
+    staff = lay_out_staff(accepted["employees"], tables["recruitment_info"], unique_by_key(tables["salary_sheet"], "salary_id"),
+                          largest_employee_id(tables["employees"]), f"{out}/start")
+    audit = None
     for run, (low, high) in enumerate(zip([None, *cuts], [*cuts, None]), 1):
         part = changes if low is None else changes.where(F.col("change_id") > low)
         part = part if high is None else part.where(F.col("change_id") <= high)
-        done = run_employee_changes(spark, root, last_id, start=start, changes=part, audit_table=audit_table,
-                                    run=run, out_root=f"{out}/run-{run}")
-        start, last_id, audit = {"employees": done.employees, "salary_sheet": done.salary_sheet}, done.last_id, done.audit
+        staff, result = apply_to_buckets(staff, part, f"{out}/run-{run}")
+        rows = X.stamp_audit(result.audit, default_as_of(part))
+        audit = append_audit(spark, rows.select(F.lit(run).alias("run"), *rows.columns), audit_table or f"{out}/employee_audit.parquet")
     return audit
 
 

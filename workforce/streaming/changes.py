@@ -1,118 +1,77 @@
 """Streaming application of change requests: audit trail and current staff table.
 
 Each micro-batch holds requests in arrival (change_id) order. The batch drops change_ids seen in
-earlier batches, applies the rest with ``apply_changes`` to the rows of the staff ids it names,
-and writes three outputs: the new images of those ids (upserts), the ids it deleted
-(tombstones) and its audit rows. The current staff table is the starting table overlaid with all
-upserts and tombstones, latest batch first; only the rows a batch touches are read and written.
+earlier batches and applies the rest to the staff table, which is kept in buckets of neighbouring ids:
+only the buckets whose staff the requests name are read and written. Where all buckets lie after a
+batch stands in its commit, so the next batch reads that one commit, however long the stream has run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from workforce.operators import changes as X
+from workforce.operators.staff_buckets import StaffTables, apply_to_buckets, lay_out_staff
 from workforce.schemas import AUDIT_SCHEMA, EMPLOYEE_COLUMNS, SCHEMAS
 from workforce.sources import unique_by_key
+from workforce.sources.buckets import BUCKET_IDS, BucketedTable
 from workforce.sources.tables import materialize
 from workforce.streaming.ledger import BatchLedger
 
 
-SNAPSHOT_EVERY = 20
-
-
-def _latest_snapshot(ledger: BatchLedger, before: int | None) -> int | None:
-    commits = ledger._commits(before)
-    if commits is None or "snapshot" not in commits.columns:
-        return None
-    return commits.where(F.col("snapshot").isNotNull()).agg(F.max("snapshot")).first()[0]
-
-
-def current_employees(start: DataFrame, ledger: BatchLedger, before: int | None = None) -> DataFrame:
-    """The staff table after committed batches: the latest snapshot (or the starting rows)
-    overlaid with later upserts and tombstones, latest batch winning."""
-    snap = _latest_snapshot(ledger, before)
-    if snap is not None:
-        start = ledger.committed("snapshot").where(F.col("batch_id") == snap).drop("batch_id")
-    base = start.select(*EMPLOYEE_COLUMNS).withColumn("batch_id", F.lit(-1).cast("int")) \
-        .withColumn("_deleted", F.lit(False))
-    ups = ledger.committed("upserts", before)
-    dels = ledger.committed("deletes", before)
-    if snap is not None:
-        ups = ups.where(F.col("batch_id") > snap) if ups is not None else None
-        dels = dels.where(F.col("batch_id") > snap) if dels is not None else None
-    rows = base
-    if ups is not None:
-        rows = rows.unionByName(ups.select(*EMPLOYEE_COLUMNS, F.col("batch_id").cast("int"),
-                                           F.lit(False).alias("_deleted")))
-    if dels is not None:
-        blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["employees"].fields[1:]]
-        rows = rows.unionByName(dels.select("employee_id", *blank, F.col("batch_id").cast("int"),
-                                            F.lit(True).alias("_deleted")))
-    if ups is None and dels is None:
-        return start.select(*EMPLOYEE_COLUMNS)
-    latest = rows.groupBy("employee_id").agg(
-        F.max_by(F.struct(*EMPLOYEE_COLUMNS[1:], "_deleted"), F.col("batch_id")).alias("_r"))
-    return latest.where(~F.col("_r._deleted")).select(
-        "employee_id", *[F.col("_r." + c).alias(c) for c in EMPLOYEE_COLUMNS[1:]])
-
-
 class ChangeStreamProcessor:
     """foreachBatch function applying requests batch by batch with idempotent outputs."""
 
     def __init__(self, spark: SparkSession, start: DataFrame, postings: DataFrame, last_id: int,
-                 work: str, as_of: dt.datetime, view: bool = False):
+                 work: str, as_of: dt.datetime, view: bool = False, bucket_ids: int = BUCKET_IDS):
         self.ledger = BatchLedger(spark, work)
         self.start, self.postings, self.first_last_id = start, postings, last_id
-        self.as_of, self.view = as_of, view
+        self.as_of, self.view, self.bucket_ids = as_of, view, bucket_ids
+
+    def state_before(self, batch_id: int) -> tuple[StaffTables, BucketedTable]:
+        """The staff tables and the change_ids seen, as the batch before left them."""
+        if done := self.ledger.last_commit(batch_id):
+            return StaffTables.from_json(done["staff"]), seen_from_json(done["seen"])
+        path = self.ledger.path("start", batch_id)
+        return lay_out_staff(self.start, self.postings, None, self.first_last_id, path, self.bucket_ids), seen_from_json("{}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         led = self.ledger
         led.begin(batch_id)
+        staff, seen = self.state_before(batch_id)
         reqs = materialize(unique_by_key(batch, "change_id"), "batch")
-        seen = led.seen_in_range(reqs, batch_id)
-        if seen is not None:
-            reqs = reqs.join(seen, "change_id", "left_anti")
-        prev = led.last_commit(batch_id)
-        last_id = prev["last_id"] if prev else self.first_last_id
-        touched = reqs.select("employee_id").where(F.col("employee_id").isNotNull()).distinct()
-        base = current_employees(self.start, led, batch_id).join(touched, "employee_id", "left_semi")
-        result = X.apply_changes(base, self.postings, reqs, last_id, self.view)
-        audit = X.stamp_audit(result.audit, self.as_of)
-        led.write("audit", batch_id, audit)
-        led.write("upserts", batch_id, result.employees)
+        reached = seen.buckets_named(reqs.select("change_id"))
+        known = seen.read(led.spark, reached)
+        reqs = materialize(reqs.join(known, "change_id", "left_anti").select(*batch.columns), "new-requests")
+        staff, result = apply_to_buckets(staff, reqs, led.path("staff", batch_id), self.view)
+        led.write("audit", batch_id, X.stamp_audit(result.audit, self.as_of))
         led.write("deletes", batch_id, result.deaths.select("employee_id"))
         led.write("rejected", batch_id, result.rejected)
-        led.write("seen", batch_id, reqs.select("change_id"))
-        inserted = led.spark.read.parquet(led.path("audit", batch_id)) \
-            .where(F.col("audit_action") == X.AUDIT_INSERT).count()
-        snapshot = None
-        if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
-            # Fold the overlay into a full table now and then, so later batches read one snapshot
-            # plus a bounded number of overlays.
-            full = current_employees(self.start, led, batch_id)
-            rows = full.join(result.deaths.select("employee_id"), "employee_id", "left_anti") \
-                .join(result.employees.select("employee_id"), "employee_id", "left_anti") \
-                .unionByName(result.employees)
-            led.write("snapshot", batch_id, rows)
-            snapshot = batch_id
-        led.commit(batch_id, "last_id long, snapshot long", (int(last_id + inserted), snapshot))
+        seen = seen.replace(known.union(reqs.select("change_id")), reached, led.path("seen", batch_id))
+        led.commit(batch_id, "staff string, seen string", (staff.to_json(), json.dumps(seen.folders)))
+
+
+def seen_from_json(folders: str) -> BucketedTable:
+    """The table of seen change_ids whose folders a commit names."""
+    return BucketedTable(StructType([SCHEMAS["employee_changes"]["change_id"]]), "change_id", BUCKET_IDS,
+                         {int(b): f for b, f in json.loads(folders).items()})
 
 
 def start_change_stream(spark: SparkSession, source_dir: str, start: DataFrame, postings: DataFrame,
                         last_id: int, work: str, checkpoint: str, as_of: dt.datetime,
                         view: bool = False, files_per_batch: int | None = None,
-                        available_now: bool = True):
+                        available_now: bool = True, bucket_ids: int = BUCKET_IDS):
     """Start the stream over ``source_dir``; returns the StreamingQuery."""
     reader = spark.readStream.schema(SCHEMAS["employee_changes"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source_dir)
     writer = (stream.writeStream.foreachBatch(
-        ChangeStreamProcessor(spark, start, postings, last_id, work, as_of, view))
+        ChangeStreamProcessor(spark, start, postings, last_id, work, as_of, view, bucket_ids))
         .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -124,7 +83,9 @@ def audit_table(spark: SparkSession, work: str) -> DataFrame:
 
 
 def employees_table(spark: SparkSession, start: DataFrame, work: str) -> DataFrame:
-    return current_employees(start, BatchLedger(spark, work))
+    """The staff table after all committed batches; the starting rows if there is none."""
+    done = BatchLedger(spark, work).last_commit()
+    return StaffTables.from_json(done["staff"]).employees.read(spark) if done else start.select(*EMPLOYEE_COLUMNS)
 
 
 def salary_table(sal: DataFrame, work: str) -> DataFrame:

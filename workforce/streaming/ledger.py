@@ -59,11 +59,18 @@ class BatchLedger:
         latest = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
         return commits.join(latest, ["batch_id", "attempt"], "left_semi")
 
-    def last_commit(self, before: int) -> dict | None:
-        commits = self._commits(before)
+    def last_commit(self, before: int | None = None) -> dict | None:
+        """The newest commit, or the newest of the batches before ``before``.
+
+        Batches are numbered without gaps, so for a given batch only the one before it is read.
+        """
+        if before == 0:
+            return None
+        commits = self._read("_commits" if before is None else f"_commits/batch_id={before - 1}")
         if commits is None:
             return None
-        row = commits.orderBy(F.col("batch_id").desc()).limit(1).collect()
+        order = [F.col(c).desc() for c in ("batch_id", "attempt") if c in commits.columns]
+        row = commits.orderBy(*order).limit(1).collect()
         return row[0].asDict() if row else None
 
     def seen_in_range(self, batch: DataFrame, before: int, key: str = "change_id") -> DataFrame | None:

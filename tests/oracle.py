@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["departments", "designations", "job_locations", "employees", "recruitment_info",
-          "salary_sheet", "employee_changes"]
+          "salary_sheet", "employee_changes", "events"]
 
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

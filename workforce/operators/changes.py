@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from workforce.functions.dates import ntz_literal, parse_request_date
 from workforce.functions.text import email_ok, mobile_ok, text_key, text_length
-from workforce.operators.ordinals import consecutive_ids, number_rows
+from workforce.operators.ordinals import consecutive_ids, number_rows, prefix_max
 from workforce.schemas import (AUDIT_DELETE, AUDIT_INSERT, AUDIT_UPDATE, EMPLOYEE_COLUMNS,
                                LOAD_LENGTHS)
 from workforce.sources import distinct_rows, unique_by_key
@@ -222,6 +222,24 @@ def history_versions(result: ChangeResult) -> DataFrame:
                       F.col("to_change_id").isNull().alias("is_current"))
 
 
+def answer_selects(result: ChangeResult, changes: DataFrame) -> DataFrame:
+    """The staff record that each select request named, as it stood when the request arrived.
+
+    Every state of a record is put in change_id order with the requests on its id; the latest state before
+    a request is a running maximum, which stays spread over tasks for an id that very many requests name.
+    """
+    versions = history_versions(result)
+    state = lambda at, found, *fields: F.struct(at.alias("at"), found.alias("found"), *fields)
+    starts = versions.select("employee_id", F.col("from_change_id").alias("change_id"),
+                             state(F.col("from_change_id"), F.lit(True), *INSERT_FIELDS).alias("state"))
+    blank = [F.lit(None).cast(versions.schema[c].dataType).alias(c) for c in INSERT_FIELDS]
+    ends = result.deaths.select("employee_id", F.col("_death").alias("change_id"), state(F.col("_death"), F.lit(False), *blank).alias("state"))
+    asked = acting_requests(changes.select("change_id", "table_name", "op", "employee_id"), ("select",)).where("employee_id IS NOT NULL")
+    asked = asked.select("employee_id", "change_id", F.lit(None).cast(ends.schema["state"].dataType).alias("state"))
+    seen = prefix_max(starts.union(ends).union(asked).withColumn("asks", F.col("state").isNull()), ["change_id"], "state", "last", ["employee_id"])
+    return seen.where("asks").select("change_id", "employee_id", F.coalesce("last.found", F.lit(False)).alias("found"), *[F.col(f"last.{c}") for c in INSERT_FIELDS])
+
+
 def merge_history(history: DataFrame, run: DataFrame) -> DataFrame:
     """Merge a later run's versions into an existing history table.
 

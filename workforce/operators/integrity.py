@@ -93,19 +93,25 @@ def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
 def check_foreign_keys(tables: dict[str, DataFrame], parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Orphan references: child values (not NULL) that no parent row has.
 
-    ``parents`` overrides the parent tables (the load passes its accepted rows).
+    ``parents`` overrides the parent tables (the load passes its accepted rows). Missing ids are found
+    among the distinct references first; child rows are looked up only by those.
     """
     parents = parents or tables
-    frames = []
+    named = []
     for child, col, parent, pcol in FOREIGN_KEYS:
-        refs = (tables[child].select(F.col(KEY[child]).alias("row_key"),
-                                     F.col(col).alias("missing_value"))
-                .where(F.col("missing_value").isNotNull()))
-        ids = parents[parent].select(F.col(pcol).alias("missing_value")).distinct()
-        frames.append(refs.join(ids, "missing_value", "left_anti")
-                      .select(F.lit(child).alias("child_table"), "row_key",
-                              F.lit(col).alias("column_name"), "missing_value"))
-    return _union(frames).distinct()
+        ids = tables[child].select(F.col(col).alias("missing_value")).where("missing_value IS NOT NULL").distinct()
+        stored = parents[parent].select(F.col(pcol).alias("missing_value"))
+        named.append(ids.join(stored, "missing_value", "left_anti")
+                     .select(F.lit(child).alias("child_table"), F.lit(col).alias("column_name"), "missing_value"))
+    # Written out, so that the joins know its size and can split an id that very many rows name.
+    missing = materialize_df(_union(named), "missing-ids")
+    frames = []
+    for child, col, _, _ in FOREIGN_KEYS:
+        own = missing.where((F.col("child_table") == child) & (F.col("column_name") == col))
+        rows = tables[child].select(F.col(KEY[child]).alias("row_key"), F.col(col).alias("missing_value"))
+        frames.append(rows.join(own, "missing_value").select("child_table", "row_key", "column_name", "missing_value"))
+    # Dealt anew by row, since adaptive execution only splits joins whose order of rows nothing relies on.
+    return _union(frames).repartition("row_key", "missing_value").distinct()
 
 
 def employee_rule_checks(df: DataFrame, columns: list[str] | None = None,
@@ -170,6 +176,7 @@ def validate_tables(tables: dict[str, DataFrame], only: list[str] | None = None,
         wanted |= set(parents)
     if "salary_sheet" in wanted:
         wanted.add("employees")
+    parent_ids: dict[str, DataFrame] = {}
     for t in [x for x in parents + children if x in wanted]:
         key = KEY[t]
         cols = tables[t].columns
@@ -177,7 +184,9 @@ def validate_tables(tables: dict[str, DataFrame], only: list[str] | None = None,
         checks = row_rules(t, rows)
         for _, col, parent, pcol in [fk for fk in FOREIGN_KEYS if fk[0] == t]:
             # Written out, so that the join can split a parent that very many rows name.
-            ids = keep(accepted[parent].select(F.col(pcol).alias(f"_fk_{col}")).distinct())
+            if parent not in parent_ids:
+                parent_ids[parent] = keep(accepted[parent].select(pcol).distinct())
+            ids = parent_ids[parent].select(F.col(pcol).alias(f"_fk_{col}"))
             rows = rows.join(ids, rows[col] == ids[f"_fk_{col}"], "left")
             checks.append(("foreign_key", F.col(col).isNotNull() & F.col(f"_fk_{col}").isNull()))
         flags = [F.max(F.coalesce(cond, F.lit(False)).cast("int")).alias(f"_rule{i}")

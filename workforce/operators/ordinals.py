@@ -20,6 +20,8 @@ from workforce.sources.tables import materialize
 
 _BUCKET = "_ord_bucket"
 _LOCAL = "_ord_local"
+BUCKET_BYTES = 64 << 20      # of compressed columns
+
 
 def _null_safe_on(left: str, right: str, cols: list[str]) -> Column:
     """Join condition on equal columns of two aliased frames, NULL matching NULL."""
@@ -28,9 +30,19 @@ def _null_safe_on(left: str, right: str, cols: list[str]) -> Column:
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
+    """Buckets of near ``BUCKET_BYTES`` of the stored tables that the rows come from.
+
+    The files' sizes are known from listing them, so nothing is counted. There are never fewer buckets
+    than shuffle partitions.
+    """
     if buckets:
         return buckets
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    session = df.sparkSession
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    # A source of unknown size reports the largest number there is.
+    known = sum(size for size in sizes if size < 1 << 62)
+    return max(int(session.conf.get("spark.sql.shuffle.partitions")), -(-known // BUCKET_BYTES))
 
 
 def number_rows(df: DataFrame, partition_by: list[str], order_by: list[str],

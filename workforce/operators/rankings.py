@@ -8,13 +8,14 @@ partition in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce.functions.text import text_key
-from workforce.operators.ordinals import number_rows, rank_rows
+from workforce.operators.ordinals import rank_rows
 from workforce.schemas import EMPLOYEE_COLUMNS, MONEY
 from workforce.sources import distinct_rows, unique_by_key
 from workforce.sources.tables import materialize
@@ -76,10 +77,37 @@ def joining_date_distribution(emp: DataFrame, kind: str) -> DataFrame:
     return ranked.select("employee_id", "joining_date", "last_name", kind)
 
 
-def _positions(sal: DataFrame, group: str) -> DataFrame:
-    vals = (unique_by_key(sal, "salary_id").where(F.col("basic_salary").isNotNull())
-            .select(group, "salary_id", "basic_salary"))
-    return number_rows(vals, [group], ["basic_salary", "salary_id"], out="_i", size_col="_n")
+def order_statistics(rows: DataFrame, group: str, value: str, rank: Callable[[Column], Column], step: int = 1_000) -> DataFrame:
+    """(group, size, rank, at, next): per group, the values ranked ``rank`` and one further.
+
+    ``rank`` (from 1) is a function of the group's number of values; NULL values have no rank, and a group
+    of only those gets NULLs. Rows are not numbered: they are counted per value, the counts summed over
+    spans of ``step``, and only the span that holds the rank is looked at value by value. So a group with
+    most of the rows is first reduced where its rows lie.
+    """
+    span = F.floor(F.col(value) / step)
+    counts = materialize(rows.groupBy(group, value).agg(F.count("*").alias("copies")).withColumn("span", span), "value-counts")
+    spans = counts.where(F.col(value).isNotNull()).groupBy(group, "span").agg(F.sum("copies").alias("held"))
+    whole = Window.partitionBy(group)
+    spans = spans.select(group, "span", "held", F.sum("held").over(whole.orderBy("span")).alias("last"), F.sum("held").over(whole).alias("size"))
+    spans = spans.withColumn("rank", rank(F.col("size"))).where("last >= rank AND last - held <= rank")
+    c, s = counts.alias("c"), spans.alias("s")
+    near = c.join(s, F.col(f"c.{group}").eqNullSafe(F.col(f"s.{group}")) & (F.col("c.span") == F.col("s.span"))).select(
+        f"c.{group}", f"c.{value}", "copies", "size", "rank",
+        (F.col("last") - F.col("held") + F.sum("copies").over(Window.partitionBy(f"c.{group}", "c.span").orderBy(f"c.{value}"))).alias("up_to"))
+    holds = lambda place: F.max(F.when((F.col("up_to") >= place) & (F.col("up_to") - F.col("copies") < place), F.col(value)))
+    empty = counts.where(F.col(value).isNull()).select(group, value, "copies", *[F.lit(None).cast("long").alias(c) for c in ("size", "rank", "up_to")])
+    # Written out, so that the join with the rows can split a group with very many.
+    return materialize(near.union(empty).groupBy(group).agg(
+        F.max("size").alias("size"), F.max("rank").alias("rank"), holds(F.col("rank")).alias("at"), holds(F.col("rank") + 1).alias("next")), "order-statistics")
+
+
+def _on_pay_rows(sal: DataFrame, group: str, rank: Callable[[Column], Column], value: Column, name: str) -> DataFrame:
+    """Every pay row once, with ``value`` of its group's order statistics; NULL where the group is NULL."""
+    rows = materialize(unique_by_key(sal, "salary_id").select(*dict.fromkeys(["salary_id", "employee_id", "basic_salary", group])), "pay-rows")
+    found = order_statistics(rows, group, "basic_salary", rank).select(
+        F.col(group).alias("_group"), F.when(F.col(group).isNotNull(), value).alias(name))
+    return rows.join(found, F.col(group).eqNullSafe(F.col("_group"))).select("salary_id", "employee_id", "basic_salary", name)
 
 
 def basic_salary_percentile_cont(sal: DataFrame, p: float | Decimal = Decimal("0.4"),
@@ -89,35 +117,13 @@ def basic_salary_percentile_cont(sal: DataFrame, p: float | Decimal = Decimal("0
     With h = (n - 1) p the value is x[floor h + 1] + frac(h) (x[floor h + 2] - x[floor h + 1]),
     computed in exact decimals from the two order statistics, then given as a double.
     """
-    p_lit = F.lit(Decimal(str(p)))
-    pos = _positions(sal, group)
-    h = (F.col("_n") - 1) * p_lit
-    lo = F.floor(h) + 1
-    picked = (pos.withColumn("_lo", lo).withColumn("_frac", h - F.floor(h))
-              .where((F.col("_i") == F.col("_lo")) | (F.col("_i") == F.col("_lo") + 1)))
-    per_group = (picked.groupBy(group).agg(
-        F.max(F.when(F.col("_i") == F.col("_lo"), F.col("basic_salary"))).alias("_xlo"),
-        F.max(F.when(F.col("_i") == F.col("_lo") + 1, F.col("basic_salary"))).alias("_xhi"),
-        F.max("_frac").alias("_frac")))
-    value = F.col("_xlo") + F.col("_frac") * (F.coalesce(F.col("_xhi"), F.col("_xlo")) - F.col("_xlo"))
-    per_group = per_group.select(group, value.cast("double").alias("percentile_cont"))
-    rows = unique_by_key(sal, "salary_id").select("salary_id", "employee_id", "basic_salary")
-    if group != "employee_id":
-        rows = unique_by_key(sal, "salary_id").select("salary_id", "employee_id", "basic_salary", group)
-    return rows.join(per_group, group, "left").select("salary_id", "employee_id", "basic_salary",
-                                                      "percentile_cont")
+    h = (F.col("size") - 1) * F.lit(Decimal(str(p)))
+    value = F.col("at") + (h - F.floor(h)) * (F.coalesce("next", "at") - F.col("at"))
+    return _on_pay_rows(sal, group, lambda n: F.floor((n - 1) * F.lit(Decimal(str(p)))) + 1, value.cast("double"), "percentile_cont")
 
 
 def basic_salary_percentile_disc(sal: DataFrame, p: float | Decimal = Decimal("0.5"),
                                  group: str = "employee_id") -> DataFrame:
     """Smallest stored basic salary whose cumulative share i / n reaches p, per group."""
-    p_lit = F.lit(Decimal(str(p)))
-    pos = _positions(sal, group)
-    target = F.greatest(F.ceil(F.col("_n") * p_lit), F.lit(1))
-    per_group = (pos.where(F.col("_i") == target).groupBy(group)
-                 .agg(F.max("basic_salary").cast(MONEY).alias("percentile_disc")))
-    rows = unique_by_key(sal, "salary_id").select("salary_id", "employee_id", "basic_salary")
-    if group != "employee_id":
-        rows = unique_by_key(sal, "salary_id").select("salary_id", "employee_id", "basic_salary", group)
-    return rows.join(per_group, group, "left").select("salary_id", "employee_id", "basic_salary",
-                                                      "percentile_disc")
+    rank = lambda n: F.greatest(F.ceil(n * F.lit(Decimal(str(p)))), F.lit(1))
+    return _on_pay_rows(sal, group, rank, F.col("at").cast(MONEY), "percentile_disc")

@@ -17,6 +17,7 @@ from workforce.operators.staff_buckets import apply_to_buckets, lay_out_staff
 from workforce.schemas import BUSINESS_TABLES, EMPLOYEE_COLUMNS
 from workforce.session import checkpoint_location, new_output_root
 from workforce.sources import load_tables, read_table, unique_by_key, write_table
+from workforce.sources.tables import materialize
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -230,7 +231,8 @@ def delete_employees(spark: SparkSession, root: str, as_of: dt.datetime | None =
     emp, rec = _t(spark, root, "employees"), _t(spark, root, "recruitment_info")
     sal, changes = _t(spark, root, "salary_sheet"), _t(spark, root, "employee_changes")
     requests = X.delete_requests(changes)
-    outcome = I.restrict_deletes(requests, emp, rec)
+    # Written out, so that the join below can split an id that very many requests name.
+    outcome = materialize(I.restrict_deletes(requests, emp, rec), "delete-outcomes")
     deleted = outcome.where(F.col("outcome") == "allowed").select("employee_id")
     kept_emp, kept_sal = I.cascade_delete(emp.distinct(), unique_by_key(sal, "salary_id"), deleted)
     out = out_root or new_output_root(spark, "delete")
@@ -461,6 +463,24 @@ FROM w
 """
 
 
+def answer_select_requests(spark: SparkSession, root: str, last_id: int | None = None) -> DataFrame:
+    """Each select request with the staff record it named, as it stood at that moment."""
+    tables = load_tables(spark, root, *BUSINESS_TABLES, "employee_changes")
+    accepted, _ = I.validate_tables(tables, only=["employees"])
+    last = largest_employee_id(tables["employees"]) if last_id is None else last_id
+    result = X.apply_changes(accepted["employees"], tables["recruitment_info"], tables["employee_changes"], last)
+    return X.answer_selects(result, tables["employee_changes"])
+
+
+ANSWER_SELECT_REQUESTS_SQL = f"""
+WITH history AS ({EMPLOYEE_HISTORY_VERSIONS_SQL}),
+asked AS (SELECT change_id, employee_id FROM {_KEYED} WHERE tk = 'hrm.employees' AND ok = 'select' AND employee_id IS NOT NULL)
+SELECT a.change_id, a.employee_id, h.employee_id IS NOT NULL AS found, {", ".join("h." + c for c in EMPLOYEE_COLUMNS[1:])}
+FROM asked a LEFT JOIN history h ON h.employee_id = a.employee_id AND coalesce(h.from_change_id, -1) < a.change_id
+     AND (h.to_change_id IS NULL OR h.to_change_id > a.change_id)
+"""
+
+
 def nightly_hr_refresh(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
                        out_root: str | None = None, publish_to: str | None = None) -> DataFrame:
     """Load and validate, apply the change log, audit, rebuild the payroll roster; report counts.

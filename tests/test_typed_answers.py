@@ -14,6 +14,7 @@ from workforce.operators import reports as R
 from workforce.operators import summaries as S
 from workforce.operators import tables as T
 from workforce.operators.counters import counter_runs, issue_numbers
+from workforce.operators.intake import mend_contacts, take_over
 from workforce.operators.payroll import attendance, next_pay_rows
 from workforce.schemas import SCHEMAS
 
@@ -203,3 +204,23 @@ def test_lookups_pass_over_row_groups_without_the_value(spark, tmp_path):
         assert leaves.apply(0).metrics().apply("numOutputRows").value() < 100_000
     assert got(T.look_up(table, "employee_id", 7919 * 5)) == [(5, 1)]
     assert got(T.look_up(table, "employee_id", None)) == []
+
+
+def test_mended_contacts(spark):
+    rows = [(1, "01852111222", "a at b at c"), (2, "+880 01852 111 222 ", "a@b at c"), (3, "1852 111 222", None), (4, "01852-111-222\n", "at home"), (5, "00 01852 111 222", "")]
+    emp = spark.createDataFrame([(i, "F", "L", None, None, None, mobile, email, None) for i, mobile, email in rows], SCHEMAS["employees"])
+    once = mend_contacts(emp)
+    assert got(once, "employee_id", "mobile_no", "email_address") == [
+        (1, "01852 111 222", "a@b at c"), (2, "01852 111 222", "a@b at c"), (3, "1852 111 222", None), (4, "01852 111 222", "at home"), (5, "00 01852 111 222", "")]
+    assert got(mend_contacts(once)) == got(once)
+
+
+def test_another_office_keeps_its_references(office):
+    theirs = {name: rows.distinct() for name, rows in office.items()} | {"employees": office["employees"].distinct().drop("present_address")}
+    added, listed = take_over(theirs, {"employees": 5000, "departments": 200, "designations": 60, "job_locations": 1, "recruitment_info": 3, "salary_sheet": 9})
+    assert got(added["employees"], "employee_id", "first_name", "present_address") == [
+        (5001, "Hasan", "UNKNOWN"), (5002, "khalil ", "UNKNOWN"), (5003, "Mina", "UNKNOWN"), (5004, "Hana", "UNKNOWN")]
+    assert got(added["recruitment_info"]) == [(4, 5001, 201, 61, 2, "Permanent"), (5, 5001, 202, 62, 2, None), (6, 5004, 201, 61, 2, None)]
+    assert got(added["salary_sheet"], "salary_id", "employee_id") == [(10, 5001), (11, 5001), (12, 5002), (13, 5002)]
+    assert got(listed.where("table_name IN ('departments', 'salary_sheet') AND old_id IN (3, 101)")) == [
+        ("departments", 101, 201, None, None, None, None), ("salary_sheet", 3, 12, 5002, None, None, None)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from workforce.operators import integrity as I
 from workforce.operators import quality as Q
+from workforce.operators.intake import mend_contacts
 from workforce.schemas import BUSINESS_TABLES, SCHEMAS
 from workforce.session import new_output_root
 from workforce.sources import load_tables, read_table, unique_by_key, write_table
@@ -290,3 +291,33 @@ SELECT change_id, count(*) AS copies,
                        present_address, permanent_address, mobile_no, email_address, emp_nid)) AS differing
 FROM employee_changes GROUP BY change_id HAVING count(*) >= 2
 """
+
+
+def readmit_rejected_staff(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Mend contact details, load again, and return the staff who are accepted only now.
+
+    Writes the accepted tables, now with these staff and their postings and pay rows, and the rows that
+    stay rejected with their rules.
+    """
+    tables = load_tables(spark, root, *BUSINESS_TABLES)
+    before, _ = I.validate_tables(tables, only=["employees"])
+    after, quarantine = I.validate_tables(tables | {"employees": mend_contacts(tables["employees"])})
+    out = out_root or new_output_root(spark, "readmission")
+    accepted = {name: write_table(df, f"{out}/accepted/{name}.parquet") for name, df in after.items()}
+    write_table(quarantine, f"{out}/quarantine.parquet")
+    back = accepted["employees"].join(before["employees"].select("employee_id"), "employee_id", "left_anti")
+    return write_table(back.select(accepted["employees"].columns), f"{out}/readmitted.parquet")
+
+
+_ACCEPTED_STAFF = f"SELECT DISTINCT * FROM employees WHERE employee_id NOT IN (SELECT row_key FROM ({LOAD_HR_TABLES_SQL}) WHERE table_name = 'employees')"
+_DIGITS = "regexp_replace(regexp_replace(mobile_no, '[^0-9]', '', 'g'), '^880', '')"
+READMIT_REJECTED_STAFF_SQL = f"""
+SELECT * FROM (
+  WITH employees AS (SELECT * REPLACE (
+    CASE WHEN regexp_full_match({_DIGITS}, '01[0-9]{{9}}')
+         THEN regexp_replace({_DIGITS}, '^(.....)(...)(...)$', '\\1 \\2 \\3') ELSE mobile_no END AS mobile_no,
+    CASE WHEN strpos(email_address, '@') = 0 THEN regexp_replace(email_address, ' at ', '@') ELSE email_address END AS email_address)
+    FROM main.employees)
+  {_ACCEPTED_STAFF})
+WHERE employee_id NOT IN (SELECT employee_id FROM ({_ACCEPTED_STAFF}))
+"""

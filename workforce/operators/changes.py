@@ -37,11 +37,14 @@ VIEW_UPDATE_FIELDS = ["mobile_no"]
 INSERT_FIELDS = [c for c in EMPLOYEE_COLUMNS if c != "employee_id"]
 
 
+def keyed_requests(changes: DataFrame) -> DataFrame:
+    """The requests with lower-cased, right-trimmed target and operation keys."""
+    return changes.withColumn("_target", text_key("table_name")).withColumn("_op", text_key("op"))
+
+
 def normalized_requests(changes: DataFrame) -> DataFrame:
-    """One row per change_id with lower-cased, right-trimmed target and operation keys."""
-    return (unique_by_key(changes, "change_id")
-            .withColumn("_target", text_key("table_name"))
-            .withColumn("_op", text_key("op")))
+    """One keyed row per change_id."""
+    return keyed_requests(unique_by_key(changes, "change_id"))
 
 
 def acting_requests(changes: DataFrame, ops: tuple[str, ...] = ACTING_OPS) -> DataFrame:
@@ -94,8 +97,11 @@ def _reason_array(pairs: list[tuple[str, Column]]) -> Column:
 
 
 def request_reasons(changes: DataFrame) -> DataFrame:
-    """(change_id, reason) for every problem of every request, each request judged on its own."""
-    reqs = normalized_requests(changes)
+    """(change_id, reason) for every problem of every request, each request judged on its own.
+
+    Copies of a request have the same problems, so only the short result is rid of repeats.
+    """
+    reqs = keyed_requests(changes)
     op = F.col("_op")
     pairs = [
         ("target", ~F.coalesce(F.col("_target") == TARGET, F.lit(False))),
@@ -103,7 +109,7 @@ def request_reasons(changes: DataFrame) -> DataFrame:
         ("missing_id", op.isin("update", "delete", "select") & F.col("employee_id").isNull()),
         *field_reasons(op),
     ]
-    return (reqs.select("change_id", F.explode(_reason_array(pairs)).alias("reason")))
+    return reqs.select("change_id", F.explode(_reason_array(pairs)).alias("reason")).distinct()
 
 
 def with_faults(reqs: DataFrame, view: bool = False) -> DataFrame:
@@ -326,7 +332,7 @@ def guard_bulk_changes(changes: DataFrame, span_seconds: int = 600, max_rows: in
     Statement sizes come from a grouped count joined back, not a window, so a busy span is counted
     map-side.
     """
-    reqs = acting_requests(changes).select("change_id", "change_ts")
+    reqs = acting_requests(changes.select("change_id", "change_ts", "table_name", "op")).select("change_id", "change_ts")
     ts = F.col("change_ts")
     # Wall-clock seconds since midnight, from the fields of the zone-less time (no zone involved).
     secs = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)

@@ -120,7 +120,7 @@ def change_request_quarantine(spark: SparkSession, root: str, out_root: str | No
     out = out_root or new_output_root(spark, "request-check")
     reasons = write_table(X.request_reasons(changes), f"{out}/quarantine.parquet")
     bad = reasons.select("change_id").distinct()
-    write_table(unique_by_key(changes, "change_id").join(bad, "change_id", "left_anti"),
+    write_table(unique_by_key(changes.join(bad, "change_id", "left_anti"), "change_id"),
                 f"{out}/valid_requests.parquet")
     return reasons
 
@@ -267,7 +267,7 @@ def guard_bulk_changes(spark: SparkSession, root: str, span_minutes: int = 10, m
     decided = write_table(decided, f"{out}/decisions.parquet")
     write_table(decided.where(F.col("decision") == "refused"), f"{out}/refused.parquet")
     allowed = decided.where(F.col("decision") == "allowed").select("change_id")
-    write_table(unique_by_key(changes, "change_id").join(allowed, "change_id", "left_semi"),
+    write_table(unique_by_key(changes.join(allowed, "change_id", "left_semi"), "change_id"),
                 f"{out}/allowed_requests.parquet")
     return decided
 

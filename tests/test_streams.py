@@ -11,6 +11,7 @@ from workforce.operators import changes as X
 from workforce.schemas import SCHEMAS
 from workforce.streaming import activity as A
 from workforce.streaming import changes as C
+from workforce.streaming.seen import SeenRequests
 
 AS_OF = dt.datetime(2024, 12, 31, 23, 0)
 
@@ -108,3 +109,22 @@ def test_ingest_fails_on_a_file_with_other_columns(spark):
     q = A.start_ingest(spark, f"{work}/in", f"{work}/out", f"{work}/chk")
     with pytest.raises(Exception, match="declared change-request columns"):
         q.awaitTermination()
+
+
+def test_a_batch_opens_as_few_files_late_in_a_stream_as_early(spark, monkeypatch):
+    _, _, log_df = _frames(spark, 14)
+    work, opened = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+    for k in range(8):
+        log_df.where(F.col("change_id") % 8 == k).coalesce(1).write.mode("append").parquet(f"{work}/in")
+    original = SeenRequests.only_new
+
+    def counted(seen, requests):
+        new = original(seen, requests)
+        commits = seen.ledger._read(f"_commits/batch_id={seen.batch_id - 1}")
+        opened.append(len(seen.known.inputFiles()) + (len(commits.inputFiles()) if commits else 0))
+        return new
+
+    monkeypatch.setattr(SeenRequests, "only_new", counted)
+    A.start_ingest(spark, f"{work}/in", f"{work}/out", f"{work}/chk", files_per_batch=1).awaitTermination()
+    assert len(opened) == 8 and opened[0] == 0 and len(set(opened[1:])) == 1
+    assert A.request_table(spark, f"{work}/out").count() == log_df.select("change_id").distinct().count()

@@ -13,6 +13,7 @@ from workforce.schemas import SCHEMAS
 from workforce.sources import unique_by_key
 from workforce.sources.tables import materialize
 from workforce.streaming.ledger import BatchLedger
+from workforce.streaming.seen import SeenRequests
 
 
 def mark_late(reqs: DataFrame, lateness_seconds: int, prior_max: dt.datetime | None) -> DataFrame:
@@ -53,19 +54,16 @@ class HourlyActivityProcessor:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         led = self.ledger
         led.begin(batch_id)
-        reqs = materialize(unique_by_key(batch, "change_id"), "batch")
-        seen = led.seen_in_range(reqs, batch_id)
-        if seen is not None:
-            reqs = reqs.join(seen, "change_id", "left_anti")
         prev = led.last_commit(batch_id)
+        seen = SeenRequests(led, batch_id, prev)
+        reqs = materialize(unique_by_key(seen.only_new(batch), "change_id"), "new-requests")
         prior = prev["max_ts"] if prev else None
         marked = mark_late(reqs, self.lateness, prior)
         led.write("late", batch_id, marked.where(F.col("_late")).drop("_late"))
         led.write("counts", batch_id, hourly_counts(marked.where(~F.col("_late"))))
-        led.write("seen", batch_id, reqs.select("change_id"))
         top = reqs.agg(F.max("change_ts")).first()[0]
         newest = max([t for t in (prior, top) if t is not None], default=None)
-        led.commit(batch_id, "max_ts timestamp_ntz", (newest,))
+        led.commit(batch_id, "max_ts timestamp_ntz, seen string", (newest, seen.add(reqs)))
 
 
 def start_hourly_activity(spark: SparkSession, source_dir: str, work: str, checkpoint: str,
@@ -113,13 +111,10 @@ class IngestProcessor:
         led = self.ledger
         led.begin(batch_id)
         check_files(led.spark, batch)
-        rows = materialize(unique_by_key(batch, "change_id"), "batch")
-        seen = led.seen_in_range(rows, batch_id)
-        if seen is not None:
-            rows = rows.join(seen, "change_id", "left_anti")
+        seen = SeenRequests(led, batch_id, led.last_commit(batch_id))
+        rows = materialize(unique_by_key(seen.only_new(batch), "change_id"), "new-requests")
         led.write("requests", batch_id, rows)
-        led.write("seen", batch_id, rows.select("change_id"))
-        led.commit(batch_id, "rows long", (0,))
+        led.commit(batch_id, "seen string", (seen.add(rows),))
 
 
 def start_ingest(spark: SparkSession, source_dir: str, work: str, checkpoint: str,

@@ -9,18 +9,17 @@ batch stands in its commit, so the next batch reads that one commit, however lon
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from workforce.operators import changes as X
 from workforce.operators.staff_buckets import StaffTables, apply_to_buckets, lay_out_staff
 from workforce.schemas import AUDIT_SCHEMA, EMPLOYEE_COLUMNS, SCHEMAS
 from workforce.sources import unique_by_key
-from workforce.sources.buckets import BUCKET_IDS, BucketedTable
+from workforce.sources.buckets import BUCKET_IDS
 from workforce.sources.tables import materialize
 from workforce.streaming.ledger import BatchLedger
+from workforce.streaming.seen import SeenRequests
 
 
 class ChangeStreamProcessor:
@@ -32,33 +31,23 @@ class ChangeStreamProcessor:
         self.start, self.postings, self.first_last_id = start, postings, last_id
         self.as_of, self.view, self.bucket_ids = as_of, view, bucket_ids
 
-    def state_before(self, batch_id: int) -> tuple[StaffTables, BucketedTable]:
-        """The staff tables and the change_ids seen, as the batch before left them."""
-        if done := self.ledger.last_commit(batch_id):
-            return StaffTables.from_json(done["staff"]), seen_from_json(done["seen"])
-        path = self.ledger.path("start", batch_id)
-        return lay_out_staff(self.start, self.postings, None, self.first_last_id, path, self.bucket_ids), seen_from_json("{}")
+    def staff_before(self, batch_id: int, last_commit: dict | None) -> StaffTables:
+        """The staff tables as the batch before left them; the first batch lays them out."""
+        if last_commit:
+            return StaffTables.from_json(last_commit["staff"])
+        return lay_out_staff(self.start, self.postings, None, self.first_last_id, self.ledger.path("start", batch_id), self.bucket_ids)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         led = self.ledger
         led.begin(batch_id)
-        staff, seen = self.state_before(batch_id)
-        reqs = materialize(unique_by_key(batch, "change_id"), "batch")
-        reached = seen.buckets_named(reqs.select("change_id"))
-        known = seen.read(led.spark, reached)
-        reqs = materialize(reqs.join(known, "change_id", "left_anti").select(*batch.columns), "new-requests")
-        staff, result = apply_to_buckets(staff, reqs, led.path("staff", batch_id), self.view)
+        done = led.last_commit(batch_id)
+        seen = SeenRequests(led, batch_id, done)
+        reqs = materialize(unique_by_key(seen.only_new(batch), "change_id"), "new-requests")
+        staff, result = apply_to_buckets(self.staff_before(batch_id, done), reqs, led.path("staff", batch_id), self.view)
         led.write("audit", batch_id, X.stamp_audit(result.audit, self.as_of))
         led.write("deletes", batch_id, result.deaths.select("employee_id"))
         led.write("rejected", batch_id, result.rejected)
-        seen = seen.replace(known.union(reqs.select("change_id")), reached, led.path("seen", batch_id))
-        led.commit(batch_id, "staff string, seen string", (staff.to_json(), json.dumps(seen.folders)))
-
-
-def seen_from_json(folders: str) -> BucketedTable:
-    """The table of seen change_ids whose folders a commit names."""
-    return BucketedTable(StructType([SCHEMAS["employee_changes"]["change_id"]]), "change_id", BUCKET_IDS,
-                         {int(b): f for b, f in json.loads(folders).items()})
+        led.commit(batch_id, "staff string, seen string", (staff.to_json(), seen.add(reqs)))
 
 
 def start_change_stream(spark: SparkSession, source_dir: str, start: DataFrame, postings: DataFrame,

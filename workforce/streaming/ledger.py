@@ -73,20 +73,6 @@ class BatchLedger:
         row = commits.orderBy(*order).limit(1).collect()
         return row[0].asDict() if row else None
 
-    def seen_in_range(self, batch: DataFrame, before: int, key: str = "change_id") -> DataFrame | None:
-        """Keys of earlier committed batches that fall inside this batch's key range.
-
-        Each batch's keys sit in their own files, so the range filter lets Parquet statistics skip
-        the files of far-away batches instead of reading every key ever seen.
-        """
-        bounds = batch.agg(F.min(key), F.max(key)).first()
-        if bounds[0] is None:
-            return None
-        seen = self.committed("seen", before)
-        if seen is None:
-            return None
-        return seen.where(F.col(key).between(bounds[0], bounds[1])).select(key)
-
     def committed(self, name: str, before: int | None = None) -> DataFrame | None:
         """Union of an output over committed attempts of batches (before ``before`` if given)."""
         data, commits = self._read(name), self._commits(before)

@@ -34,3 +34,9 @@ def test_missing_and_shared_ids(spark, tmp_path):
     left = [(r.doc_id, r.text) for r in corpus_pipeline.drop_benchmark_leaks(spark, single, str(tmp_path)).collect()]
     assert sorted(i or 0 for i, _ in left) == [0, 7, 7]
     assert {t for i, t in left if i} == {text[2], text[3]}
+
+
+def test_empty_tables(spark, tmp_path):
+    for name, schema in (("documents", SCHEMA), ("benchmark", "item_id long, text string"), ("labels", "doc_id long, quality int, toxic int")):
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

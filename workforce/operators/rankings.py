@@ -104,7 +104,7 @@ def order_statistics(rows: DataFrame, group: str, value: str, rank: Callable[[Co
 
 def _on_pay_rows(sal: DataFrame, group: str, rank: Callable[[Column], Column], value: Column, name: str) -> DataFrame:
     """Every pay row once, with ``value`` of its group's order statistics; NULL where the group is NULL."""
-    rows = materialize(unique_by_key(sal, "salary_id").select(*dict.fromkeys(["salary_id", "employee_id", "basic_salary", group])), "pay-rows")
+    rows = unique_by_key(sal, "salary_id").select(*dict.fromkeys(["salary_id", "employee_id", "basic_salary", group]))
     found = order_statistics(rows, group, "basic_salary", rank).select(
         F.col(group).alias("_group"), F.when(F.col(group).isNotNull(), value).alias(name))
     return rows.join(found, F.col(group).eqNullSafe(F.col("_group"))).select("salary_id", "employee_id", "basic_salary", name)

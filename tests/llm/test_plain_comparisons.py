@@ -3,8 +3,10 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tests.llm.rows import frame, odd_documents, prose, row
-from workforce.llm.decontamination import find_leaks
+from workforce.llm.decontamination import find_leaks, seed_rows, telling_seeds
 from workforce.llm.licences import COPYRIGHT_LINE, KNOWN_TEXTS, NOTICES, SPELLINGS, scan_licences
 
 
@@ -45,6 +47,19 @@ def test_leaks_against_plain_tiling(spark):
     assert {(r.doc_id, r.item_id): round(r.coverage, 9) for r in find_leaks(docs, bench).collect()} == want
 
 
+def test_a_common_run_alone_pairs_no_documents_with_items(spark):
+    rnd = random.Random(8)
+    words = lambda n: " ".join(f"w{rnd.randrange(10**6)}" for _ in range(n))
+    # Made-up questions that all begin alike, as those of many benchmarks do.
+    items = [f"which of the following is true of {words(30)}" for _ in range(6)]
+    docs = frame(spark, [row(i, f"{words(9)} which of the following is true of {words(9)}") for i in range(50)] + [row(99, items[3][:150])])
+    known = seed_rows(spark.createDataFrame([*enumerate(items)], "item_id long, text string"), 5)
+    held = seed_rows(docs.select(F.col("doc_id").alias("item_id"), "text"), 5).select(F.explode("seeds").alias("seed"))
+    telling = telling_seeds(known, held, 5, 0.5)
+    assert held.join(telling, "seed").groupBy("item_key").count().count() == 1
+    assert [(r.doc_id, r.item_id) for r in find_leaks(docs, spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()] == [(99, 3)]
+
+
 def plain_canonical(text):
     text = re.sub(r"(?:[^\w\n]|_)+", " ", text.lower())
     for old, new in SPELLINGS.items():

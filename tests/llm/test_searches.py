@@ -25,10 +25,11 @@ def test_leaks_are_found_in_any_order_and_clean_texts_are_not(spark):
     docs = odd_documents() + [
         row(200, f"{prose(rnd, 50)} {items[0].upper()}! {prose(rnd, 50)}"),
         row(201, " ".join([*halves[20:], prose(rnd, 30), *halves[:20]])),
-        row(202, " ".join(items[2].split()[:12])), row(203, f"{items[3]} {items[4]}")]
+        row(202, " ".join(items[2].split()[:12])), row(203, f"{items[3]} {items[4]}"),
+        row(204, "Too short!"), row(205, "far too short"), row(206, f"{prose(rnd, 9)} too short {prose(rnd, 9)}")]
     bench = spark.createDataFrame([*enumerate(items), (90, None), (91, ""), (92, "too short"), (None, items[0])], "item_id long, text string")
     got = {(r.doc_id, r.item_id): (round(r.coverage, 2), r.tiles) for r in find_leaks(frame(spark, docs), bench).collect()}
-    assert got == {(200, 0): (1, 1), (200, None): (1, 1), (201, 1): (1, 2), (203, 3): (1, 1), (203, 4): (1, 1)}
+    assert got == {(200, 0): (1, 1), (200, None): (1, 1), (201, 1): (1, 2), (203, 3): (1, 1), (203, 4): (1, 1), (204, 92): (1, 1)}
     assert find_leaks(frame(spark, []), bench).collect() == []
     assert find_leaks(frame(spark, docs), bench.limit(0)).collect() == []
 

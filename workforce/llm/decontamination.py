@@ -4,6 +4,8 @@ Documents and benchmark items that share a run of words are compared: the longes
 they have in common are marked one after another, without overlaps, until none of the least length
 is left. A document leaks an item if the marked runs cover enough of the item, in whatever order
 they stand in the document. Words are compared in lower case and without punctuation.
+
+Items too short for a run leak only into documents that say nothing else.
 """
 
 from __future__ import annotations
@@ -13,11 +15,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce.llm.tables import bounded_batches
-from workforce.llm.words import plain_tokens, shingles, slices
+from workforce.llm.words import mix, plain_tokens, shingles, slices
 from workforce.sources.tables import materialize
 
 SHORTEST = 5         # words in the shortest run that counts
@@ -78,23 +80,40 @@ def greedy_tiles(text: np.ndarray, item: np.ndarray, shortest: int) -> list[tupl
     return tiles
 
 
+def find_seeds(tokens: np.ndarray, starts: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first token of every run of ``shortest`` tokens; a text with fewer is one run."""
+    runs, at = shingles(tokens, starts, shortest)
+    size = np.diff(starts)
+    short = np.flatnonzero((size > 0) & (size < shortest))
+    whole = size[short].astype(np.uint64)
+    for k in range(shortest - 1):
+        more = size[short] > k
+        whole[more] = mix(whole[more] + tokens[starts[short[more]] + k])
+    return np.concatenate([runs, whole]), np.concatenate([at, starts[short]])
+
+
 def seed_rows(items: DataFrame, shortest: int) -> DataFrame:
-    """(item_key, item_id, words, tokens, seeds) of the items with at least ``shortest`` words."""
+    """(item_key, item_id, tokens, seeds, places) of the items that have words.
+
+    ``places`` tells how often each seed stands in the item.
+    """
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             tokens, starts = plain_tokens(rows["text"])
-            found, at = shingles(tokens, starts, shortest)
+            found, at = find_seeds(tokens, starts, shortest)
             owner = np.searchsorted(starts, at, "right") - 1
             for i in np.unique(owner):
                 own = tokens[starts[i]:starts[i + 1]]
+                seeds, places = np.unique(found[owner == i], return_counts=True)
                 yield pa.RecordBatch.from_pydict({
                     "item_key": rows["item_key"].slice(i, 1), "item_id": rows["item_id"].slice(i, 1),
                     "tokens": pa.array([own.tobytes()], pa.binary()),
-                    "seeds": pa.array([np.unique(found[owner == i]).view(np.int64)], pa.list_(pa.int64()))})
+                    "seeds": pa.array([seeds.view(np.int64)], pa.list_(pa.int64())),
+                    "places": pa.array([places], pa.list_(pa.int64()))})
 
     keyed = items.select(F.xxhash64("item_id", "text").alias("item_key"), F.col("item_id").cast("long"), "text")
     return keyed.dropDuplicates(["item_key"]).mapInArrow(
-        read, "item_key long, item_id long, tokens binary, seeds array<long>")
+        read, "item_key long, item_id long, tokens binary, seeds array<long>, places array<long>")
 
 
 def seed_filter(seeds: DataFrame) -> np.ndarray:
@@ -114,31 +133,46 @@ def seed_filter(seeds: DataFrame) -> np.ndarray:
     return np.packbits(bits[:1 << FILTER_BITS], bitorder="little")
 
 
+def telling_seeds(known: DataFrame, held: DataFrame, shortest: int, coverage: float) -> DataFrame:
+    """(seed, item_key): each item's seeds without its most common ones, which no leak needs.
+
+    Tiles of ``shortest`` words or more that cover ``coverage`` of an item start or hold seeds at one
+    place at least for every ``shortest`` words covered. So seeds of one place fewer can be left out,
+    and a leak still shares another. ``held`` has a row for each document and seed in it.
+    """
+    needed = F.ceil(F.octet_length("tokens") / 8 * coverage / shortest - 1e-9)
+    seeds = known.select("item_key", needed.alias("needed"), F.inline(F.arrays_zip("seeds", "places")))
+    common = held.groupBy(F.col("seed").alias("seeds")).agg(F.count("*").alias("documents"))
+    order = Window.partitionBy("item_key").orderBy(F.desc("documents"), "seeds").rowsBetween(Window.unboundedPreceding, 0)
+    return (seeds.join(common, "seeds").withColumn("passed", F.sum("places").over(order))
+            .where(F.col("passed") >= F.col("needed")).select(F.col("seeds").alias("seed"), "item_key"))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, shortest: int = SHORTEST, coverage: float = COVERAGE) -> DataFrame:
     """One row per document and leaked benchmark item: doc_id, item_id, coverage, tiles, longest.
 
     ``coverage`` is the share of the item's words in tiles, ``tiles`` their number and ``longest``
-    the words in the longest. Null and empty texts leak nothing; items of fewer than ``shortest``
-    words are never found. Repeated rows count once, and equal items are each reported.
+    the words in the longest. Null and empty texts leak nothing; an item of fewer than ``shortest``
+    words leaks into texts of just these words. Repeated rows count once, and equal items are each reported.
     """
     spark = docs.sparkSession
     bounded_batches(spark)
     known = materialize(seed_rows(items, shortest), "benchmark-seeds")
-    seeds = known.select("item_key", F.explode("seeds").alias("seed"))
-    sent = spark.sparkContext.broadcast(seed_filter(seeds))
+    sent = spark.sparkContext.broadcast(seed_filter(known.select(F.explode("seeds").alias("seed"))))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Of each document, the runs of words whose seeds pass the filter, zeros between the runs."""
         bitmap = sent.value
         for rows in slices(batches):
             tokens, starts = plain_tokens(rows["text"])
-            found, at = shingles(tokens, starts, shortest)
+            found, at = find_seeds(tokens, starts, shortest)
             slot = (found >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
             hit = np.flatnonzero((bitmap[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1)
             owner = np.searchsorted(starts, at[hit], "right") - 1
             for i in np.unique(owner):
                 own = hit[owner == i]
                 covered = np.unique((at[own][:, None] + np.arange(shortest)).ravel())
+                covered = covered[covered < starts[i + 1]]
                 gaps = np.flatnonzero(np.diff(covered) > 1) + 1
                 yield pa.RecordBatch.from_pydict({
                     "doc_key": rows["doc_key"].slice(i, 1), "doc_id": rows["doc_id"].slice(i, 1),
@@ -147,8 +181,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, shortest: int = SHORTEST, cove
 
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_key"), F.col("doc_id").cast("long"), "text")
     hits = keyed.mapInArrow(scan, "doc_key long, doc_id long, runs binary, seeds array<long>")
-    hits = materialize(hits.dropDuplicates(["doc_key"]), "seed-hits")  # read twice below
-    pairs = hits.select("doc_key", F.explode("seeds").alias("seed")).join(seeds, "seed").select("doc_key", "item_key").distinct()
+    hits = materialize(hits.dropDuplicates(["doc_key"]), "seed-hits")  # read three times below
+    held = hits.select("doc_key", F.explode("seeds").alias("seed"))
+    telling = materialize(telling_seeds(known, held, shortest, coverage), "telling-seeds")
+    pairs = held.join(telling, "seed").select("doc_key", "item_key").distinct()
     compared = (pairs.join(hits.select("doc_key", "doc_id", "runs"), "doc_key")
                 .join(known.select("item_key", "item_id", "tokens"), "item_key")
                 .select("doc_id", "item_id", "runs", "tokens"))
@@ -158,7 +194,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, shortest: int = SHORTEST, cove
             shares, counts, longest = [], [], []
             for runs, tokens in zip(batch["runs"].to_pylist(), batch["tokens"].to_pylist()):
                 item = np.frombuffer(tokens, np.uint64)
-                lengths = [n for _, _, n in greedy_tiles(np.frombuffer(runs, np.uint64), item, shortest)]
+                lengths = [n for _, _, n in greedy_tiles(np.frombuffer(runs, np.uint64), item, min(shortest, len(item)))]
                 shares.append(sum(lengths) / len(item))
                 counts.append(len(lengths))
                 longest.append(max(lengths, default=0))

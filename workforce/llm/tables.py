@@ -28,3 +28,11 @@ def whole_text(column: str = "text") -> Column:
 def text_bytes(docs: DataFrame) -> int:
     """UTF-8 bytes of all texts, used to size partitions in proportion to the data."""
     return docs.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0))).first()[0]
+
+
+def free_name(name: str, docs: DataFrame) -> str:
+    """The name, with underscores added until no column of the table has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -15,6 +15,7 @@ from workforce.llm.languages import learn_languages, predict_languages
 from workforce.llm.licences import KNOWN_TEXTS, scan_licences
 from workforce.llm.quality import kth_largest, resample
 from workforce.llm.sharding import assign_longest_first, shard_by_size
+from workforce.llm import vectors as vector_search
 from workforce.llm.vectors import search_vectors
 
 
@@ -39,7 +40,10 @@ def test_longest_tiles_are_marked_first():
     assert greedy_tiles(text, item, 3) == [(2, 0, 6), (10, 6, 3)]
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize("block, depth", [(4_096, 64), (50, 5), (20, 1)])
+def test_nearest_vectors(spark, monkeypatch, block, depth):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", block)
+    monkeypatch.setattr(vector_search, "DEPTH", depth)
     rnd = np.random.default_rng(5)
     vectors = {i: rnd.normal(0, 1, 7).round(1) for i in range(300)}
     vectors |= {i: vectors[0] for i in range(300, 340)}  # ties
@@ -56,6 +60,15 @@ def test_nearest_vectors(spark):
     assert search_vectors(df.limit(0), F.col("vec_id") == 0).collect() == []
 
 
+def test_few_blocks_are_searched_again(spark):
+    rnd = np.random.default_rng(6)
+    rows = spark.createDataFrame([(i, rnd.integers(-99, 99, 32).tolist(), i % 8) for i in range(16_000)], "id long, values array<long>, block int")
+    rows = rows.withColumn("cutoff", F.lit(0).cast("long"))
+    asked = rows.where("id % 50 = 0").withColumn("part", F.lit(0))
+    reported = vector_search.report_leaders(asked, vector_search.pack(rows, "block").drop("cutoffs"), 8, 5, 2)
+    assert vector_search.open_blocks(reported, 5).count() < 0.2 * 320 * 8
+
+
 def test_languages_of_held_out_texts(spark):
     rnd = random.Random(8)
     docs = [row(i, prose(rnd, rnd.randint(3, 80), lang), lang) for i, lang in enumerate(["en", "fr"] * 300)] + odd_documents()[-14:]

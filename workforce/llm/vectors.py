@@ -3,12 +3,15 @@
 The components of the vectors are split into lists; the score of a pair is the sum of its parts
 from each list.
 
-1. Every block of candidates reports, for each query, the candidates that lead one of its lists.
-   The k-th best score among all reported ones is a cutoff that the true top k must reach.
-2. The cutoffs go back to the blocks. A pair that reaches the cutoff must reach the cutoff divided
-   by the number of lists in at least one list, so only such pairs are collected.
+1. Every block of candidates looks, for each query, at the candidates that lead one of its lists and
+   reports the k best of them. The k-th best score among all reported ones is a cutoff that the true
+   top k must reach. The block also reports a bound: no other candidate has more in any list than
+   the last one looked at, so none scores more than these parts together.
+2. The cutoffs go back to the blocks whose bound reaches them; in all others nothing is left to find.
+   A pair that reaches the cutoff must reach the cutoff divided by the number of lists in at least
+   one list, so only such pairs are collected.
 3. Of the pairs collected, the parts that are still missing are added, and the pairs that reach the
-   cutoff are ranked.
+   cutoff are ranked with those reported before.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from workforce.llm.tables import bounded_batches
 from workforce.sources.tables import materialize
@@ -26,6 +30,7 @@ from workforce.sources.tables import materialize
 BLOCK_ROWS = 4_096
 QUERY_BLOCK_ROWS = 1_024
 LISTS = 2
+DEPTH = 64                 # candidates looked at from the top of each list of a block
 NO_CUTOFF = -(1 << 62)
 
 
@@ -37,23 +42,23 @@ def whole_vectors(rows: DataFrame, vector_id: str, vector: str, scale: int) -> D
             .groupBy(F.col(vector_id).cast("long").alias("id")).agg(F.min(values).alias("values")))
 
 
-def pack(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
-    """Blocks of about ``block_rows`` vectors, each as one row of ids, cutoffs and a matrix."""
-    blocks = max(1, -(-vectors.count() // block_rows))
+def part_of(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
 
+
+def pack(vectors: DataFrame, *by: str) -> DataFrame:
+    """One row for each group of vectors, with their ids, cutoffs and a matrix."""
     def matrix(rows: pa.Table) -> pa.Table:
         lists = rows["values"].to_pylist()
         values = np.zeros((len(lists), max(map(len, lists))), np.int64)
         for i, own in enumerate(lists):
             values[i, :len(own)] = own
-        return pa.table({"block": rows["block"][:1], "ids": [rows["id"].to_numpy().tobytes()],
+        return pa.table({**{name: rows[name][:1] for name in by}, "ids": [rows["id"].to_numpy().tobytes()],
                          "cutoffs": [rows["cutoff"].to_numpy().tobytes()],
                          "width": pa.array([values.shape[1]], pa.int32()), "matrix": [values.tobytes()]})
 
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")
-    packed = vectors.select(block, "id", "cutoff", "values").groupBy("block").applyInArrow(
-        matrix, "block int, ids binary, cutoffs binary, width int, matrix binary")
-    return packed, blocks
+    return vectors.select(*by, "id", "cutoff", "values").groupBy(*by).applyInArrow(
+        matrix, ", ".join(f"{name} int" for name in by) + ", ids binary, cutoffs binary, width int, matrix binary")
 
 
 def parts(queries: np.ndarray, candidates: np.ndarray, lists: int) -> list[np.ndarray]:
@@ -66,16 +71,27 @@ def parts(queries: np.ndarray, candidates: np.ndarray, lists: int) -> list[np.nd
             for own in np.array_split(np.arange(width), lists)]
 
 
+def best_of_each(row, column, score, ids, k):
+    """The k first pairs of each query, by falling score and then id."""
+    order = np.lexsort((ids[column], -score, row))
+    row, column, score = row[order], column[order], score[order]
+    kept = np.arange(len(row)) - np.searchsorted(row, row, "left") < k
+    return row[kept], column[kept], score[kept]
+
+
 def leaders(query_ids, ids, cutoffs, scores, k):
-    """Phase 1: the candidates among the k best of a list, for each query, with their whole scores."""
+    """Phase 1: the k best of the candidates that lead a list, and for each query the bound of the rest."""
     total = sum(scores)
-    same = query_ids[:, None] == ids[None, :]
-    chosen = np.zeros(total.shape, bool)
-    take = min(k + 1, len(ids))
+    chosen, bound = np.zeros(total.shape, bool), np.zeros(len(query_ids), np.int64)
+    take = min(max(DEPTH, k) + 1, len(ids))
     for part in scores:
         best = np.argpartition(-part, take - 1, axis=1)[:, :take]
         np.put_along_axis(chosen, best, True, axis=1)
-    return np.nonzero(chosen & ~same), total
+        bound += np.take_along_axis(part, best, axis=1).min(axis=1)
+    if take == len(ids):
+        bound[:] = NO_CUTOFF - 1
+    row, column = np.nonzero(chosen & (query_ids[:, None] != ids[None, :]))
+    return best_of_each(row, column, total[row, column], ids, k), bound
 
 
 def survivors(query_ids, ids, cutoffs, scores, k):
@@ -87,30 +103,43 @@ def survivors(query_ids, ids, cutoffs, scores, k):
     row, column = np.nonzero(reached & (query_ids[:, None] != ids[None, :]))
     total = sum(part[row, column] for part in scores)
     enough = total >= cutoffs[row]
-    row, column, total = row[enough], column[enough], total[enough]
-    order = np.lexsort((ids[column], -total, row))
-    row, column = row[order], column[order]
-    place = np.arange(len(row)) - np.searchsorted(row, row, "left")
-    return (row[place < k], column[place < k]), sum(scores)
+    return best_of_each(row[enough], column[enough], total[enough], ids, k), cutoffs
 
 
-def compare(queries: DataFrame, candidates: DataFrame, blocks: int, choose, k: int, lists: int) -> DataFrame:
-    """(query_id, vec_id, score) of the pairs that ``choose`` picks from each pair of blocks."""
+def compare(queries: DataFrame, candidates: DataFrame, choose, k: int, lists: int) -> DataFrame:
+    """(query_id, vec_id, score, block, bound) of the pairs that ``choose`` picks in the blocks that queries name."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for r in batch.to_pylist():
                 query_ids, ids = np.frombuffer(r["q_ids"], np.int64), np.frombuffer(r["ids"], np.int64)
                 scores = parts(np.frombuffer(r["q_matrix"], np.int64).reshape(len(query_ids), r["q_width"]),
                                np.frombuffer(r["matrix"], np.int64).reshape(len(ids), r["width"]), lists)
-                (row, column), total = choose(query_ids, ids, np.frombuffer(r["q_cutoffs"], np.int64), scores, k)
+                (row, column, score), bound = choose(query_ids, ids, np.frombuffer(r["q_cutoffs"], np.int64), scores, k)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(query_ids[row]), pa.array(ids[column]), pa.array(total[row, column])],
-                    ["query_id", "vec_id", "score"])
+                    [pa.array(query_ids[row]), pa.array(ids[column]), pa.array(score),
+                     pa.array(np.full(len(row), r["block"], np.int32)), pa.array(bound[row])],
+                    ["query_id", "vec_id", "score", "block", "bound"])
+
+    sent = queries.select("block", *(F.col(name).alias(f"q_{name}") for name in ("ids", "cutoffs", "width", "matrix")))
+    return sent.join(candidates, "block").mapInArrow(run, "query_id long, vec_id long, score long, block int, bound long")
+
+
+def best_first() -> WindowSpec:
+    return Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+
+
+def open_blocks(reported: DataFrame, k: int) -> DataFrame:
+    """(id, block, cutoff): the blocks in which a query may still find one of its k best."""
+    cutoffs = (reported.withColumn("rank", F.row_number().over(best_first())).where(F.col("rank") <= k)
+               .groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).otherwise(NO_CUTOFF).alias("cutoff")))
+    bounds = reported.groupBy("query_id", "block").agg(F.max("bound").alias("bound"))
+    return bounds.join(cutoffs, "query_id").where("bound >= cutoff").select(F.col("query_id").alias("id"), "block", "cutoff")
+
 
-    sent = queries.select(
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.col("ids").alias("q_ids"),
-        F.col("cutoffs").alias("q_cutoffs"), F.col("width").alias("q_width"), F.col("matrix").alias("q_matrix"))
-    return sent.join(candidates, "block").mapInArrow(run, "query_id long, vec_id long, score long")
+def report_leaders(asked: DataFrame, candidates: DataFrame, blocks: int, k: int, lists: int) -> DataFrame:
+    """Phase 1 for all queries and blocks."""
+    everywhere = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    return compare(pack(asked, "part").select("*", everywhere), candidates, leaders, k, lists)
 
 
 def search_vectors(rows: DataFrame, is_query: Column, k: int = 5, scale: int = 256, vector_id: str = "vec_id",
@@ -126,17 +155,13 @@ def search_vectors(rows: DataFrame, is_query: Column, k: int = 5, scale: int = 2
     bounded_batches(rows.sparkSession)
     free = F.lit(NO_CUTOFF).cast("long").alias("cutoff")
     vectors = materialize(whole_vectors(rows, vector_id, vector, scale).select("id", "values", free), "vectors")
-    asked = whole_vectors(rows.where(is_query), vector_id, vector, scale).select("id", "values", free)
-    packed, blocks = pack(vectors, BLOCK_ROWS)
-    candidates = materialize(packed.drop("cutoffs"), "vector-blocks")
-    first, _ = pack(asked, QUERY_BLOCK_ROWS)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    reported = compare(first, candidates, blocks, leaders, k, lists)
-    cutoffs = (reported.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-               .groupBy(F.col("query_id").alias("id"))
-               .agg(F.when(F.count("*") == k, F.min("score")).otherwise(NO_CUTOFF).alias("cutoff")))
-    informed = materialize(asked.drop("cutoff").join(cutoffs, "id"), "vector-cutoffs")
-    second, _ = pack(informed, QUERY_BLOCK_ROWS)
-    collected = compare(second, candidates, blocks, survivors, k, lists)
-    return (collected.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    blocks = max(1, -(-vectors.count() // BLOCK_ROWS))
+    candidates = materialize(pack(vectors.withColumn("block", part_of(blocks)), "block").drop("cutoffs"), "vector-blocks")
+    asked = materialize(whole_vectors(rows.where(is_query), vector_id, vector, scale).select("id", "values", free), "vector-queries")
+    asked = asked.withColumn("part", part_of(max(1, -(-asked.count() // QUERY_BLOCK_ROWS))))
+    reported = materialize(report_leaders(asked, candidates, blocks, k, lists), "vector-leaders")
+    informed = asked.drop("cutoff").join(open_blocks(reported, k), "id")
+    collected = compare(pack(informed, "block", "part"), candidates, survivors, k, lists)
+    found = reported.union(collected).select("query_id", "vec_id", "score").distinct()
+    return (found.withColumn("rank", F.row_number().over(best_first())).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

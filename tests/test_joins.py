@@ -1,9 +1,9 @@
-"""Outer joins made of an inner join and the rows without a match equal the plain ones, and split hot keys."""
+"""Outer joins that spread hot keys equal the plain ones, and other jobs split hot keys."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from workforce.operators import ordinals
+from workforce.operators import joins, ordinals
 from workforce.operators.integrity import check_foreign_keys
 from workforce.operators.joins import full_join, left_join
 from workforce.operators.rankings import basic_salary_percentile_cont, basic_salary_percentile_disc
@@ -29,6 +29,34 @@ def test_equal_to_plain_join(sides, join, kind):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+@pytest.mark.parametrize("most", [1, 10, 60, 150])
+@pytest.mark.parametrize("join, kind", [(left_join, "left"), (full_join, "full")])
+def test_equal_to_plain_join_with_hot_keys(sides, join, kind, most, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ROWS", most)
+    left, right = sides
+    for a, b in ((left, right), (left, right.limit(0)), (left.limit(0), right)):
+        got, want = join(a, b, "lk", "rk"), a.join(b, a.lk == b.rk, kind)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_hot_keys_are_cut_on_both_sides(sides):
+    left, right = sides
+    # Key 7 has 133 and 121 rows, key 9 about 114 on the left, NULL the rest.
+    found = {r["_key"]: (r["_left"], r["_right"], r["_met"]) for r in joins.hot_keys(left.select("lk"), right.select("rk"), 50).collect()}
+    assert found == {7: (3, 3, True), 9: (3, 1, False)}
+
+
+def test_full_join_reads_each_side_once(spark, sides, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ROWS", 50)
+    stored = []
+    for side in sides:
+        path = str(tmp_path / side.columns[0])
+        side.write.parquet(path)
+        stored.append(spark.read.parquet(path))
+    plan = full_join(*stored, "lk", "rk")._jdf.queryExecution().executedPlan().toString()
+    assert [plan.count(f"FileScan parquet [{key}#") for key in ("lk", "rk")] == [1, 1]
+
+
 @pytest.fixture
 def small_thresholds(spark):
     """Thresholds under which small tables are joined as large ones are."""

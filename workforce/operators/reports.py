@@ -83,7 +83,7 @@ def employees_with_salaries(emp: DataFrame, sal: DataFrame) -> DataFrame:
     """Left join: every employee row with each of its pay rows, or once with NULL pay columns."""
     people = distinct_rows(emp)
     pay = _pay_prefixed(sal)
-    return (left_join(people, pay, "employee_id", "sal_employee_id")
+    return (left_join(people, pay, "employee_id", "sal_employee_id", (emp.select("employee_id"), sal.select("employee_id")))
             .select(*EMPLOYEE_COLUMNS, "salary_id", "sal_employee_id", *PAY_COMPONENTS))
 
 
@@ -91,7 +91,7 @@ def salaries_with_employees(sal: DataFrame, emp: DataFrame) -> DataFrame:
     """Right join from the pay side: the same rows as employees_with_salaries, pay columns first."""
     people = distinct_rows(emp)
     pay = _pay_prefixed(sal)
-    return (left_join(people, pay, "employee_id", "sal_employee_id")
+    return (left_join(people, pay, "employee_id", "sal_employee_id", (emp.select("employee_id"), sal.select("employee_id")))
             .select("salary_id", "sal_employee_id", *PAY_COMPONENTS, *EMPLOYEE_COLUMNS))
 
 
@@ -111,13 +111,14 @@ def full_payroll_outer(emp: DataFrame, rec: DataFrame, dept: DataFrame, desig: D
     g = desig.select(F.col("designation_id").alias("g_designation_id"), "designation")
     s = unique_by_key(sal, "salary_id").select(
         "salary_id", F.col("employee_id").alias("s_employee_id"), *PAY_COMPONENTS)
-    posted = full_join(e, r, "e_employee_id", "r_employee_id")
+    posted = full_join(e, r, "e_employee_id", "r_employee_id", (emp.select("employee_id"), rec.select("employee_id")))
     named = (posted.join(d, posted["r_department_id"] == d["d_department_id"], "left")
              .join(g, F.col("r_designation_id") == g["g_designation_id"], "left"))
     for names, key, used in ((d, "d_department_id", "r_department_id"), (g, "g_designation_id", "r_designation_id")):
         unused = names.join(r.select(used).distinct(), F.col(key) == F.col(used), "left_anti")
         named = named.unionByName(unused, allowMissingColumns=True)
-    out = full_join(materialize(named, "named-postings"), s, "e_employee_id", "s_employee_id")
+    named = materialize(named, "named-postings")
+    out = full_join(named, s, "e_employee_id", "s_employee_id", (named.select("e_employee_id"), sal.select("employee_id")))
     return out.select(F.col("e_employee_id").alias("employee_id"), "first_name", "joining_date",
                       "email_address", "recruitment_id", "dept_name", "designation", "salary_id",
                       *PAY_COMPONENTS)

@@ -75,5 +75,22 @@ def test_passages_against_every_run_of_words(spark):
     assert expected and {(r.key, at) for r in find_passages(keyed).collect() for at in range(r.start, r.start + r.size)} == expected
 
 
+def test_a_common_passage_costs_in_proportion_to_its_documents(spark):
+    rnd = random.Random(5)
+    shared = prose(rnd, 200)
+    docs = [(i, f"{prose(rnd, 60)} {shared} {prose(rnd, 60)}") for i in range(80)]
+    rows = [find_passages(spark.createDataFrame(docs[:n], "key long, text string")).count() for n in (20, 40, 80)]
+    assert rows[1] < 2.2 * rows[0] and rows[2] < 2.2 * rows[1]
+
+
+def test_columns_named_like_those_used_inside(spark):
+    docs = frame(spark, passages())
+    extra = docs.withColumn("_repeats", F.lit("a")).withColumn("_Repeat_key", F.lit(1))
+    cut = documents_without_repeats(extra)
+    assert cut.columns == extra.columns
+    plain = documents_without_repeats(docs)
+    assert cut.select(docs.columns).exceptAll(plain).count() == 0 == plain.exceptAll(cut.select(docs.columns)).count()
+
+
 def test_empty_table(spark):
     assert remove_repeats(frame(spark, [])).collect() == []

@@ -92,10 +92,10 @@ def find_passages(keyed: DataFrame, words: int = WORDS, anchor: int = ANCHOR_WOR
         F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("key", "start", "size"))), "distinct-pieces")
     whole = materialize(pieces.where("copies > 1").select("anchor", "piece"), "repeated-pieces")
     shared = materialize(pieces.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
-    mixed = materialize(pieces.join(shared, "anchor").select("key", "start", "size"), "mixed-pieces")
+    mixed = materialize(pieces.join(shared, "anchor", "left_semi").select("key", "start", "size"), "mixed-pieces")
     data = F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, F.col("size").cast("int"))
     runs = materialize(keyed.join(mixed, "key").select("key", "start", data.cast("string").alias("text")).mapInArrow(
         spell_out, "key long, start long, size long, run long"), "passage-runs")
     again = materialize(runs.groupBy("run").count().where("count > 1").select("run"), "repeated-runs")
-    return (places.join(whole, ["anchor", "piece"]).select("key", "start", "size")
-            .union(runs.join(again, "run").select("key", "start", "size")))
+    return (places.join(whole, ["anchor", "piece"], "left_semi").select("key", "start", "size")
+            .union(runs.join(again, "run", "left_semi").select("key", "start", "size")))

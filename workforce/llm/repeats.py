@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workforce.llm.passages import WORDS, find_passages
-from workforce.llm.tables import bounded_batches, whole_text
+from workforce.llm.tables import bounded_batches, free_name, whole_text
 from workforce.llm.words import mix, sliding_least, slices
 from workforce.sources.tables import materialize
 
@@ -123,7 +123,7 @@ def find_repeats(keyed: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, c
     pieces = materialize(places.groupBy("anchor", "piece").agg(
         F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("key", "start", "starts", "ahead"))), "pieces")
     whole = materialize(pieces.where("copies > 1").select("anchor", "piece"), "repeated-pieces")
-    repeated = places.join(whole, ["anchor", "piece"]).select("key", "start", "starts")
+    repeated = places.join(whole, ["anchor", "piece"], "left_semi").select("key", "start", "starts")
 
     shared = materialize(pieces.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1"), "shared-anchors")
     # An anchor with very many different pieces is ordered in parts, whose strings are matched below.
@@ -156,7 +156,7 @@ def find_repeats(keyed: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, c
     strings = ordered.where(F.col("string").isNotNull())
     again = materialize(strings.groupBy("string").count().where("count > 1").select("string"), "repeated-strings")
     return (repeated.union(ordered.where(F.col("string").isNull()).select("key", "start", "starts"))
-            .union(strings.join(again, "string").select("key", "start", "starts")))
+            .union(strings.join(again, "string", "left_semi").select("key", "start", "starts")))
 
 
 def cut_out(data: bytes, runs: list[dict] | None, length: int) -> tuple[bytes, list[dict]]:
@@ -171,20 +171,21 @@ def cut_out(data: bytes, runs: list[dict] | None, length: int) -> tuple[bytes, l
     return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])), spans
 
 
-def with_runs(docs: DataFrame, length: int, words: int | None = None) -> DataFrame:
-    """The documents with all columns and ``_repeats``, the runs found in each text.
+def with_runs(docs: DataFrame, out: str, length: int, words: int | None = None) -> DataFrame:
+    """The documents with all columns and ``out``, the runs found in each text.
 
     With ``words``, repeated passages of that many words are runs too, however few bytes they have:
     one of n bytes counts as n - length + 1 starts, which can be below 1.
     """
-    keyed = docs.withColumn("_repeat_key", F.xxhash64("doc_id", "text"))
-    runs = find_repeats(keyed.select(F.col("_repeat_key").alias("key"), whole_text().cast("binary").alias("data")), length)
+    key = free_name("_repeat_key", docs)
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    runs = find_repeats(keyed.select(F.col(key).alias("key"), whole_text().cast("binary").alias("data")), length)
     if words:
-        passages = find_passages(keyed.select(F.col("_repeat_key").alias("key"), whole_text().alias("text")), words)
+        passages = find_passages(keyed.select(F.col(key).alias("key"), whole_text().alias("text")), words)
         runs = runs.union(passages.select("key", "start", F.col("size") - length + 1))
-    found = materialize(runs.groupBy(F.col("key").alias("_repeat_key")).agg(
-        F.collect_set(F.struct("start", "starts")).alias("_repeats")), "repeat-runs")
-    return keyed.join(found, "_repeat_key", "left").drop("_repeat_key")
+    found = materialize(runs.groupBy(F.col("key").alias(key)).agg(
+        F.collect_set(F.struct("start", "starts")).alias(out)), "repeat-runs")
+    return keyed.join(found, key, "left").drop(key)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -206,7 +207,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 [rows["doc_id"], pa.array(map(len, texts), pa.int64()), pa.array([s for _, s in parts], kind),
                  pa.array([k for k, _ in parts], pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
-    texts = with_runs(docs.select("doc_id", "text"), length)
+    texts = with_runs(docs.select("doc_id", "text"), "_repeats", length)
     return texts.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("data"), "_repeats").mapInArrow(
         cut, "doc_id long, n_bytes long, spans array<struct<from: long, to: long>>, kept binary")
 
@@ -220,12 +221,13 @@ def documents_without_repeats(docs: DataFrame, length: int = LENGTH, words: int
     included, stay as they are.
     """
     bounded_batches(docs.sparkSession)
+    found = free_name("_repeats", docs)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             texts = [text if not runs else cut_out(text.encode(), runs, length)[0].decode("utf-8", "ignore")
-                     for text, runs in zip(rows["text"].to_pylist(), rows["_repeats"].to_pylist())]
+                     for text, runs in zip(rows["text"].to_pylist(), rows[found].to_pylist())]
             place = rows.schema.get_field_index("text")
-            yield rows.set_column(place, "text", pa.array(texts, rows["text"].type)).drop_columns(["_repeats"])
+            yield rows.set_column(place, "text", pa.array(texts, rows["text"].type)).drop_columns([found])
 
-    return with_runs(docs, length, words).select(*docs.columns, "_repeats").mapInArrow(cut, docs.schema)
+    return with_runs(docs, found, length, words).select(*docs.columns, found).mapInArrow(cut, docs.schema)

@@ -6,7 +6,8 @@ as Parquet to the session's shared checkpoint folder and reads it back for the n
 executor or a rerun repeats one stage at most.
 
 Documents are told apart by a key that the first stage gives them, so a doc_id may be missing or
-shared by different texts. Extra columns pass through; null texts count as empty; an empty
+shared by different texts. The key is the column _document_key; one of that name in the raw table is
+replaced. Extra columns pass through; null texts count as empty; an empty
 table gives an empty result in every stage.
 """
 
@@ -20,7 +21,7 @@ from workforce.llm.decontamination import find_leaks
 from workforce.llm.jobs import good_documents
 from workforce.llm.near_duplicates import near_duplicate_classes
 from workforce.llm.quality import resample
-from workforce.llm.tables import read_corpus
+from workforce.llm.tables import free_name, read_corpus
 from workforce.llm.tokens import encode_documents
 from workforce.sources.tables import materialize
 
@@ -40,7 +41,7 @@ def by_key(docs: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents drawn as like those labelled good. Null, empty and wordless texts go."""
-    docs = keyed(docs)
+    docs = keyed(docs.drop(KEY))
     good = docs.join(good_documents(spark, root), "doc_id", "left_semi").select(F.col(KEY).alias("doc_id"))
     drawn = resample(by_key(docs), good).where("selected").select(F.col("doc_id").alias(KEY))
     return docs.join(drawn, KEY, "left_semi").select(docs.columns)
@@ -56,15 +57,20 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", KEY)
     first = (docs.select("doc_id", KEY).join(materialize(classes, "document-classes"), KEY)
              .groupBy("class_id").agg(F.min(order)[KEY].alias(KEY)).select(KEY))
-    return docs.join(materialize(first, "first-of-class"), KEY, "left_semi").dropDuplicates([KEY]).select(docs.columns)
+    # Of very many documents, a few pairs share a key of 64 bits; a second one keeps both.
+    second = free_name("_second_key", docs)
+    return (docs.join(materialize(first, "first-of-class"), KEY, "left_semi").withColumn(second, F.xxhash64(F.lit(1), "doc_id", "text"))
+            .dropDuplicates([KEY, second]).select(docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, without what also stands elsewhere; n_chars is counted anew.
+    """All documents, without what also stands elsewhere; n_chars, if there, is counted anew.
 
     Passages of over 50 words are cut out, and strings of 400 bytes whatever their words.
     """
     cut = repeats.documents_without_repeats(docs)
+    if "n_chars" not in docs.columns:
+        return cut
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -105,7 +105,7 @@ def dart_signatures(owner: np.ndarray, elements: np.ndarray, weights: np.ndarray
 def sign(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
     """(doc_id, digest, bands): digest of the text's words, and a hash of each band of its signature."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, limit=4 << 20):
+        for part in slices(batches, limit=2 << 20):
             owner, elements, counts, digests = weighted_runs(part["text"], words)
             coordinates = dart_signatures(owner, elements, weight(counts), len(part), bands * rows)
             keys = np.zeros((len(part), bands), np.uint64)
@@ -126,7 +126,7 @@ def pack_runs(docs: DataFrame, words: int) -> DataFrame:
     Two sketches differ in no more bits than there are runs that only one of the texts has.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, limit=4 << 20):
+        for part in slices(batches, limit=2 << 20):
             owner, elements, counts, _ = weighted_runs(part["text"], words)
             runs, edges = (elements >> np.uint64(8)).astype(np.uint32), np.searchsorted(owner, np.arange(len(part) + 1))
             bits = SKETCH_LONGS * 64

@@ -27,7 +27,7 @@ from workforce.sources.tables import materialize
 
 LENGTH = 400
 ANCHOR = 64
-SEGMENT = 1 << 22          # bytes looked at together; longer texts are taken in overlapping segments
+SEGMENT = 1 << 20          # bytes looked at together; longer texts are taken in overlapping segments
 PLACE_BITS = 24
 CHUNK_PIECES = 32_768      # pieces ordered together in one task
 MULTIPLIER = 0x9E3779B97F4A7C15

@@ -69,6 +69,17 @@ def test_few_blocks_are_searched_again(spark):
     assert vector_search.open_blocks(reported, 5).count() < 0.2 * 320 * 8
 
 
+def test_matrices_of_queries_and_vectors_are_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "CELLS", 3)
+    rows = spark.createDataFrame([(i, [i % 7, i % 5], i % 8) for i in range(400)], "id long, values array<long>, block int")
+    rows = rows.withColumn("cutoff", F.lit(0).cast("long"))
+    asked = rows.where("id % 50 = 0").withColumn("part", F.lit(0))
+    reported = vector_search.report_leaders(asked, vector_search.pack(rows, "block").drop("cutoffs"), 8, 5, 2)
+    assert reported.select("query_id", "block").distinct().count() == 8 * 8
+    reported.collect()
+    assert "Broadcast" not in reported._jdf.queryExecution().executedPlan().toString()
+
+
 def test_languages_of_held_out_texts(spark):
     rnd = random.Random(8)
     docs = [row(i, prose(rnd, rnd.randint(3, 80), lang), lang) for i, lang in enumerate(["en", "fr"] * 300)] + odd_documents()[-14:]

@@ -30,6 +30,7 @@ from workforce.sources.tables import materialize
 BLOCK_ROWS = 4_096
 QUERY_BLOCK_ROWS = 1_024
 LISTS = 2
+CELLS = 256                # groups of blocks; every query is sent to each once, however many blocks there are
 DEPTH = 64                 # candidates looked at from the top of each list of a block
 NO_CUTOFF = -(1 << 62)
 
@@ -106,8 +107,12 @@ def survivors(query_ids, ids, cutoffs, scores, k):
     return best_of_each(row[enough], column[enough], total[enough], ids, k), cutoffs
 
 
-def compare(queries: DataFrame, candidates: DataFrame, choose, k: int, lists: int) -> DataFrame:
-    """(query_id, vec_id, score, block, bound) of the pairs that ``choose`` picks in the blocks that queries name."""
+def compare(queries: DataFrame, candidates: DataFrame, on: str, choose, k: int, lists: int) -> DataFrame:
+    """(query_id, vec_id, score, block, bound) of the pairs that ``choose`` picks in the blocks that queries name.
+
+    Queries name them by the column ``on``. Both sides hold whole matrices, whose size no estimate shows
+    beforehand, so neither is ever broadcast.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for r in batch.to_pylist():
@@ -120,8 +125,8 @@ def compare(queries: DataFrame, candidates: DataFrame, choose, k: int, lists: in
                      pa.array(np.full(len(row), r["block"], np.int32)), pa.array(bound[row])],
                     ["query_id", "vec_id", "score", "block", "bound"])
 
-    sent = queries.select("block", *(F.col(name).alias(f"q_{name}") for name in ("ids", "cutoffs", "width", "matrix")))
-    return sent.join(candidates, "block").mapInArrow(run, "query_id long, vec_id long, score long, block int, bound long")
+    sent = queries.select(on, *(F.col(name).alias(f"q_{name}") for name in ("ids", "cutoffs", "width", "matrix")))
+    return sent.hint("merge").join(candidates, on).mapInArrow(run, "query_id long, vec_id long, score long, block int, bound long")
 
 
 def best_first() -> WindowSpec:
@@ -138,8 +143,9 @@ def open_blocks(reported: DataFrame, k: int) -> DataFrame:
 
 def report_leaders(asked: DataFrame, candidates: DataFrame, blocks: int, k: int, lists: int) -> DataFrame:
     """Phase 1 for all queries and blocks."""
-    everywhere = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
-    return compare(pack(asked, "part").select("*", everywhere), candidates, leaders, k, lists)
+    everywhere = F.explode(F.sequence(F.lit(0), F.lit(min(blocks, CELLS) - 1))).alias("cell")
+    in_cells = candidates.withColumn("cell", F.col("block") % CELLS)
+    return compare(pack(asked, "part").select("*", everywhere), in_cells, "cell", leaders, k, lists)
 
 
 def search_vectors(rows: DataFrame, is_query: Column, k: int = 5, scale: int = 256, vector_id: str = "vec_id",
@@ -161,7 +167,7 @@ def search_vectors(rows: DataFrame, is_query: Column, k: int = 5, scale: int = 2
     asked = asked.withColumn("part", part_of(max(1, -(-asked.count() // QUERY_BLOCK_ROWS))))
     reported = materialize(report_leaders(asked, candidates, blocks, k, lists), "vector-leaders")
     informed = asked.drop("cutoff").join(open_blocks(reported, k), "id")
-    collected = compare(pack(informed, "block", "part"), candidates, survivors, k, lists)
+    collected = compare(pack(informed, "block", "part"), candidates, "block", survivors, k, lists)
     found = reported.union(collected).select("query_id", "vec_id", "score").distinct()
     return (found.withColumn("rank", F.row_number().over(best_first())).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -112,8 +112,8 @@ class IngestProcessor:
         led.begin(batch_id)
         check_files(led.spark, batch)
         seen = SeenRequests(led, batch_id, led.last_commit(batch_id))
-        rows = materialize(unique_by_key(seen.only_new(batch), "change_id"), "new-requests")
-        led.write("requests", batch_id, rows)
+        led.write("requests", batch_id, unique_by_key(seen.only_new(batch), "change_id"))
+        rows = led.spark.read.schema(batch.schema).parquet(led.path("requests", batch_id))
         led.commit(batch_id, "seen string", (seen.add(rows),))
 
 

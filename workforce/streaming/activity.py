@@ -58,8 +58,9 @@ class HourlyActivityProcessor:
         seen = SeenRequests(led, batch_id, prev)
         reqs = materialize(unique_by_key(seen.only_new(batch), "change_id"), "new-requests")
         prior = prev["max_ts"] if prev else None
-        marked = mark_late(reqs, self.lateness, prior)
-        led.write("late", batch_id, marked.where(F.col("_late")).drop("_late"))
+        marked = mark_late(reqs.select("change_id", "change_ts"), self.lateness, prior)
+        late = marked.where(F.col("_late")).select("change_id")
+        led.write("late", batch_id, reqs.join(late, "change_id", "left_semi").select(*reqs.columns))
         led.write("counts", batch_id, hourly_counts(marked.where(~F.col("_late"))))
         top = reqs.agg(F.max("change_ts")).first()[0]
         newest = max([t for t in (prior, top) if t is not None], default=None)

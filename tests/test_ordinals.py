@@ -62,6 +62,13 @@ def test_prefix_max_within_partitions(spark, skewed):
     assert got.exceptAll(ref).count() == 0 and ref.exceptAll(got).count() == 0
 
 
+def test_prefix_max_of_wanted_rows_counts_all_rows(spark, skewed):
+    rows = skewed.withColumn("asks", F.col("id") % 3 == 0)
+    ref = rows.withColumn("pm", F.max("v").over(Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, -1))).where("asks")
+    got = prefix_max(rows, ["id"], "v", "pm", partition_by=["g"], buckets=6, wanted="asks")
+    assert got.exceptAll(ref).count() == 0 and ref.exceptAll(got).count() == 0
+
+
 def test_ntile_with_fewer_rows_than_buckets(spark):
     df = spark.createDataFrame([(1, "x"), (2, "x"), (3, "y")], "id long, g string")
     got = rank_rows(df, ["g"], ["id"], [], want=("ntile",), ntiles=4, buckets=2)

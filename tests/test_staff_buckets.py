@@ -94,3 +94,20 @@ def test_rows_outside_the_replaced_buckets_are_refused(spark):
         table.replace(staff(spark, [6, 16]), [0], new_folder() + "/t")
     assert table.replace(staff(spark, []), [0], new_folder() + "/t").read(spark).select("employee_id").collect() == [(15,)]
     assert table.read(spark, [7]).count() == 0
+
+
+def test_updates_are_written_twice_at_most(spark, monkeypatch):
+    """Once as judged requests and once with the staff row they change."""
+    written, original = [], X.materialize_df
+
+    def counted(rows, label):
+        kept = original(rows, label)
+        written.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(X, "materialize_df", counted)
+    before = lay_out_staff(staff(spark, range(1000, 1010)), postings(spark, []), None, 1009, new_folder() + "/start")
+    log = requests(spark, [(i, "Update", 1000 + i % 10) for i in range(500)])
+    _, result = apply_to_buckets(before, log, new_folder() + "/run")
+    assert result.audit.count() == 500
+    assert sum(written) == 2 * 500 + 10

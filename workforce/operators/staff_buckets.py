@@ -58,12 +58,12 @@ def apply_to_buckets(tables: StaffTables, changes: DataFrame, path: str, view: b
     were rewritten.
     """
     spark, staff = changes.sparkSession, tables.employees
-    reqs = X.acting_requests(changes.select("change_id", "table_name", "op", "employee_id"))
-    inserts = reqs.where("_op = 'insert'").count()
+    reqs = X.judged_requests(changes, view)
+    inserts = reqs.where("_op = 'insert' AND size(_faults) = 0").count()
     touched = set(staff.buckets_named(reqs.where("_op <> 'insert' AND employee_id IS NOT NULL").select("employee_id")))
     if inserts:
         touched |= set(range((tables.last_id + 1) // staff.ids, (tables.last_id + inserts) // staff.ids + 1))
-    result = X.apply_changes(staff.read(spark, touched), tables.postings.read(spark, touched), changes, tables.last_id, view)
+    result = X.apply_judged(staff.read(spark, touched), tables.postings.read(spark, touched), reqs, tables.last_id, view)
     employees = staff.replace(result.employees, touched, f"{path}/employees")
     salary_sheet = tables.salary_sheet
     if salary_sheet is not None:
@@ -71,4 +71,4 @@ def apply_to_buckets(tables: StaffTables, changes: DataFrame, path: str, view: b
         if reached := salary_sheet.buckets_named(gone):
             left = salary_sheet.read(spark, reached).join(gone, "employee_id", "left_anti")
             salary_sheet = salary_sheet.replace(left, reached, f"{path}/salary_sheet")
-    return StaffTables(employees, tables.postings, salary_sheet, tables.last_id + result.inserted.count()), result
+    return StaffTables(employees, tables.postings, salary_sheet, tables.last_id + inserts), result

@@ -33,7 +33,9 @@ class BucketedTable:
     def read(self, spark: SparkSession, buckets: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those of the given buckets; no other files are listed or opened."""
         folders = [self.folders[b] for b in sorted(self.folders if buckets is None else set(buckets) & set(self.folders))]
-        return spark.read.schema(self.schema).parquet(*folders) if folders else spark.createDataFrame([], self.schema)
+        if folders:
+            return spark.read.schema(self.schema).parquet(*folders)
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
 
     def buckets_named(self, ids: DataFrame) -> list[int]:
         """The stored buckets of the ids in the first column: at most as many as the table has."""

@@ -17,16 +17,13 @@ from workforce.plans.changes import default_as_of, largest_employee_id
 from workforce.schemas import BUSINESS_TABLES
 from workforce.session import new_output_root
 from workforce.sources import load_tables, read_table, unique_by_key, write_table
-from workforce.sources.tables import materialize
 from workforce.streaming import activity as A
 from workforce.streaming import changes as C
 
 
-def _start_state(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame, int]:
-    tables = load_tables(spark, root, *BUSINESS_TABLES)
-    accepted, _ = I.validate_tables(tables, only=["employees"])
-    start = materialize(accepted["employees"], "start")
-    return start, tables["recruitment_info"], unique_by_key(tables["salary_sheet"], "salary_id"), largest_employee_id(tables["employees"])
+def _start_staff(spark: SparkSession, root: str, materialize: bool = True) -> DataFrame:
+    accepted, _ = I.validate_tables(load_tables(spark, root, *BUSINESS_TABLES), only=["employees"], materialize=materialize)
+    return accepted["employees"]
 
 
 def run_change_stream(spark: SparkSession, root: str, source_dir: str, work: str | None = None,
@@ -34,10 +31,10 @@ def run_change_stream(spark: SparkSession, root: str, source_dir: str, work: str
                       files_per_batch: int | None = None, view: bool = False) -> str:
     """Apply the arriving requests to the staff table; returns the work folder."""
     work = work or new_output_root(spark, "change-stream")
-    start, postings, _, largest = _start_state(spark, root)
+    tables = load_tables(spark, root, "employees", "recruitment_info")
     when = as_of or default_as_of(read_table(spark, root, "employee_changes"))
-    query = C.start_change_stream(spark, source_dir, start, postings,
-                                  largest if last_id is None else last_id, f"{work}/out",
+    query = C.start_change_stream(spark, source_dir, _start_staff(spark, root), tables["recruitment_info"],
+                                  largest_employee_id(tables["employees"]) if last_id is None else last_id, f"{work}/out",
                                   f"{work}/checkpoint", when, view, files_per_batch)
     query.awaitTermination()
     return work
@@ -54,10 +51,10 @@ def employee_state_stream(spark: SparkSession, root: str, source_dir: str, work:
                           last_id: int | None = None, files_per_batch: int | None = None) -> DataFrame:
     """The staff table kept current by the stream (upserts and deletes merged in)."""
     work = run_change_stream(spark, root, source_dir, work, last_id=last_id, files_per_batch=files_per_batch)
-    start, _, salary, _ = _start_state(spark, root)
+    salary = unique_by_key(read_table(spark, root, "salary_sheet"), "salary_id")
     # Pay rows of staff the stream deleted are removed along with them.
     write_table(C.salary_table(salary, f"{work}/out"), f"{work}/salary_sheet.parquet")
-    return write_table(C.employees_table(spark, start, f"{work}/out"), f"{work}/employees.parquet")
+    return write_table(C.employees_table(spark, _start_staff(spark, root, materialize=False), f"{work}/out"), f"{work}/employees.parquet")
 
 
 def change_activity_hourly_stream(spark: SparkSession, source_dir: str, work: str | None = None,

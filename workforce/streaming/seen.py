@@ -27,6 +27,8 @@ class SeenRequests:
     def only_new(self, requests: DataFrame) -> DataFrame:
         self.reached = self.table.buckets_named(requests.select("change_id"))
         self.known = self.table.read(self.ledger.spark, self.reached)
+        if not self.reached:
+            return requests
         return requests.join(self.known, "change_id", "left_anti").select(*requests.columns)
 
     def add(self, requests: DataFrame) -> str:

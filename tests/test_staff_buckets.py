@@ -111,3 +111,11 @@ def test_updates_are_written_twice_at_most(spark, monkeypatch):
     _, result = apply_to_buckets(before, log, new_folder() + "/run")
     assert result.audit.count() == 500
     assert sum(written) == 2 * 500 + 10
+
+
+def test_staff_and_requests_are_not_gathered_for_a_broadcast(spark):
+    log = requests(spark, [(1, "Update", 1003), (2, "Delete", 1004), (3, "Update", 1005)])
+    result = X.apply_changes(staff(spark, range(1000, 1100)), postings(spark, [1005]), log, 1099)
+    for rows in (result.employees, result.audit.where("audit_action <> 'INSERT'")):
+        joins = [line for line in rows._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+        assert joins and all("_ord_bucket" in line for line in joins if "Broadcast" in line)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from workforce.operators import ordinals
 from workforce.operators.ordinals import consecutive_ids, number_rows, prefix_max, rank_rows
 
 WANT = ("row_number", "rank", "dense_rank", "ntile", "percent_rank", "cume_dist")
@@ -73,3 +74,17 @@ def test_ntile_with_fewer_rows_than_buckets(spark):
     df = spark.createDataFrame([(1, "x"), (2, "x"), (3, "y")], "id long, g string")
     got = rank_rows(df, ["g"], ["id"], [], want=("ntile",), ntiles=4, buckets=2)
     assert sorted((r["id"], r["ntile"]) for r in got.collect()) == [(1, 1), (2, 2), (3, 1)]
+
+
+def test_numbering_without_groups_shuffles_rows_once(spark, skewed, monkeypatch):
+    plans, original = [], ordinals.materialize
+
+    def seen(rows, label):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return original(rows, label)
+
+    monkeypatch.setattr(ordinals, "materialize", seen)
+    got = number_rows(skewed, [], ["v", "id"], buckets=7)
+    assert plans[0].count("Exchange") == 1
+    want = skewed.select("*", F.row_number().over(Window.orderBy(F.col("v").asc_nulls_first(), "id")).cast("long").alias("row_number"))
+    assert got.exceptAll(want).count() == 0 and got.count() == want.count()

@@ -83,6 +83,17 @@ def test_a_common_passage_costs_in_proportion_to_its_documents(spark):
     assert rows[1] < 2.2 * rows[0] and rows[2] < 2.2 * rows[1]
 
 
+def test_a_line_said_over_and_over_makes_no_more_rows(spark):
+    rnd = random.Random(6)
+    ends = [(prose(rnd, 60), prose(rnd, 60)) for _ in range(10)]
+    for find, data in ((find_repeats, F.col("text").cast("binary").alias("data")), (find_passages, F.col("text"))):
+        found = {}
+        for times in (100, 400):
+            docs = spark.createDataFrame([(i, f"{a} {'so it is ' * times}{b}") for i, (a, b) in enumerate(ends)], "key long, text string")
+            found[times] = find(docs.select("key", data)).count()
+        assert 0 < found[400] <= found[100] + len(ends)
+
+
 def test_columns_named_like_those_used_inside(spark):
     docs = frame(spark, passages())
     extra = docs.withColumn("_repeats", F.lit("a")).withColumn("_Repeat_key", F.lit(1))

@@ -3,7 +3,8 @@
 Every run of 51 words holds an anchor: of its runs of 16 words, the one with the least hash. Equal
 runs hold equal anchors, so each text falls into pieces of consecutive runs that share an anchor.
 Most pieces are equal as a whole or have their anchor to themselves; only where different pieces
-share an anchor are their runs matched one by one.
+share an anchor are their runs matched one by one. Where a text says the same over and over, equal
+pieces follow each other; they are kept as one row, with how many times they do.
 
 Words are compared in lower case and without punctuation, so a passage is found whatever stands
 around it or between its words.
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workforce.llm.words import mix, plain_hashes, slices, sliding_least, split_words
+from workforce.llm.words import mix, plain_hashes, slices, sliding_least, split_words, stretches
 from workforce.sources.tables import materialize
 
 WORDS = 51
@@ -73,10 +74,14 @@ def find_passages(keyed: DataFrame, words: int = WORDS, anchor: int = ANCHOR_WOR
             first, last = at[edge[:-1]], at[edge[1:]]
             # The first and the last run of a piece cover all its words.
             piece = mix(runs[first] * MULTIPLIER + runs[last] + (last - first).astype(np.uint64))
+            anchors = hashes[place[edge[:-1]]]
+            same, times = stretches(owner[first], anchors, piece)
+            start, stop = begin[first[same]], end[last + words - 1]
             yield pa.RecordBatch.from_arrays(
-                [rows["key"].take(pa.array(owner[first])), pa.array(hashes[place[edge[:-1]]].view(np.int64)),
-                 pa.array(piece.view(np.int64)), pa.array(begin[first]), pa.array(end[last + words - 1] - begin[first])],
-                ["key", "anchor", "piece", "start", "size"])
+                [rows["key"].take(pa.array(owner[first[same]])), pa.array(anchors[same].view(np.int64)),
+                 pa.array(piece[same].view(np.int64)), pa.array(start), pa.array(stop[same] - start),
+                 pa.array(times), pa.array(stop[same + times - 1] - start)],
+                ["key", "anchor", "piece", "start", "size", "times", "whole_size"])
 
     def spell_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, limit=1 << 20):
@@ -87,9 +92,9 @@ def find_passages(keyed: DataFrame, words: int = WORDS, anchor: int = ANCHOR_WOR
                  pa.array(runs[at].view(np.int64))], ["key", "start", "size", "run"])
 
     places = materialize(keyed.where(F.octet_length("text") >= 2 * words - 1).mapInArrow(
-        scan, "key long, anchor long, piece long, start long, size long"), "passage-pieces")
+        scan, "key long, anchor long, piece long, start long, size long, times long, whole_size long"), "passage-pieces")
     pieces = materialize(places.groupBy("anchor", "piece").agg(
-        F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("key", "start", "size"))), "distinct-pieces")
+        F.sum("times").alias("copies"), *(F.first(c).alias(c) for c in ("key", "start", "size"))), "distinct-pieces")
     whole = materialize(pieces.where("copies > 1").select("anchor", "piece"), "repeated-pieces")
     shared = materialize(pieces.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
     mixed = materialize(pieces.join(shared, "anchor", "left_semi").select("key", "start", "size"), "mixed-pieces")
@@ -97,5 +102,5 @@ def find_passages(keyed: DataFrame, words: int = WORDS, anchor: int = ANCHOR_WOR
     runs = materialize(keyed.join(mixed, "key").select("key", "start", data.cast("string").alias("text")).mapInArrow(
         spell_out, "key long, start long, size long, run long"), "passage-runs")
     again = materialize(runs.groupBy("run").count().where("count > 1").select("run"), "repeated-runs")
-    return (places.join(whole, ["anchor", "piece"], "left_semi").select("key", "start", "size")
+    return (places.join(whole, ["anchor", "piece"], "left_semi").select("key", "start", F.col("whole_size").alias("size"))
             .union(runs.join(again, "run", "left_semi").select("key", "start", "size")))

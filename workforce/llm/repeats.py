@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from workforce.llm.passages import WORDS, find_passages
 from workforce.llm.tables import bounded_batches, free_name, whole_text
-from workforce.llm.words import mix, sliding_least, slices
+from workforce.llm.words import mix, sliding_least, slices, stretches
 from workforce.sources.tables import materialize
 
 LENGTH = 400
@@ -44,9 +44,11 @@ def anchor_hashes(data: np.ndarray, size: int) -> np.ndarray:
 
 
 def find_pieces(text: bytes, length: int, anchor: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """(anchor hash, hash of the piece, first start, number of starts, bytes up to the anchor).
+    """(anchor hash, hash of the piece, first start, number of starts, bytes up to the anchor, times).
 
     A piece covers the strings of ``length`` bytes from consecutive starts that share one anchor.
+    Where a text says the same over and over, equal pieces follow each other; they are given once,
+    with how many times they do.
     """
     for at in range(0, max(1, len(text) - length + 1), SEGMENT):
         part = text[at:at + SEGMENT + length - 1]
@@ -60,7 +62,9 @@ def find_pieces(text: bytes, length: int, anchor: int) -> Iterator[tuple[np.ndar
         starts = np.diff(np.append(first, len(place)))
         view = memoryview(part)
         pieces = [xxhash.xxh3_64_intdigest(view[a:a + n + length - 1]) for a, n in zip(first.tolist(), starts.tolist())]
-        yield hashes[place[first]], np.array(pieces, np.uint64), first + at, starts, place[first] - first
+        found = hashes[place[first]], np.array(pieces, np.uint64), first + at, starts, place[first] - first
+        begin, times = stretches(*found[:2])
+        yield *(column[begin] for column in found), times
 
 
 def repeated_starts(pieces: list[bytes], anchors: np.ndarray, ahead: np.ndarray, length: int, anchor: int) -> np.ndarray:
@@ -109,21 +113,22 @@ def find_repeats(keyed: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, c
     ``keyed`` has a text's key and its bytes ``data``; rows that repeat a key count as further texts.
     """
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "anchor", "piece", "start", "starts", "ahead"]
+        names = ["key", "anchor", "piece", "start", "starts", "ahead", "times"]
         for rows in slices(batches, text="data", limit=SEGMENT):
             found = [(key, *piece) for key, data in zip(rows["key"].to_pylist(), rows["data"].to_pylist())
                      for piece in find_pieces(data, length, anchor)]
             if found:
                 keys = np.repeat([f[0] for f in found], [len(f[1]) for f in found])
-                columns = [np.concatenate([f[i] for f in found]).view(np.int64) for i in range(1, 6)]
+                columns = [np.concatenate([f[i] for f in found]).view(np.int64) for i in range(1, 7)]
                 yield pa.RecordBatch.from_arrays([pa.array(keys), *map(pa.array, columns)], names)
 
     places = materialize(keyed.where(F.octet_length("data") >= length).mapInArrow(
-        scan, "key long, anchor long, piece long, start long, starts long, ahead long"), "anchored-pieces")
+        scan, "key long, anchor long, piece long, start long, starts long, ahead long, times long"), "anchored-pieces")
     pieces = materialize(places.groupBy("anchor", "piece").agg(
-        F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("key", "start", "starts", "ahead"))), "pieces")
+        F.sum("times").alias("copies"), *(F.first(c).alias(c) for c in ("key", "start", "starts", "ahead"))), "pieces")
     whole = materialize(pieces.where("copies > 1").select("anchor", "piece"), "repeated-pieces")
-    repeated = places.join(whole, ["anchor", "piece"], "left_semi").select("key", "start", "starts")
+    repeated = places.join(whole, ["anchor", "piece"], "left_semi").select(
+        "key", "start", (F.col("starts") * F.col("times")).alias("starts"))
 
     shared = materialize(pieces.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1"), "shared-anchors")
     # An anchor with very many different pieces is ordered in parts, whose strings are matched below.

@@ -74,6 +74,13 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(after[:len(values) - width + 1], before[width - 1:len(values)])
 
 
+def stretches(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each stretch of equal neighbouring rows begins, and how many rows it has."""
+    new = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    begin = np.flatnonzero(np.concatenate([[True], new]))
+    return begin, np.diff(np.append(begin, len(columns[0])))
+
+
 def plain_hashes(words: list[bytes]) -> np.ndarray:
     """64-bit hash of each word in lower case and without punctuation; 0 where nothing is left."""
     plain = [OTHER.sub("", w.decode("utf-8", "replace").lower()) for w in words]

@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.llm.rows import frame, odd_documents, prose, row
+from workforce.llm.jobs import document_remainders
 from workforce.llm.passages import find_passages
 from workforce.llm.repeats import documents_without_repeats, find_repeats, remove_repeats
 from workforce.llm.tables import whole_text
@@ -64,6 +65,20 @@ def test_passages_of_over_50_words_are_cut(spark):
     assert [texts[i] for i in (3, 4)] == [docs[3][1], docs[4][1]]
 
 
+def test_short_passages_are_told_but_stay(spark, tmp_path):
+    rnd = random.Random(8)
+    words = lambda n: " ".join(f"{rnd.choice('abcdefgh')}{rnd.choice('aeiou')}" for _ in range(n))
+    long, short, string = words(51), words(50), "x" + prose(rnd, 90)
+    middles = [long, long, short, short, string, string, f"{long} 6 {string}", ""]
+    docs = [row(i, f"{prose(rnd, 30)} é{i} {middle} {i} {prose(rnd, 30)}") for i, middle in enumerate(middles)] + [row(8, None)]
+    frame(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.n_removed > 0, r.n_passages, r.passage_bytes) for r in document_remainders(spark, str(tmp_path)).collect()}
+    one, other = len(long), len(string)
+    assert one < 400 < other
+    assert got == {0: (False, 1, one), 1: (False, 1, one), 2: (False, 0, 0), 3: (False, 0, 0), 4: (True, 1, other),
+                   5: (True, 1, other), 6: (True, 2, one + other), 7: (False, 0, 0), 8: (False, 0, 0)}
+
+
 def test_passages_against_every_run_of_words(spark):
     docs = [(i, d[1]) for i, d in enumerate(passages()) if d[1] and len(d[1]) < 8_000]
     plain = {i: [(re.sub(r"[\W_]+", "", m[0].lower()), *m.span()) for m in re.finditer(r"[^ \t-\r]+", text)] for i, text in docs}

@@ -91,11 +91,17 @@ def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_remainders(spark: SparkSession, root: str) -> DataFrame:
-    """What is left of every document once strings of 400 bytes that occur elsewhere are removed."""
+    """What is left of every document once strings of 400 bytes that occur elsewhere are removed.
+
+    n_passages and passage_bytes tell how much of it, removed or not, is passages of over 50 words that
+    occur elsewhere.
+    """
     cut = remove_repeats(read_corpus(spark, root, "documents"))
     return cut.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.size("passages").cast("long").alias("n_passages"),
+        F.aggregate("passages", F.lit(0).cast("long"), lambda total, p: total + p["to"] - p["from"]).alias("passage_bytes"))
 
 
 def run_summaries(docs: DataFrame) -> DataFrame:

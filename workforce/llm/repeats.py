@@ -164,40 +164,47 @@ def find_repeats(keyed: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, c
             .union(strings.join(again, "string", "left_semi").select("key", "start", "starts")))
 
 
-def cut_out(data: bytes, runs: list[dict] | None, length: int) -> tuple[bytes, list[dict]]:
-    """The bytes outside all strings of the runs, and the maximal spans removed."""
+def join_runs(runs: Iterable[dict], length: int) -> list[dict]:
+    """The maximal spans that the strings of the runs cover."""
     spans: list[dict] = []
-    for begin, end in sorted((r["start"], r["start"] + r["starts"] + length - 1) for r in runs or ()):
+    for begin, end in sorted((r["start"], r["start"] + r["starts"] + length - 1) for r in runs):
         if spans and begin <= spans[-1]["to"]:
             spans[-1]["to"] = max(end, spans[-1]["to"])
         else:
             spans.append({"from": begin, "to": end})
+    return spans
+
+
+def cut_out(data: bytes, spans: list[dict]) -> bytes:
+    """The bytes outside all spans."""
     edges = [0, *(e for s in spans for e in (s["from"], s["to"])), len(data)]
-    return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])), spans
+    return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
-def with_runs(docs: DataFrame, out: str, length: int, words: int | None = None) -> DataFrame:
+def with_runs(docs: DataFrame, out: str, length: int, words: int) -> DataFrame:
     """The documents with all columns and ``out``, the runs found in each text.
 
-    With ``words``, repeated passages of that many words are runs too, however few bytes they have:
-    one of n bytes counts as n - length + 1 starts, which can be below 1.
+    Repeated passages of ``words`` words are runs too, marked as ``passage``, however few bytes they
+    have: one of n bytes counts as n - length + 1 starts, which can be below 1.
     """
     key = free_name("_repeat_key", docs)
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
-    runs = find_repeats(keyed.select(F.col(key).alias("key"), whole_text().cast("binary").alias("data")), length)
-    if words:
-        passages = find_passages(keyed.select(F.col(key).alias("key"), whole_text().alias("text")), words)
-        runs = runs.union(passages.select("key", "start", F.col("size") - length + 1))
+    strings = find_repeats(keyed.select(F.col(key).alias("key"), whole_text().cast("binary").alias("data")), length)
+    passages = find_passages(keyed.select(F.col(key).alias("key"), whole_text().alias("text")), words)
+    runs = strings.withColumn("passage", F.lit(False)).union(
+        passages.select("key", "start", F.col("size") - length + 1, F.lit(True)))
     found = materialize(runs.groupBy(F.col("key").alias(key)).agg(
-        F.collect_set(F.struct("start", "starts")).alias(out)), "repeat-runs")
+        F.collect_set(F.struct("start", "starts", "passage")).alias(out)), "repeat-runs")
     return keyed.join(found, key, "left").drop(key)
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int = WORDS) -> DataFrame:
     """Every document without the bytes of strings of ``length`` bytes that also start elsewhere.
 
-    Returns doc_id, n_bytes, spans (the maximal removed runs as from and to) and kept (the remaining
-    bytes). Strings are judged on the texts as given, in the same document or another; they may
+    Returns doc_id, n_bytes, spans (the maximal removed runs as from and to), kept (the remaining
+    bytes) and passages (from and to of passages of at least ``words`` words that also stand
+    elsewhere). Passages of short words can have fewer than ``length`` bytes; they are told, but only
+    strings are removed. Strings are judged on the texts as given, in the same document or another; they may
     overlap, and never reach from one document into the next. A null text counts as empty; repeated
     rows repeat each other.
     """
@@ -207,14 +214,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         kind = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
         for rows in slices(batches, text="data"):
             texts = rows["data"].to_pylist()
-            parts = [cut_out(data, runs, length) for data, runs in zip(texts, rows["_repeats"].to_pylist())]
+            found = [runs or () for runs in rows["_repeats"].to_pylist()]
+            spans, passages = ([join_runs((r for r in runs if r["passage"] == passage), length) for runs in found]
+                               for passage in (False, True))
             yield pa.RecordBatch.from_arrays(
-                [rows["doc_id"], pa.array(map(len, texts), pa.int64()), pa.array([s for _, s in parts], kind),
-                 pa.array([k for k, _ in parts], pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
+                [rows["doc_id"], pa.array(map(len, texts), pa.int64()), pa.array(spans, kind),
+                 pa.array(map(cut_out, texts, spans), pa.binary()), pa.array(passages, kind)],
+                ["doc_id", "n_bytes", "spans", "kept", "passages"])
 
-    texts = with_runs(docs.select("doc_id", "text"), "_repeats", length)
+    texts = with_runs(docs.select("doc_id", "text"), "_repeats", length, words)
     return texts.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("data"), "_repeats").mapInArrow(
-        cut, "doc_id long, n_bytes long, spans array<struct<from: long, to: long>>, kept binary")
+        cut, "doc_id long, n_bytes long, spans array<struct<from: long, to: long>>, kept binary, "
+             "passages array<struct<from: long, to: long>>")
 
 
 def documents_without_repeats(docs: DataFrame, length: int = LENGTH, words: int = WORDS) -> DataFrame:
@@ -230,7 +241,7 @@ def documents_without_repeats(docs: DataFrame, length: int = LENGTH, words: int
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
-            texts = [text if not runs else cut_out(text.encode(), runs, length)[0].decode("utf-8", "ignore")
+            texts = [text if not runs else cut_out(text.encode(), join_runs(runs, length)).decode("utf-8", "ignore")
                      for text, runs in zip(rows["text"].to_pylist(), rows[found].to_pylist())]
             place = rows.schema.get_field_index("text")
             yield rows.set_column(place, "text", pa.array(texts, rows["text"].type)).drop_columns([found])
